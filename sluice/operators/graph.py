@@ -142,14 +142,16 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def pagerank(good: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 200) -> DataFrame:
+def pagerank(good: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_iter: int = 300) -> DataFrame:
     """``(user_id, rank)`` by power iteration; rank flows from follower to followed.
 
     Nodes are the accounts of distinct good records without self-follows and
     each such record is a link ``fr -> id``. Mass of accounts without
-    outgoing links is spread evenly. Iteration stops when the L1 change
-    falls below ``tol``; the links are checkpointed once and the ranks every
-    step, so lineage never grows.
+    outgoing links is spread evenly. Iteration stops when no rank changes by
+    more than ``tol`` relative to its value; with a contraction factor of at
+    most ``damping`` the remaining error per rank is then below
+    ``tol * damping / (1 - damping)`` of it. The links are checkpointed once
+    and the ranks every step, so lineage never grows.
     """
     links = distinct_edges(good).where(F.col("id") != F.col("fr")).select(F.col("fr").alias("src"), F.col("id").alias("dst"))
     links = _checkpoint(links)
@@ -163,7 +165,7 @@ def pagerank(good: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter
             "node", F.coalesce("out", F.lit(0)).alias("out"), F.lit(1.0 / n).alias("rank")
         )
     )
-    hot = hot_keys(links, "src")
+    hot = _checkpoint(hot_keys(links, "src"))
     for _ in range(max_iter):
         dangling = state.where(F.col("out") == 0).select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         senders = state.where(F.col("out") > 0).select(F.col("node").alias("sender"), (F.col("rank") / F.col("out")).alias("share"))
@@ -176,7 +178,7 @@ def pagerank(good: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter
             F.col("rank").alias("previous"),
         )
         updated = _checkpoint(updated)
-        delta = updated.select(F.sum(F.abs(F.col("rank") - F.col("previous")))).first()[0]
+        delta = updated.select(F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank"))).first()[0]
         state = updated.drop("previous")
         if delta is None or delta < tol:
             break
@@ -202,7 +204,7 @@ def connected_components(good: DataFrame, max_iter: int = 100) -> DataFrame:
     labels = _checkpoint(
         nodes.join(first_min, nodes["node"] == first_min["u"], "left").select("node", F.least("node", F.coalesce("m", "node")).alias("label"))
     )
-    edge_hot = hot_keys(undirected, "u")
+    edge_hot = _checkpoint(hot_keys(undirected, "u"))
     for _ in range(max_iter):
         nbr = labels.select(F.col("node").alias("nb"), F.col("label").alias("nb_label"))
         spread = salted_join(undirected, nbr, "u", "nb", salt_by=["v"], hot=edge_hot).groupBy("v").agg(F.min("nb_label").alias("m"))
@@ -228,7 +230,7 @@ def hops_from(good: DataFrame, hub: int, max_hops: int = 1_000) -> DataFrame:
     keeps accounts not reached before.
     """
     steps = _checkpoint(distinct_edges(good).select(F.col("id").alias("a"), F.col("fr").alias("b")))
-    hot = hot_keys(steps, "a")
+    hot = _checkpoint(hot_keys(steps, "a"))
     spark = good.sparkSession
     visited = _checkpoint(spark.createDataFrame([(int(hub), 0)], "user_id bigint, hops int"))
     frontier = visited.select(F.col("user_id").alias("f"))

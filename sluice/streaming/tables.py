@@ -1,0 +1,112 @@
+"""Stored tables that batches are merged into exactly once.
+
+A :class:`SnapshotTable` keeps one Parquet snapshot per applied batch under
+its root folder, named ``batch=<id>-<token>``. A snapshot counts only once
+Spark's job commit has written its ``_SUCCESS`` marker, so a write that died
+half-way is never read. Applying a batch whose id already has a committed
+snapshot does nothing; applying it again after a failure recomputes the same
+snapshot from the previous one. Together with the offsets that Structured
+Streaming records in its checkpoint before running a micro-batch, this makes
+every batch count exactly once across restarts. Old snapshots and abandoned
+attempts are left in place for an operator to expire.
+
+A :class:`BatchLog` is the append-only counterpart for side outputs such as
+quarantined records: one folder per batch id, written at most once.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _fs(spark: SparkSession, root: str):
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    return jvm, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
+    """Batch id to folder for every committed ``batch=<id>-<token>`` folder under ``root``."""
+    jvm, fs, path = _fs(spark, root)
+    if not fs.exists(path):
+        return {}
+    found: dict[int, str] = {}
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith("batch=")):
+            continue
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        batch_id = int(name[len("batch="):].split("-", 1)[0])
+        found.setdefault(batch_id, status.getPath().toString())
+    return found
+
+
+def _new_folder(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/batch={batch_id:012d}-{uuid.uuid4().hex}"
+
+
+class SnapshotTable:
+    """A keyed table with one committed Parquet snapshot per applied batch."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark = spark
+        self.root = root
+        self.schema = schema
+
+    def _empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The latest committed snapshot (only those of batches before ``before`` if given)."""
+        batches = committed_batches(self.spark, self.root)
+        ids = [b for b in batches if before is None or b < before]
+        if not ids:
+            return self._empty()
+        return self.spark.read.schema(self.schema).parquet(batches[max(ids)])
+
+    def apply(self, batch_id: int, step: Callable[[DataFrame], DataFrame]) -> bool:
+        """Write ``step(previous snapshot)`` as the snapshot of ``batch_id`` unless it is already committed."""
+        if batch_id in committed_batches(self.spark, self.root):
+            return False
+        previous = self.read(before=batch_id)
+        step(previous).write.mode("errorifexists").parquet(_new_folder(self.root, batch_id))
+        return True
+
+
+class BatchLog:
+    """An append-only side output with one folder per batch id."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark = spark
+        self.root = root
+        self.schema = schema
+
+    def write(self, batch_id: int, rows: DataFrame) -> bool:
+        if batch_id in committed_batches(self.spark, self.root):
+            return False
+        rows.write.mode("errorifexists").parquet(_new_folder(self.root, batch_id))
+        return True
+
+    def read(self) -> DataFrame:
+        folders = list(committed_batches(self.spark, self.root).values())
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+
+def add_measures(previous: DataFrame, batch: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Merge by key: an existing key gets the batch values added, a new key is inserted.
+
+    A full outer join on the (non-null) keys; a measure missing on one side
+    counts as 0.
+    """
+    joined = previous.alias("p").join(batch.alias("b"), list(keys), "full")
+    return joined.select(
+        *keys,
+        *[(F.coalesce(F.col(f"p.{m}"), F.lit(0)) + F.coalesce(F.col(f"b.{m}"), F.lit(0))).cast("bigint").alias(m) for m in measures],
+    )
