@@ -55,20 +55,17 @@ def is_clean_word(token: Column | str) -> Column:
 
 
 def ngrams(tokens: Column | str, n: int = 2, names: tuple[str, ...] | None = None) -> Column:
-    """``array<struct<pos, w1, ..., wn>>`` of the runs of ``n`` consecutive tokens.
+    """``array<struct<w1, ..., wn>>`` of the runs of ``n`` consecutive tokens, in order.
 
-    ``pos`` is the 1-based position of the run's first token. Arrays shorter
-    than ``n`` give an empty array.
+    Built by zipping ``n`` shifted slices of the array, which stays inside
+    generated code; arrays shorter than ``n`` give an empty array. Use
+    ``posexplode`` on the result to get each run's position.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
     names = names or tuple(f"w{i}" for i in range(1, n + 1))
     t = as_column(tokens)
     runs = F.greatest(F.size(t) - (n - 1), F.lit(0))
-
-    def run_at(first, i):
-        fields = [(i + 1).cast("int").alias("pos"), first.alias(names[0])]
-        fields += [F.element_at(t, i + 1 + k).alias(names[k]) for k in range(1, n)]
-        return F.struct(*fields)
-
-    return F.transform(F.slice(t, 1, runs), run_at)
+    zipped = F.arrays_zip(*[F.slice(t, k + 1, runs) for k in range(n)])
+    fields = ", ".join(f"{name}: string" for name in names)
+    return zipped.cast(f"array<struct<{fields}>>")

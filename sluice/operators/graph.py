@@ -151,7 +151,9 @@ def pagerank(good: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_iter
     more than ``tol`` relative to its value; with a contraction factor of at
     most ``damping`` the remaining error per rank is then below
     ``tol * damping / (1 - damping)`` of it. The links are checkpointed once
-    and the ranks every step, so lineage never grows.
+    and the ranks every step, so lineage never grows and every step reads
+    materialised ranks. Links whose sender holds a large share of them are
+    salted in the join.
     """
     links = distinct_edges(good).where(F.col("id") != F.col("fr")).select(F.col("fr").alias("src"), F.col("id").alias("dst"))
     links = _checkpoint(links)
@@ -166,11 +168,11 @@ def pagerank(good: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_iter
         )
     )
     hot = _checkpoint(hot_keys(links, "src"))
+    base = (1.0 - damping) / n
     for _ in range(max_iter):
         dangling = state.where(F.col("out") == 0).select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         senders = state.where(F.col("out") > 0).select(F.col("node").alias("sender"), (F.col("rank") / F.col("out")).alias("share"))
         contrib = salted_join(links, senders, "src", "sender", salt_by=["dst"], hot=hot).groupBy("dst").agg(F.sum("share").alias("inflow"))
-        base = (1.0 - damping) / n
         updated = state.join(contrib, state["node"] == contrib["dst"], "left").select(
             "node",
             "out",
@@ -188,11 +190,15 @@ def pagerank(good: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_iter
 def connected_components(good: DataFrame, max_iter: int = 100) -> DataFrame:
     """``(user_id, component)``: weakly connected components labelled by their smallest id.
 
-    Labels start at each account's own id. Each round takes the smallest label
-    among an account's neighbours, then jumps every label to its label's
-    label, which halves path lengths; rounds stop when no label changes.
-    The pointer jump joins on the label, which a giant component makes hot,
-    so that join is salted.
+    Labels start at the smallest id among an account and its neighbours.
+    Each round takes the smallest label among an account's neighbours
+    (propagation), then jumps every label to the label its label had in the
+    previous round (pointer jumping, which shortens label chains
+    geometrically). Rounds stop when no label changes; at that point labels
+    are constant along every edge, so each component carries its smallest id.
+    Both joins of a round are salted: the edge join on accounts with many
+    neighbours, the jump on labels shared by many accounts (a giant
+    component).
     """
     edges = distinct_edges(good)
     undirected = edges.select(F.col("id").alias("u"), F.col("fr").alias("v")).union(
@@ -208,15 +214,16 @@ def connected_components(good: DataFrame, max_iter: int = 100) -> DataFrame:
     for _ in range(max_iter):
         nbr = labels.select(F.col("node").alias("nb"), F.col("label").alias("nb_label"))
         spread = salted_join(undirected, nbr, "u", "nb", salt_by=["v"], hot=edge_hot).groupBy("v").agg(F.min("nb_label").alias("m"))
-        step = labels.join(spread, labels["node"] == spread["v"], "left").select("node", F.least("label", F.coalesce("m", "label")).alias("label"))
-        parent = step.select(F.col("node").alias("p_node"), F.col("label").alias("p_label"))
-        jumped = salted_join(step, parent, "label", "p_node", salt_by=["node"]).select(
-            "node", F.least("label", "p_label").alias("label")
+        step = labels.join(spread, labels["node"] == spread["v"], "left").select(
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("m", "label")).alias("label")
         )
-        compared = jumped.join(labels.select(F.col("node").alias("o_node"), F.col("label").alias("old")), F.col("node") == F.col("o_node"))
-        compared = _checkpoint(compared.select("node", "label", "old"))
-        changed = compared.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = compared.select("node", "label")
+        parent = labels.select(F.col("node").alias("p_node"), F.col("label").alias("p_label"))
+        jumped = salted_join(step, parent, "label", "p_node", salt_by=["node"], hot=hot_keys(labels, "label")).select(
+            "node", "old", F.least("label", "p_label").alias("label")
+        )
+        jumped = _checkpoint(jumped)
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             break
     return labels.select(F.col("node").alias("user_id"), F.col("label").alias("component"))

@@ -107,7 +107,8 @@ def _token_arrays(lines: DataFrame, *keep: str) -> DataFrame:
 
 def adjacent_pairs(lines: DataFrame) -> DataFrame:
     """``(line_id, pos, w1, w2)`` for each pair of adjacent whitespace tokens on a line."""
-    return _token_arrays(lines, "line_id").select("line_id", F.inline(ngrams("t", 2)))
+    runs = _token_arrays(lines, "line_id").select("line_id", F.posexplode(ngrams("t", 2)).alias("pos", "p"))
+    return runs.select("line_id", (F.col("pos") + 1).cast("int").alias("pos"), "p.w1", "p.w2")
 
 
 def pairs(lines: DataFrame) -> DataFrame:
@@ -170,17 +171,17 @@ def bigram_relative_frequency(counts: DataFrame, include_marginals: bool = True)
 
     The denominator counts a word only where it has a successor. The marginal
     row of each ``w1`` has ``w2`` null and the raw total as ``value``. One
-    shuffle of the counted pairs by ``w1`` computes both: the window sum gives
-    the denominator, and the first pair of each word also emits the marginal.
+    shuffle of the counted pairs by ``w1`` computes both: a single unordered
+    window gives the denominator and the smallest successor, and the pair with
+    that successor also emits the marginal row.
     """
     by_word = Window.partitionBy("w1")
-    first = Window.partitionBy("w1").orderBy("w2")
     framed = counts.select(
         "w1",
         "w2",
         "n",
         F.sum("n").over(by_word).alias("total"),
-        (F.row_number().over(first) == 1).alias("is_first"),
+        (F.col("w2") == F.min("w2").over(by_word)).alias("is_first"),
     )
     pair_row = F.struct(F.col("w2").alias("w2"), (F.col("n") / F.col("total")).alias("value"))
     if not include_marginals:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sluice.operators import traffic as ops
 from sluice.session import scratch_path
 from sluice.sources.sinks import to_lines, write_text, write_tsv
-from sluice.sources.tables import flow_records, packet_lines, table_path
+from sluice.sources.tables import flow_records, packet_lines, spread, table_path
 from sluice.sources.text import FLOW_SCHEMA, read_lines, read_text_lines, read_typed_tsv
 
 SUMMARY_FIELDS = ["ip", "period", "upload", "download", "total"]
@@ -25,7 +25,7 @@ SUMMARY_FIELDS = ["ip", "period", "upload", "download", "total"]
 def load_flows(spark: SparkSession, path: str) -> DataFrame:
     """Flow records under the declared 13-field schema, from a Parquet table or TSV text files."""
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(path).select(*[F.col(n).cast(t).alias(n) for n, t in FLOW_SCHEMA])
+        return spread(spark.read.parquet(path).select(*[F.col(n).cast(t).alias(n) for n, t in FLOW_SCHEMA]))
     return read_typed_tsv(spark, path, FLOW_SCHEMA)
 
 

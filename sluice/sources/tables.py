@@ -15,7 +15,20 @@ def table_path(base: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base: str, name: str, columns: list[str] | None = None) -> DataFrame:
     df = spark.read.parquet(table_path(base, name))
-    return df.select(*columns) if columns else df
+    return spread(df.select(*columns) if columns else df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the cluster has cores.
+
+    A large table is read in many splits and passes through unchanged. A
+    small table stored as one row group would otherwise be tokenized or
+    parsed by a single task; its rows are dealt round-robin instead.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def corpus_lines(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:

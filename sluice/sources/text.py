@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.parsing import lenient_cast
 from sluice.functions.tokens import WHITESPACE, tokenize
+from sluice.sources.tables import spread
 
 # The declared schema of a flow record: 13 tab-separated fields.
 FLOW_SCHEMA = [
@@ -39,8 +40,8 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_lines(spark: SparkSession, path: str, column: str = "line") -> DataFrame:
     """Lines from a Parquet table (``*.parquet``) or from plain text files."""
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(path).select(F.col(column).alias("line"))
-    return read_text_lines(spark, path)
+        return spread(spark.read.parquet(path).select(F.col(column).alias("line")))
+    return spread(read_text_lines(spark, path))
 
 
 def split_fields(line: Column | str, count: int, rest_in_first: bool = False) -> list[Column]:
