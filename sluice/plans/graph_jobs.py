@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators import graph as ops
 from sluice.session import scratch_path
-from sluice.sources.sinks import write_tsv
+from sluice.sources.sinks import write_many, write_tsv
 from sluice.sources.tables import follow_lines, table_path
 from sluice.sources.text import EDGE_SCHEMA, read_lines, read_text_lines, read_typed_tsv
 
@@ -47,23 +47,21 @@ def run_edge_validation(spark: SparkSession, input_path: str, output_root: str)
 def run_follower_report(spark: SparkSession, input_path: str, output_root: str) -> dict[str, str]:
     """Follower statistics: follower counts, following counts and low-follower outliers from one load.
 
-    Bad records go to ``quarantine/``. The good records are persisted once and
-    all outputs are computed from them.
+    Bad records go to ``quarantine/``. The good records and the follower
+    counts are persisted while the outputs are written, so the input is read
+    and parsed once for all of them.
     """
     parsed = load_edges(spark, input_path)
     good, bad = ops.split_edges(parsed)
-    good = good.select("id", "fr").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        followers = ops.follower_counts(good).persist(StorageLevel.MEMORY_AND_DISK)
-        paths = {name: f"{output_root}/{name}" for name in ("followers", "followings", "outliers", "quarantine")}
-        write_tsv(followers, paths["followers"], ["id", "followers"])
-        write_tsv(ops.following_counts(good), paths["followings"], ["fr", "followings"])
-        write_tsv(ops.low_follower_outliers(followers), paths["outliers"], ["id", "followers"])
-        write_tsv(bad, paths["quarantine"], ["id", "fr"])
-        followers.unpersist()
-    finally:
-        good.unpersist()
-    return paths
+    good = good.select("id", "fr")
+    followers = ops.follower_counts(good)
+    outputs = {
+        "followers": (followers, ["id", "followers"]),
+        "followings": (ops.following_counts(good), ["fr", "followings"]),
+        "outliers": (ops.low_follower_outliers(followers), ["id", "followers"]),
+        "quarantine": (bad, ["id", "fr"]),
+    }
+    return write_many(outputs, output_root, shared=[parsed, followers])
 
 
 def run_two_hop_paths(spark: SparkSession, num_files: int, input_path: str, output_path: str) -> None:
