@@ -34,30 +34,44 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int = 10, rank_col: str = "
     return limited.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(rank_col), *df.columns)
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it from there from now on."""
+    from sluice.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE) -> DataFrame:
-    """Keys of ``df`` holding at least ``share`` of its rows (at most ``1/share`` rows).
+    """Keys of ``df`` holding at least ``share`` of its keyed rows (at most ``1/share`` rows).
 
-    The counts are pre-aggregated on the map side, so even a key with a third
-    of all rows costs one partial count per task.
+    One pass counts the rows per key, pre-aggregated on the map side, so even
+    a key with a third of all rows costs one partial count per task. The
+    per-key counts are materialised once; the total and the hot set are read
+    from them.
     """
-    total = df.select(F.count(F.lit(1))).scalar()
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).count()
-    return counts.where(F.col("count") >= F.lit(share) * total).select(F.col(key).alias("_hot_key"), F.lit(True).alias("_split_left"))
+    counts = _materialize(df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_n")))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    return counts.where(F.col("_n") >= F.lit(share * total)).select("_hot_key", F.lit(True).alias("_split_left"))
 
 
 def hot_keys_of_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, share: float = DEFAULT_HOT_SHARE) -> DataFrame:
-    """Keys holding at least ``share`` of the rows of either join side.
+    """Keys holding at least ``share`` of the keyed rows of either join side.
 
     ``_split_left`` tells which side has more rows under the key: that side is
     spread over the salts and the other one replicated. At most ``2/share``
-    keys qualify.
+    keys qualify. Both sides are counted in one aggregation, materialised
+    once.
     """
-    total_l = left.select(F.count(F.lit(1))).scalar()
-    total_r = right.select(F.count(F.lit(1))).scalar()
-    nl = left.where(F.col(left_key).isNotNull()).groupBy(F.col(left_key).alias("_k")).agg(F.count(F.lit(1)).alias("_nl"))
-    nr = right.where(F.col(right_key).isNotNull()).groupBy(F.col(right_key).alias("_k")).agg(F.count(F.lit(1)).alias("_nr"))
-    both = nl.join(nr, "_k", "full").fillna(0, ["_nl", "_nr"])
-    hot = both.where((F.col("_nl") >= F.lit(share) * total_l) | (F.col("_nr") >= F.lit(share) * total_r))
+    sides = left.select(F.col(left_key).alias("_k"), F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
+        right.select(F.col(right_key).alias("_k"), F.lit(0).alias("_l"), F.lit(1).alias("_r"))
+    )
+    counts = _materialize(
+        sides.where(F.col("_k").isNotNull()).groupBy("_k").agg(F.sum("_l").cast("bigint").alias("_nl"), F.sum("_r").cast("bigint").alias("_nr"))
+    )
+    totals = counts.agg(F.sum("_nl"), F.sum("_nr")).first()
+    total_l, total_r = (totals[0] or 0), (totals[1] or 0)
+    hot = counts.where((F.col("_nl") >= F.lit(share * total_l)) | (F.col("_nr") >= F.lit(share * total_r)))
     return hot.select(F.col("_k").alias("_hot_key"), (F.col("_nl") >= F.col("_nr")).alias("_split_left"))
 
 
