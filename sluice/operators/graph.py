@@ -134,6 +134,22 @@ def mutual_follows(good: DataFrame) -> DataFrame:
     return grouped.where(F.col("f") & ~F.col("b")).select("user_a", "user_b")
 
 
+def follow_back_ratio(good: DataFrame) -> DataFrame:
+    """Per followed account: distinct followers, how many it follows back, and the ratio.
+
+    Self-follows and repeats are ignored. Follow-backs come from the same
+    unordered-pair aggregation as :func:`mutual_follows`, spread to both
+    accounts of each mutual pair; no self-join is needed.
+    """
+    edges = distinct_edges(good).where(F.col("id") != F.col("fr"))
+    followers = edges.groupBy("id").agg(F.count(F.lit(1)).alias("followers"))
+    pairs = mutual_follows(good)
+    back = pairs.select(F.explode(F.array("user_a", "user_b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("followed_back"))
+    joined = followers.join(back, "id", "left")
+    fb = F.coalesce("followed_back", F.lit(0)).cast("bigint")
+    return joined.select("id", "followers", fb.alias("followed_back"), (fb / F.col("followers")).alias("ratio"))
+
+
 # ---------------------------------------------------------------- iterative
 
 

@@ -93,6 +93,29 @@ def word_count_without_stopwords(lines: DataFrame, stop_words: DataFrame, broadc
     return word_count(lines).join(stop, "word", "left_anti")
 
 
+def stop_word_share(lines: DataFrame, stop_words: DataFrame, broadcast_limit: int = STOP_WORD_BROADCAST_LIMIT) -> DataFrame:
+    """Per file: whitespace tokens, how many of them are stop words, and their share.
+
+    Shows how much of each file a stop list would remove. A bounded stop list
+    is broadcast; a larger one is joined after counting per ``(file, word)``.
+    """
+    stop = stop_words.select("word").distinct().withColumn("_stop", F.lit(1))
+    per_word = lines.select("file", F.explode(tokenize("line", WHITESPACE)).alias("word")).groupBy("file", "word").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    side = F.broadcast(stop) if stop.count() <= broadcast_limit else stop
+    marked = per_word.join(side, "word", "left")
+    files = lines.select("file").distinct()
+    totals = marked.groupBy("file").agg(
+        F.sum("n").alias("tokens"), F.sum(F.when(F.col("_stop") == 1, F.col("n")).otherwise(F.lit(0))).alias("stop_tokens")
+    )
+    joined = files.join(totals, "file", "left")
+    tokens_col = F.coalesce("tokens", F.lit(0)).cast("bigint")
+    stop_col = F.coalesce("stop_tokens", F.lit(0)).cast("bigint")
+    share = F.when(tokens_col > 0, stop_col / tokens_col)
+    return joined.select("file", tokens_col.alias("tokens"), stop_col.alias("stop_tokens"), share.alias("share"))
+
+
 # ---------------------------------------------------------------- n-grams
 
 

@@ -37,22 +37,24 @@ GRAINS = ("hour", "day", "week")
 # ---------------------------------------------------------------- packets
 
 
-def parse_packet_log(lines: DataFrame) -> DataFrame:
+def parse_packet_log(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``(line_id, date, src, dst, bytes)``; a line that does not match gives nulls.
 
     One match test and one rewrite of the line into tab-separated groups
-    replace four separate extractions.
+    replace four separate extractions. Columns named in ``keep`` are carried
+    through after the parsed ones.
     """
     pattern = "(?s)" + full_match(PACKET_LINE)
     matched = F.col("line").rlike(pattern)
     groups = F.split(F.regexp_replace("line", pattern, "$1\t$2\t$3\t$4"), "\t")
-    parsed = lines.select("line_id", F.when(matched, groups).alias("g"))
+    parsed = lines.select("line_id", F.when(matched, groups).alias("g"), *keep)
     return parsed.select(
         "line_id",
         F.col("g")[0].alias("date"),
         F.col("g")[1].alias("src"),
         F.col("g")[2].alias("dst"),
         F.col("g")[3].try_cast("bigint").alias("bytes"),
+        *keep,
     )
 
 
@@ -90,6 +92,18 @@ def daily_bytes_by_source(packets: DataFrame) -> DataFrame:
     )
 
 
+def hourly_packet_bytes(lines: DataFrame) -> DataFrame:
+    """Bytes and packets per source address per capture hour (date and hour of the line's time).
+
+    Only lines that match the capture pattern count; the hour is the two
+    digits after the date.
+    """
+    parsed = parse_packet_log(lines, keep=("line",))
+    hour = F.regexp_extract("line", r"\A\d+-\d+-\d+ (\d{2}):", 1)
+    rows = matched(parsed).select("date", F.nullif(hour, F.lit("")).cast("int").alias("hour"), endpoint_address("src").alias("address"), "bytes")
+    return rows.groupBy("date", "hour", "address").agg(F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("packets"))
+
+
 def top_packet_talkers(by_address: DataFrame, k: int = 10) -> DataFrame:
     return top_k(by_address, [F.desc("bytes"), F.asc("address")], k).select("rank", "address", "bytes", "packets")
 

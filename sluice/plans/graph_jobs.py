@@ -174,6 +174,11 @@ def follow_recommendations(spark: SparkSession, base: str) -> DataFrame:
     return ops.follow_recommendations(_good(spark, base))
 
 
+def follow_back_ratio(spark: SparkSession, base: str) -> DataFrame:
+    """Per followed account: distinct followers, how many it follows back, and the share followed back."""
+    return ops.follow_back_ratio(_good(spark, base))
+
+
 def follower_pagerank(spark: SparkSession, base: str) -> DataFrame:
     return ops.pagerank(_good(spark, base))
 
@@ -255,3 +260,13 @@ SELECT src, dst, count(DISTINCT mid)::BIGINT AS via FROM p
 WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.id = p.src AND d.fr = p.dst)
 GROUP BY src, dst
 """
+
+FOLLOW_BACK_RATIO_SQL = f"""
+WITH {_EDGES_CTE},
+d AS (SELECT DISTINCT id, fr FROM good WHERE id <> fr),
+f AS (SELECT id, count(*) AS followers FROM d GROUP BY id),
+b AS (SELECT a.id, count(*) AS followed_back FROM d a JOIN d r ON a.id = r.fr AND a.fr = r.id GROUP BY a.id)
+SELECT f.id, f.followers::BIGINT AS followers, coalesce(b.followed_back, 0)::BIGINT AS followed_back,
+       coalesce(b.followed_back, 0) / f.followers AS ratio
+FROM f LEFT JOIN b USING (id)
+"""

@@ -252,6 +252,11 @@ def corpus_summary(spark: SparkSession, base: str) -> DataFrame:
     return ops.corpus_summary(_lines(spark, base, ["file", "line"]))
 
 
+def stop_word_share(spark: SparkSession, base: str) -> DataFrame:
+    """Per file: tokens, stop-word tokens and their share, to size what stop-word removal takes away."""
+    return ops.stop_word_share(_lines(spark, base, ["file", "line"]), load_stop_words(spark, base))
+
+
 # ---------------------------------------------------------------- SQL statements of the same results
 
 _WS = r"'[^ \t\n\r\f]+'"
@@ -399,3 +404,13 @@ SELECT count(*)::BIGINT AS lines,
        (SELECT count(*) FROM counts)::BIGINT AS distinct_pairs
 FROM s
 """
+
+STOP_WORD_SHARE_SQL = f"""
+WITH stop AS (SELECT DISTINCT unnest({_TOKENS}) AS word FROM stop_list),
+files AS (SELECT DISTINCT file FROM corpus_lines),
+words AS (SELECT file, unnest({_TOKENS}) AS word FROM corpus_lines),
+agg AS (SELECT file, count(*) AS tokens, count(*) FILTER (WHERE word IN (SELECT word FROM stop)) AS stop_tokens FROM words GROUP BY file)
+SELECT f.file, coalesce(tokens, 0)::BIGINT AS tokens, coalesce(stop_tokens, 0)::BIGINT AS stop_tokens,
+       CASE WHEN coalesce(tokens, 0) > 0 THEN stop_tokens / tokens END AS share
+FROM files f LEFT JOIN agg USING (file)
+"""

@@ -136,6 +136,11 @@ def daily_bytes_by_source(spark: SparkSession, base: str) -> DataFrame:
     return ops.daily_bytes_by_source(_packets(spark, base))
 
 
+def hourly_packet_bytes(spark: SparkSession, base: str) -> DataFrame:
+    """Bytes and packets per source address per capture date and hour."""
+    return ops.hourly_packet_bytes(packet_lines(spark, base))
+
+
 def top_packet_talkers(spark: SparkSession, base: str) -> DataFrame:
     return ops.top_packet_talkers(ops.bytes_by_source_address(_packets(spark, base)))
 
@@ -489,3 +494,11 @@ s AS (SELECT ip, hour, total, count(*) OVER w AS hours, avg(total) OVER w AS mea
 SELECT ip, hour, total, mean, stddev, (total - mean) / stddev AS z FROM s
 WHERE hours >= 24 AND stddev > 0 AND total > mean + 3 * stddev
 """
+
+HOURLY_PACKET_BYTES_SQL = f"""
+WITH {_PACKETS_CTE}
+SELECT p.date, TRY_CAST(regexp_extract(l.line, '^\\d+-\\d+-\\d+ (\\d{{2}}):', 1) AS INTEGER) AS hour,
+       regexp_extract(p.src, '^(.*)\\.[0-9]+$', 1) AS address, sum(p.bytes)::BIGINT AS bytes, count(*)::BIGINT AS packets
+FROM parsed p JOIN packet_lines l USING (line_id)
+WHERE p.src IS NOT NULL GROUP BY 1, 2, 3
+"""

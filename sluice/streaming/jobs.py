@@ -138,9 +138,8 @@ def start_bytes_by_source(spark: SparkSession, source: str, root: str, available
     quarantine = BatchLog(spark, f"{root}/quarantine", "line_id bigint, line string")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = traffic_ops.parse_packet_log(batch.select("line_id", "line"))
-        unmatched = parsed.where(F.col("src").isNull()).select("line_id").join(batch.select("line_id", "line"), "line_id")
-        quarantine.write(batch_id, unmatched)
+        parsed = traffic_ops.parse_packet_log(batch.select("line_id", "line"), keep=("line",))
+        quarantine.write(batch_id, parsed.where(F.col("src").isNull()).select("line_id", "line"))
         totals = traffic_ops.bytes_by_source(traffic_ops.matched(parsed))
         table.apply(batch_id, lambda prev: add_measures(prev, totals, ["src"], ["bytes"]))
 
