@@ -181,3 +181,16 @@ def test_partitioned_pairs_are_co_located_and_sorted(spark, small):
         assert [r.row_in_file for r in rs] == list(range(1, len(rs) + 1))
         keys = [(r.w1.encode(), r.w2.encode()) for r in rs]
         assert keys == sorted(keys)
+
+
+def test_approximate_vocabulary_per_file_within_five_percent(spark, odd):
+    lines = spark.read.parquet(f"{odd}/corpus_lines.parquet")
+    words = lines.select("file", F.explode(F.regexp_extract_all("line", F.lit("[^ \t\n\r\f]+"), 0)).alias("w"))
+    exact = {r.file: r.n for r in words.groupBy("file").agg(F.count_distinct("w").alias("n")).collect()}
+    exact[None] = words.select("w").distinct().count()
+    for f in [r.file for r in lines.select("file").distinct().collect()]:
+        exact.setdefault(f, 0)
+    est = {r.file: r.est_distinct for r in ops.approx_distinct_words(lines).collect()}
+    assert set(est) == set(exact)
+    for f, n in exact.items():
+        assert abs(est[f] - n) <= 0.05 * n

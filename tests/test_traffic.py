@@ -126,3 +126,12 @@ def test_clusters_cover_every_address(spark, small):
     got = clusters.collect()
     assert {r.ip for r in got} == ips
     assert all(0 <= r.cluster < 4 and 0 <= r.peak_hour < 24 for r in got)
+
+
+def test_approximate_peers_within_five_percent(spark, odd):
+    flows = spark.read.parquet(f"{odd}/flow_records.parquet")
+    exact = {r.sip: r.peers for r in ops.distinct_peers_per_host(flows).collect()}
+    approx = {r.sip: r.est_peers for r in ops.approx_distinct_peers(flows).collect()}
+    assert set(exact) == set(approx)
+    for sip, n in exact.items():
+        assert abs(approx[sip] - n) <= 0.05 * n
