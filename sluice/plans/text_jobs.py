@@ -61,10 +61,16 @@ def run_bigram_stripes(spark: SparkSession, num_files: int, input_path: str, out
 
 
 def run_bigram_relative_frequency(spark: SparkSession, num_files: int, input_path: str, output_path: str) -> None:
-    """Order-inversion job: ``w1 w2<TAB>value`` lines; all rows of one ``w1`` share a file, marginal first."""
-    rel = ops.bigram_relative_frequency(ops.bigram_counts(read_lines(spark, input_path)))
+    """Order-inversion job: ``w1 w2<TAB>value`` lines; all rows of one ``w1`` share a file, marginal first.
+
+    The counted pairs are partitioned by ``w1`` into the output files once;
+    the per-word window runs on that partitioning and the files are written
+    from it without another shuffle.
+    """
+    counts = ops.bigram_counts(read_lines(spark, input_path)).repartition(num_files, "w1")
+    rel = ops.bigram_relative_frequency(counts)
     write_partitioned_sorted(
-        rel, output_path, num_files, ["w1"], [F.asc("w1"), F.asc_nulls_first("w2")], [pair_text("w1", "w2"), "value"]
+        rel, output_path, num_files, ["w1"], [F.asc("w1"), F.asc_nulls_first("w2")], [pair_text("w1", "w2"), "value"], partitioned=True
     )
 
 

@@ -42,13 +42,17 @@ def write_partitioned_sorted(
     keys: Sequence[str],
     sort_by: Sequence[Column | str],
     fields: Sequence[Column | str] | None = None,
+    partitioned: bool = False,
 ) -> None:
     """Write at most ``num_files`` files; all rows of one key share a file and each file is sorted.
 
     There is no global order: rows are hash-partitioned on ``keys`` and each
-    partition is sorted on ``sort_by`` before it is rendered.
+    partition is sorted on ``sort_by`` before it is rendered. Pass
+    ``partitioned=True`` when ``df`` already comes from
+    ``repartition(num_files, *keys)`` with only partition-preserving steps
+    after it, so no second shuffle is added.
     """
-    arranged = df.repartition(num_files, *keys).sortWithinPartitions(*sort_by)
+    arranged = (df if partitioned else df.repartition(num_files, *keys)).sortWithinPartitions(*sort_by)
     write_text(to_lines(arranged, fields), path)
 
 

@@ -32,13 +32,14 @@ def test_unknown_tokenizer():
         tokenize("line", "commas")
 
 
-def test_ngrams_positions_and_short_arrays(spark):
+def test_ngrams_in_order_and_short_arrays(spark):
     df = spark.createDataFrame([(["a", "b", "c"],), (["x"],), ([],)], "t array<string>")
     got = [r.p for r in df.select(ngrams("t", 2).alias("p")).collect()]
-    assert [tuple(x) for x in got[0]] == [(1, "a", "b"), (2, "b", "c")]
+    assert [tuple(x) for x in got[0]] == [("a", "b"), ("b", "c")]
     assert got[1] == [] and got[2] == []
     tri = df.select(ngrams("t", 3).alias("p")).first().p
-    assert [tuple(x) for x in tri] == [(1, "a", "b", "c")]
+    assert [tuple(x) for x in tri] == [("a", "b", "c")]
+    assert tri[0].w3 == "c"
 
 
 @pytest.mark.parametrize(
