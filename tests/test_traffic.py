@@ -135,3 +135,14 @@ def test_approximate_peers_within_five_percent(spark, odd):
     assert set(exact) == set(approx)
     for sip, n in exact.items():
         assert abs(approx[sip] - n) <= 0.05 * n
+
+
+def test_upload_equals_download_at_every_grain(spark, odd):
+    flows = spark.read.parquet(f"{odd}/flow_records.parquet")
+    expected = flows.agg(F.sum("netbyte")).first()[0]
+    hourly = ops.traffic_hourly(flows)
+    daily = ops.traffic_daily(hourly)
+    weekly = ops.traffic_weekly(daily)
+    for summary in (hourly, daily, weekly):
+        up, down, total = summary.agg(F.sum("upload"), F.sum("download"), F.sum("total")).first()
+        assert up == down == expected and total == 2 * expected
