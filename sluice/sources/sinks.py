@@ -83,10 +83,11 @@ def write_many(outputs: Mapping[str, tuple[DataFrame, Sequence[Column | str] | N
 def with_file_positions(lines: DataFrame) -> DataFrame:
     """Add ``file_index`` and the 1-based ``row_in_file`` to lines read back from text files.
 
-    ``file_index`` is the part number the writer gave the file. Line order is
-    recovered from the byte offset of the split a line was read from and the
-    order of reading within that split, so it holds however files are split
-    and packed into read tasks.
+    ``file_index`` numbers the files 0, 1, ... in the order of their names
+    (one row per file is ranked, then broadcast: the list is as long as the
+    number of files written). Line order is recovered from the byte offset of
+    the split a line was read from and the order of reading within that
+    split, so it holds however files are split and packed into read tasks.
     """
     named = lines.select(
         "*",
@@ -94,9 +95,11 @@ def with_file_positions(lines: DataFrame) -> DataFrame:
         F.input_file_block_start().alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
     )
+    files = named.select("_file").distinct()
+    indexed = files.select("_file", (F.row_number().over(Window.orderBy("_file")) - 1).cast("int").alias("file_index"))
     w = Window.partitionBy("_file").orderBy("_block", "_seq")
-    return named.select(
-        F.regexp_extract("_file", r"part-([0-9]+)", 1).cast("int").alias("file_index"),
+    return named.join(F.broadcast(indexed), "_file").select(
+        "file_index",
         F.row_number().over(w).cast("bigint").alias("row_in_file"),
         *lines.columns,
     )

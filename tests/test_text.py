@@ -172,7 +172,8 @@ def test_partitioned_pairs_are_co_located_and_sorted(spark, small):
     for r in rows:
         files_of.setdefault(r.w1, set()).add(r.file_index)
     assert all(len(f) == 1 for f in files_of.values())
-    assert len({r.file_index for r in rows}) <= 8
+    indexes = sorted({r.file_index for r in rows})
+    assert indexes == list(range(len(indexes))) and len(indexes) <= 8
     by_file = {}
     for r in rows:
         by_file.setdefault(r.file_index, []).append(r)
