@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.parsing import lenient_long
-from sluice.operators.relational import group_to_bags, hot_keys, hot_keys_of_join, salted_join, split_by, top_k
+from sluice.operators.relational import DEFAULT_SALTS, group_to_bags, hot_keys, hot_keys_of_join, join_prepared, prepare_salted, salted_join, split_by, top_k
 from sluice.session import ensure_checkpoint_dir
 
 
@@ -158,7 +158,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def pagerank(good: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_iter: int = 300) -> DataFrame:
+def pagerank(good: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_iter: int = 300, salts: int = DEFAULT_SALTS) -> DataFrame:
     """``(user_id, rank)`` by power iteration; rank flows from follower to followed.
 
     Nodes are the accounts of distinct good records without self-follows and
@@ -166,13 +166,18 @@ def pagerank(good: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_iter
     outgoing links is spread evenly. Iteration stops when no rank changes by
     more than ``tol`` relative to its value; with a contraction factor of at
     most ``damping`` the remaining error per rank is then below
-    ``tol * damping / (1 - damping)`` of it. The links are checkpointed once
-    and the ranks every step, so lineage never grows and every step reads
-    materialised ranks. Links whose sender holds a large share of them are
-    salted in the join.
+    ``tol * damping / (1 - damping)`` of it.
+
+    The links are salted (senders with a large share of them are split over
+    ``salts`` tasks) and stored once bucketed on ``(sender, salt)``. Each step then shuffles only one share per sender and the
+    contributions, partially summed per destination, never the links; the
+    ranks are checkpointed every step, partitioned by account, so lineage
+    stays one step long.
     """
     links = distinct_edges(good).where(F.col("id") != F.col("fr")).select(F.col("fr").alias("src"), F.col("id").alias("dst"))
     links = _checkpoint(links)
+    hot = hot_keys(links, "src")
+    links_s = prepare_salted(links, "src", hot, ["dst"], salts)
     nodes = links.select(F.col("src").alias("node")).union(links.select(F.col("dst").alias("node"))).distinct()
     out_deg = links.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     n = nodes.count()
@@ -183,20 +188,25 @@ def pagerank(good: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_iter
             "node", F.coalesce("out", F.lit(0)).alias("out"), F.lit(1.0 / n).alias("rank")
         )
     )
-    hot = hot_keys(links, "src")
     base = (1.0 - damping) / n
+    dangling = state.where(F.col("out") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for _ in range(max_iter):
-        dangling = state.where(F.col("out") == 0).select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         senders = state.where(F.col("out") > 0).select(F.col("node").alias("sender"), (F.col("rank") / F.col("out")).alias("share"))
-        contrib = salted_join(links, senders, "src", "sender", salt_by=["dst"], hot=hot).groupBy("dst").agg(F.sum("share").alias("inflow"))
+        joined = join_prepared(links_s, senders, "src", "sender", hot, salts=salts)
+        contrib = joined.groupBy("dst").agg(F.sum("share").alias("inflow"))
         updated = state.join(contrib, state["node"] == contrib["dst"], "left").select(
             "node",
             "out",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling / n)).alias("rank"),
+            (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
             F.col("rank").alias("previous"),
         )
         updated = _checkpoint(updated)
-        delta = updated.select(F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank"))).first()[0]
+        # One pass over the materialised ranks gives the convergence test and
+        # the mass of dangling accounts for the next step.
+        delta, dangling = updated.agg(
+            F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank")),
+            F.coalesce(F.sum(F.when(F.col("out") == 0, F.col("rank"))), F.lit(0.0)),
+        ).first()
         state = updated.drop("previous")
         if delta is None or delta < tol:
             break
@@ -227,9 +237,10 @@ def connected_components(good: DataFrame, max_iter: int = 100) -> DataFrame:
         nodes.join(first_min, nodes["node"] == first_min["u"], "left").select("node", F.least("node", F.coalesce("m", "node")).alias("label"))
     )
     edge_hot = hot_keys(undirected, "u")
+    prepared = prepare_salted(undirected, "u", edge_hot, ["v"])
     for _ in range(max_iter):
         nbr = labels.select(F.col("node").alias("nb"), F.col("label").alias("nb_label"))
-        spread = salted_join(undirected, nbr, "u", "nb", salt_by=["v"], hot=edge_hot).groupBy("v").agg(F.min("nb_label").alias("m"))
+        spread = join_prepared(prepared, nbr, "u", "nb", edge_hot).groupBy("v").agg(F.min("nb_label").alias("m"))
         step = labels.join(spread, labels["node"] == spread["v"], "left").select(
             "node", F.col("label").alias("old"), F.least("label", F.coalesce("m", "label")).alias("label")
         )
@@ -254,13 +265,14 @@ def hops_from(good: DataFrame, hub: int, max_hops: int = 1_000) -> DataFrame:
     """
     steps = _checkpoint(distinct_edges(good).select(F.col("id").alias("a"), F.col("fr").alias("b")))
     hot = hot_keys(steps, "a")
+    prepared = prepare_salted(steps, "a", hot, ["b"])
     spark = good.sparkSession
     visited = _checkpoint(spark.createDataFrame([(int(hub), 0)], "user_id bigint, hops int"))
     frontier = visited.select(F.col("user_id").alias("f"))
     level = 0
     while level < max_hops:
         level += 1
-        reached = salted_join(steps, frontier, "a", "f", salt_by=["b"], hot=hot).select(F.col("b").alias("user_id")).distinct()
+        reached = join_prepared(prepared, frontier, "a", "f", hot).select(F.col("b").alias("user_id")).distinct()
         new = reached.join(visited, "user_id", "left_anti").select("user_id", F.lit(level).cast("int").alias("hops"))
         new = _checkpoint(new)
         if new.limit(1).count() == 0:

@@ -75,6 +75,17 @@ def hot_keys_of_join(left: DataFrame, right: DataFrame, left_key: str, right_key
     return hot.select(F.col("_k").alias("_hot_key"), (F.col("_nl") >= F.col("_nr")).alias("_split_left"))
 
 
+def salted(df: DataFrame, key: str, hot: DataFrame, salt_by: Sequence[str], salts: int, split_when: bool, name: str) -> DataFrame:
+    """One side of a salted join: add the salt column ``name``.
+
+    A side is split (one salt per row, from a hash of ``salt_by``) where
+    ``_split_left == split_when`` for its key, replicated once per salt where
+    it is the other side, and gets salt 0 for cold keys. Both sides of a
+    join must be salted with the same hot-key table and number of salts.
+    """
+    return _salted(df, key, hot, salt_by, salts, split_when, name)
+
+
 def _salted(df: DataFrame, key: str, hot: DataFrame, salt_by: Sequence[str], salts: int, split_when: bool, name: str) -> DataFrame:
     marked = df.join(hot, df[key] == hot["_hot_key"], "left")
     split = F.col("_split_left") == F.lit(split_when)
@@ -117,6 +128,30 @@ def salted_join(
     return joined.drop("_salt_l", "_salt_r")
 
 
+def prepare_salted(big: DataFrame, key: str, hot: DataFrame, salt_by: Sequence[str], salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Salt the large side of a join that is repeated every round, and store it bucketed on ``(key, salt)``.
+
+    Use with :func:`join_prepared`; the large side is then never shuffled
+    again, whatever joins it.
+    """
+    return bucketed(salted(big, key, F.broadcast(hot), salt_by, salts, True, "_salt_l"), [key, "_salt_l"])
+
+
+def join_prepared(
+    prepared: DataFrame,
+    small: DataFrame,
+    key: str,
+    small_key: str,
+    hot: DataFrame,
+    small_salt_by: Sequence[str] | None = None,
+    salts: int = DEFAULT_SALTS,
+) -> DataFrame:
+    """Inner join of a side from :func:`prepare_salted` with a smaller side, shuffling only the smaller one."""
+    small_s = salted(small, small_key, F.broadcast(hot), list(small_salt_by or [small_key]), salts, False, "_salt_r")
+    cond = (prepared[key] == small_s[small_key]) & (prepared["_salt_l"] == small_s["_salt_r"])
+    return prepared.join(small_s, cond).drop("_salt_l", "_salt_r")
+
+
 def with_global_position(df: DataFrame, order: Sequence[Column], pos_col: str = "pos") -> DataFrame:
     """Sort ``df`` by ``order`` and number the rows 1..n in that order.
 
@@ -141,6 +176,29 @@ def with_global_position(df: DataFrame, order: Sequence[Column], pos_col: str =
     )
 
 
+def bucketed(df: DataFrame, keys: Sequence[str], buckets: int | None = None) -> DataFrame:
+    """A copy of ``df`` stored bucketed by ``keys`` in the shared checkpoint folder.
+
+    Iterative jobs join the same large table on the same keys every round.
+    Read back as a bucketed table, it is already partitioned on those keys,
+    so each round shuffles only the other, smaller side. The copy is
+    registered in the session catalog under a generated name and its files
+    stay in the checkpoint folder with the job's other checkpoints.
+    """
+    import uuid
+
+    from sluice.session import scratch_path
+
+    spark = df.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"sluice_bucketed_{uuid.uuid4().hex}"
+    # Hash-partitioning on the bucket keys first puts each bucket in one task,
+    # so every bucket is written as one file.
+    arranged = df.repartition(buckets, *keys)
+    arranged.write.bucketBy(buckets, *keys).option("path", scratch_path(spark, "bucketed")).saveAsTable(name)
+    return spark.table(name)
+
+
 def group_to_bags(df: DataFrame, keys: Sequence[str], bag: str, values: Sequence[str], sort: bool = True) -> DataFrame:
     """One row per key holding the array of its rows' ``values`` (sorted if asked).
 
