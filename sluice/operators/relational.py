@@ -182,8 +182,9 @@ def bucketed(df: DataFrame, keys: Sequence[str], buckets: int | None = None) ->
     Iterative jobs join the same large table on the same keys every round.
     Read back as a bucketed table, it is already partitioned on those keys,
     so each round shuffles only the other, smaller side. The copy is
-    registered in the session catalog under a generated name and its files
-    stay in the checkpoint folder with the job's other checkpoints.
+    registered in the session catalog under a generated name (see
+    :func:`release`); its files stay in the checkpoint folder with the job's
+    other checkpoints.
     """
     import uuid
 
@@ -199,6 +200,15 @@ def bucketed(df: DataFrame, keys: Sequence[str], buckets: int | None = None) ->
     return spark.table(name)
 
 
+def release(df: DataFrame) -> None:
+    """Remove the catalog entry of a copy made by :func:`bucketed` (its files are kept)."""
+    import re
+
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves().toString()
+    for name in sorted(set(re.findall(r"sluice_bucketed_[0-9a-f]{32}", leaves))):
+        df.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def group_to_bags(df: DataFrame, keys: Sequence[str], bag: str, values: Sequence[str], sort: bool = True) -> DataFrame:
     """One row per key holding the array of its rows' ``values`` (sorted if asked).
 
