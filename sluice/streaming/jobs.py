@@ -17,6 +17,7 @@ table with an available-now trigger and return the stored result.
 
 from __future__ import annotations
 
+import datetime
 import os
 from collections.abc import Callable
 
@@ -226,12 +227,16 @@ def upsert_hourly_by_export_date(spark: SparkSession, flows: DataFrame, root: st
 
     The batch id is the date as ``yyyymmdd``, so a rerun after a failure
     skips the dates already applied. Only the list of export dates (one row
-    per calendar day) is brought to the driver.
+    per calendar day) is brought to the driver. Each batch selects its rows
+    with a half-open ``exported_at`` range, which the Parquet scan can use
+    to skip row groups.
     """
-    dated = flows.withColumn("_export_date", utc_date("exported_at"))
-    dates = [r[0] for r in dated.select("_export_date").distinct().orderBy("_export_date").collect()]
+    dates = [r[0] for r in flows.select(utc_date("exported_at").alias("d")).distinct().orderBy("d").collect()]
     for d in dates:
-        merge_hourly_traffic_batch(spark, root, dated.where(F.col("_export_date") == F.lit(d)), int(d.strftime("%Y%m%d")))
+        start = datetime.datetime(d.year, d.month, d.day, tzinfo=datetime.timezone.utc)
+        end = start + datetime.timedelta(days=1)
+        day = flows.where((F.col("exported_at") >= F.lit(start)) & (F.col("exported_at") < F.lit(end)))
+        merge_hourly_traffic_batch(spark, root, day, int(d.strftime("%Y%m%d")))
     return hourly_traffic_summary(spark, root)
 
 
