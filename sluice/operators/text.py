@@ -10,7 +10,7 @@ one row per key (stripes, index lists).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.render import map_text
@@ -149,15 +149,16 @@ def trigram_counts(lines: DataFrame) -> DataFrame:
     return runs.groupBy("w1", "w2", "w3").agg(F.count(F.lit(1)).alias("n"))
 
 
-def stripes_from_counts(counts: DataFrame) -> DataFrame:
-    """``(w1, stripe, stripe_text)``: each first word's successor counts as one map.
+def stripes_from_counts(counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """``(*by, w1, stripe, stripe_text)``: each first word's successor counts as one map.
 
     Pairs are counted before they are nested, so a stripe holds one entry
-    per distinct successor however often the word occurs.
+    per distinct successor however often the word occurs. ``by`` keeps
+    separate stripes per value of further key columns.
     """
     entries = F.array_sort(F.collect_list(F.struct(F.col("w2").alias("key"), F.col("n").alias("value"))))
-    nested = counts.groupBy("w1").agg(F.map_from_entries(entries).alias("stripe"))
-    return nested.select("w1", "stripe", map_text("stripe").alias("stripe_text"))
+    nested = counts.groupBy(*by, "w1").agg(F.map_from_entries(entries).alias("stripe"))
+    return nested.select(*by, "w1", "stripe", map_text("stripe").alias("stripe_text"))
 
 
 def bigram_stripes(lines: DataFrame) -> DataFrame:
@@ -170,11 +171,21 @@ def explode_stripes(stripes: DataFrame) -> DataFrame:
     return stripes.select("w1", F.explode("stripe").alias("w2", "n"))
 
 
+def partial_stripes(lines: DataFrame, share: Column) -> DataFrame:
+    """Stripes computed separately for each share of the lines, in one pass: ``(share, w1, stripe, stripe_text)``."""
+    keyed = lines.select(share.alias("share"), tokenize("line", WHITESPACE).alias("t"))
+    runs = keyed.select("share", F.inline(ngrams("t", 2)))
+    counts = runs.groupBy("share", "w1", "w2").agg(F.count(F.lit(1)).alias("n"))
+    return stripes_from_counts(counts, by=("share",))
+
+
 def merge_stripes(*parts: DataFrame) -> DataFrame:
     """Add stripes key by key; a missing entry counts as 0. Commutative and associative.
 
     Entries are flattened and summed per ``(w1, w2)`` with map-side partial
-    sums before being nested again.
+    sums before being nested again. Any number of stripe sets can be given,
+    and one set may hold several stripes of the same word (for example the
+    shares of :func:`partial_stripes`).
     """
     flat = None
     for part in parts:

@@ -169,11 +169,13 @@ def bigram_marginals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merge_stripes(spark: SparkSession, base: str) -> DataFrame:
-    """Stripes of the even and the odd ``line_id`` shares of the corpus, merged key by key."""
-    lines = _lines(spark, base, ["line_id", "line"])
-    even = ops.bigram_stripes(lines.where(F.col("line_id") % 2 == 0))
-    odd = ops.bigram_stripes(lines.where(F.col("line_id") % 2 != 0))
-    return ops.merge_stripes(even, odd)
+    """Partial stripes of the even- and odd-``line_id`` shares of the corpus, merged key by key.
+
+    Both partial stripe sets come from one pass over the whole corpus, keyed
+    by the parity of ``line_id``; the merge adds them into complete stripes.
+    """
+    partial = ops.partial_stripes(_lines(spark, base, ["line_id", "line"]), F.pmod("line_id", F.lit(2)))
+    return ops.merge_stripes(partial)
 
 
 def adjacent_pairs(spark: SparkSession, base: str) -> DataFrame:
