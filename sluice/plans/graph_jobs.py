@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import graph as ops
-from sluice.session import scratch_path
+from sluice.session import scratch_path, shuffle_partitions
 from sluice.sources.sinks import write_many, write_tsv
 from sluice.sources.tables import follow_lines, table_path
 from sluice.sources.text import EDGE_SCHEMA, read_lines, read_text_lines, read_typed_tsv
@@ -65,9 +65,14 @@ def run_follower_report(spark: SparkSession, input_path: str, output_root: str)
 
 
 def run_two_hop_paths(spark: SparkSession, num_files: int, input_path: str, output_path: str) -> None:
-    """Reduce-side self-join job: ``src<TAB>dst`` for every two-step path, duplicates kept."""
+    """Reduce-side self-join job: ``src<TAB>dst`` for every two-step path, duplicates kept.
+
+    The join runs in ``num_files`` partitions and each writes one file, so
+    the paths are never shuffled again after the join.
+    """
     good = ops.good_edges(load_edges(spark, input_path))
-    write_tsv(ops.two_hop_paths(good), output_path, ["src", "dst"], num_files=num_files)
+    with shuffle_partitions(spark, num_files):
+        write_tsv(ops.two_hop_paths(good), output_path, ["src", "dst"])
 
 
 def run_two_hop_distinct(spark: SparkSession, input_path: str, output_path: str) -> None:
