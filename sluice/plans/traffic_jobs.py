@@ -79,10 +79,15 @@ def run_traffic_report(spark: SparkSession, input_path: str, output_root: str, k
 
 
 def run_hourly_by_download_ordered(spark: SparkSession, input_path: str, output_path: str) -> None:
-    """The whole hourly summary in descending download order; files read in name order give that order."""
+    """The whole hourly summary in descending download order; files read in name order give that order.
+
+    The positioned rows are already range-partitioned and sorted (partition
+    ``i`` holds positions before those of ``i + 1``), so each partition is
+    written as its file without another sort.
+    """
     hourly = ops.traffic_hourly(load_flows(spark, input_path).select("ts", "sip", "dip", "netbyte"))
     ordered = ops.hourly_by_download_ordered(hourly)
-    write_text(to_lines(ordered.orderBy("pos"), ["pos", "ip", "hour", "upload", "download", "total"]), output_path)
+    write_text(to_lines(ordered, ["pos", "ip", "hour", "upload", "download", "total"]), output_path)
 
 
 def run_flow_validation(spark: SparkSession, input_path: str, output_root: str) -> dict[str, str]:

@@ -146,3 +146,18 @@ def test_upload_equals_download_at_every_grain(spark, odd):
     for summary in (hourly, daily, weekly):
         up, down, total = summary.agg(F.sum("upload"), F.sum("download"), F.sum("total")).first()
         assert up == down == expected and total == 2 * expected
+
+
+def test_ordered_hourly_files_read_in_name_order(spark, odd, tmp_path):
+    import glob
+
+    out = str(tmp_path / "ordered")
+    traffic_jobs.run_hourly_by_download_ordered(spark, f"{odd}/flow_records.parquet", out)
+    rows = []
+    for path in sorted(glob.glob(f"{out}/part-*")):
+        with open(path, encoding="utf-8") as fh:
+            rows.extend(line.split("\t") for line in fh.read().splitlines())
+    assert [int(r[0]) for r in rows] == list(range(1, len(rows) + 1))
+    downloads = [int(r[4]) for r in rows]
+    assert downloads == sorted(downloads, reverse=True)
+    assert len(rows) == ops.traffic_hourly(spark.read.parquet(f"{odd}/flow_records.parquet")).count()
