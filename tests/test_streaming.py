@@ -93,3 +93,34 @@ def test_daily_upsert_equals_whole_table(spark, small, tmp_path):
     expected = jobs.directed_hourly(flows.where(F.col("ts").isNotNull())).withColumn("total", F.col("upload") + F.col("download"))
     assert same(got, expected) and same(again, expected)
     assert traffic_jobs is not None
+
+
+def test_capture_stream_sets_unmatched_lines_aside(spark, odd, tmp_path):
+    from sluice.operators import traffic as traffic_ops
+
+    lines = spark.read.parquet(f"{odd}/packet_lines.parquet")
+    src = str(tmp_path / "src")
+    write_parts(lines, src, 3, "line_id")
+    root = str(tmp_path / "bytes")
+    jobs.start_bytes_by_source(spark, src, root, max_files_per_trigger=1).awaitTermination()
+    parsed = traffic_ops.parse_packet_log(lines)
+    expected = traffic_ops.bytes_by_source(traffic_ops.matched(parsed))
+    assert same(jobs.bytes_by_source_table(spark, root), expected)
+    quarantined = spark.read.parquet(f"{root}/quarantine/*")
+    assert same(quarantined.select("line_id"), parsed.where(F.col("src").isNull()).select("line_id"))
+
+
+def test_batch_interrupted_after_its_side_output_counts_once(spark, tmp_path):
+    from sluice.streaming.tables import BatchLog
+
+    # Made-up follower records, one of them malformed.
+    batch = spark.createDataFrame([("1\t2",), ("1\t3",), ("x\t4",), ("2\t1",)], "line string")
+    root = str(tmp_path / "fc")
+    parsed = graph_ops.parse_follow_lines(batch, keep=("line",))
+    bad = parsed.where(F.col("id").isNull() | F.col("fr").isNull())
+    # The side output of batch 0 was written, then the run stopped before the table.
+    BatchLog(spark, f"{root}/quarantine", "line string, id bigint, fr bigint").write(0, bad.select("line", "id", "fr"))
+    assert jobs.merge_follower_batch(spark, root, batch, 0)
+    assert not jobs.merge_follower_batch(spark, root, batch, 0)
+    assert sorted(tuple(r) for r in jobs.follower_counts_table(spark, root).collect()) == [(1, 2), (2, 1)]
+    assert spark.read.parquet(f"{root}/quarantine/*").count() == 1
