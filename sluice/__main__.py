@@ -1,9 +1,10 @@
 """Command-line entry for the file-to-file jobs.
 
-Run with ``spark-submit`` (or ``python -m sluice`` for a local run), e.g.::
+Run locally with ``python -m sluice``, or on a cluster with the package
+shipped as a zip, e.g.::
 
-    spark-submit -m sluice word-count 16 hdfs:///corpus hdfs:///out/wc
     python -m sluice traffic-report flows.parquet /data/out/traffic
+    spark-submit --py-files sluice.zip sluice/__main__.py word-count 16 hdfs:///corpus hdfs:///out/wc
 
 Inputs are text folders or files, or Parquet tables (paths ending in
 ``.parquet``, read from their ``line`` column for line-based jobs). Outputs
@@ -17,7 +18,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from sluice.functions.tokens import PUNCT, SPACE, WHITESPACE
+from sluice.functions.tokens import SPACE, WHITESPACE
 from sluice.plans import graph_jobs, text_jobs, traffic_jobs
 
 

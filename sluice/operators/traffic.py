@@ -31,7 +31,6 @@ IPV6_FULL = rf"{_HEX}(?::{_HEX}){{7}}"
 IPV6_COMPRESSED = rf"(?:{_HEX}(?::{_HEX}){{0,6}})?::(?:{_HEX}(?::{_HEX}){{0,6}})?"
 
 METRICS = ("download", "upload", "total")
-GRAINS = ("hour", "day", "week")
 
 
 # ---------------------------------------------------------------- packets

@@ -20,7 +20,7 @@ from sluice.functions.render import pair_text, parse_map_text
 from sluice.functions.tokens import SPACE, WHITESPACE
 from sluice.operators import text as ops
 from sluice.session import scratch_path
-from sluice.sources.sinks import to_lines, with_file_positions, write_partitioned_sorted, write_text, write_tsv
+from sluice.sources.sinks import with_file_positions, write_partitioned_sorted, write_text, write_tsv
 from sluice.sources.tables import corpus_lines, stop_list, table_path
 from sluice.sources.text import parse_typed_tsv, read_lines, read_text_lines, read_typed_tsv, word_set
 

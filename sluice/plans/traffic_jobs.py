@@ -17,10 +17,7 @@ from sluice.operators import traffic as ops
 from sluice.session import scratch_path
 from sluice.sources.sinks import to_lines, write_text, write_tsv
 from sluice.sources.tables import flow_records, packet_lines, spread, table_path
-from sluice.sources.text import FLOW_SCHEMA, read_lines, read_text_lines, read_typed_tsv
-
-SUMMARY_FIELDS = ["ip", "period", "upload", "download", "total"]
-
+from sluice.sources.text import FLOW_SCHEMA, read_lines, read_typed_tsv
 
 def load_flows(spark: SparkSession, path: str) -> DataFrame:
     """Flow records under the declared 13-field schema, from a Parquet table or TSV text files."""
