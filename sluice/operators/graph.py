@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.parsing import lenient_long
-from sluice.operators.relational import DEFAULT_SALTS, group_to_bags, hot_keys, hot_keys_of_join, join_prepared, prepare_salted, release, salted_join, split_by, top_k
+from sluice.operators.relational import DEFAULT_SALTS, Bucketed, group_to_bags, hot_keys, hot_keys_of_join, join_prepared, prepare_salted, release, salted_join, split_by, top_k
 from sluice.session import ensure_checkpoint_dir
 
 
@@ -184,7 +184,7 @@ def pagerank(good: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_iter
         release(links_s)
 
 
-def _pagerank_rounds(links: DataFrame, links_s: DataFrame, hot: DataFrame, damping: float, tol: float, max_iter: int, salts: int) -> DataFrame:
+def _pagerank_rounds(links: DataFrame, links_s: Bucketed, hot: DataFrame, damping: float, tol: float, max_iter: int, salts: int) -> DataFrame:
     nodes = links.select(F.col("src").alias("node")).union(links.select(F.col("dst").alias("node"))).distinct()
     out_deg = links.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     n = nodes.count()
@@ -251,7 +251,7 @@ def connected_components(good: DataFrame, max_iter: int = 100) -> DataFrame:
         release(prepared)
 
 
-def _component_rounds(prepared: DataFrame, labels: DataFrame, edge_hot: DataFrame, max_iter: int) -> DataFrame:
+def _component_rounds(prepared: Bucketed, labels: DataFrame, edge_hot: DataFrame, max_iter: int) -> DataFrame:
     for _ in range(max_iter):
         nbr = labels.select(F.col("node").alias("nb"), F.col("label").alias("nb_label"))
         spread = join_prepared(prepared, nbr, "u", "nb", edge_hot).groupBy("v").agg(F.min("nb_label").alias("m"))
@@ -286,7 +286,7 @@ def hops_from(good: DataFrame, hub: int, max_hops: int = 1_000) -> DataFrame:
         release(prepared)
 
 
-def _bfs_rounds(good: DataFrame, prepared: DataFrame, hot: DataFrame, hub: int, max_hops: int) -> DataFrame:
+def _bfs_rounds(good: DataFrame, prepared: Bucketed, hot: DataFrame, hub: int, max_hops: int) -> DataFrame:
     spark = good.sparkSession
     visited = _checkpoint(spark.createDataFrame([(int(hub), 0)], "user_id bigint, hops int"))
     frontier = visited.select(F.col("user_id").alias("f"))

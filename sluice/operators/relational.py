@@ -11,11 +11,15 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.session import ensure_checkpoint_dir, scratch_path
+
 # A key is hot when it holds at least this share of a join side's rows. At
 # most 1 / share keys can qualify, which bounds the broadcast hot-key table.
 DEFAULT_HOT_SHARE = 1e-3
@@ -36,8 +40,6 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int = 10, rank_col: str = "
 
 def _materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it from there from now on."""
-    from sluice.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -128,17 +130,17 @@ def salted_join(
     return joined.drop("_salt_l", "_salt_r")
 
 
-def prepare_salted(big: DataFrame, key: str, hot: DataFrame, salt_by: Sequence[str], salts: int = DEFAULT_SALTS) -> DataFrame:
+def prepare_salted(big: DataFrame, key: str, hot: DataFrame, salt_by: Sequence[str], salts: int = DEFAULT_SALTS) -> Bucketed:
     """Salt the large side of a join that is repeated every round, and store it bucketed on ``(key, salt)``.
 
     Use with :func:`join_prepared`; the large side is then never shuffled
-    again, whatever joins it.
+    again, whatever joins it. :func:`release` the result when done.
     """
     return bucketed(salted(big, key, F.broadcast(hot), salt_by, salts, True, "_salt_l"), [key, "_salt_l"])
 
 
 def join_prepared(
-    prepared: DataFrame,
+    prepared: Bucketed,
     small: DataFrame,
     key: str,
     small_key: str,
@@ -147,9 +149,10 @@ def join_prepared(
     salts: int = DEFAULT_SALTS,
 ) -> DataFrame:
     """Inner join of a side from :func:`prepare_salted` with a smaller side, shuffling only the smaller one."""
+    big = prepared.df
     small_s = salted(small, small_key, F.broadcast(hot), list(small_salt_by or [small_key]), salts, False, "_salt_r")
-    cond = (prepared[key] == small_s[small_key]) & (prepared["_salt_l"] == small_s["_salt_r"])
-    return prepared.join(small_s, cond).drop("_salt_l", "_salt_r")
+    cond = (big[key] == small_s[small_key]) & (big["_salt_l"] == small_s["_salt_r"])
+    return big.join(small_s, cond).drop("_salt_l", "_salt_r")
 
 
 def with_global_position(df: DataFrame, order: Sequence[Column], pos_col: str = "pos") -> DataFrame:
@@ -162,7 +165,7 @@ def with_global_position(df: DataFrame, order: Sequence[Column], pos_col: str =
     counts (one row per partition, a bounded table) are broadcast.
     """
     sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    sorted_df = sorted_df.checkpoint(eager=True)
+    sorted_df = _materialize(sorted_df)
     counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     offsets = counts.select(
         "_part",
@@ -176,20 +179,23 @@ def with_global_position(df: DataFrame, order: Sequence[Column], pos_col: str =
     )
 
 
-def bucketed(df: DataFrame, keys: Sequence[str], buckets: int | None = None) -> DataFrame:
+class Bucketed(NamedTuple):
+    """A bucketed copy of a DataFrame and the catalog name it is registered under."""
+
+    df: DataFrame
+    table: str
+
+
+def bucketed(df: DataFrame, keys: Sequence[str], buckets: int | None = None) -> Bucketed:
     """A copy of ``df`` stored bucketed by ``keys`` in the shared checkpoint folder.
 
     Iterative jobs join the same large table on the same keys every round.
     Read back as a bucketed table, it is already partitioned on those keys,
     so each round shuffles only the other, smaller side. The copy is
-    registered in the session catalog under a generated name (see
-    :func:`release`); its files stay in the checkpoint folder with the job's
+    registered in the session catalog under a generated name until
+    :func:`release`; its files stay in the checkpoint folder with the job's
     other checkpoints.
     """
-    import uuid
-
-    from sluice.session import scratch_path
-
     spark = df.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"sluice_bucketed_{uuid.uuid4().hex}"
@@ -197,16 +203,12 @@ def bucketed(df: DataFrame, keys: Sequence[str], buckets: int | None = None) ->
     # so every bucket is written as one file.
     arranged = df.repartition(buckets, *keys)
     arranged.write.bucketBy(buckets, *keys).option("path", scratch_path(spark, "bucketed")).saveAsTable(name)
-    return spark.table(name)
-
+    return Bucketed(spark.table(name), name)
 
-def release(df: DataFrame) -> None:
-    """Remove the catalog entry of a copy made by :func:`bucketed` (its files are kept)."""
-    import re
 
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves().toString()
-    for name in sorted(set(re.findall(r"sluice_bucketed_[0-9a-f]{32}", leaves))):
-        df.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
+def release(copy: Bucketed) -> None:
+    """Remove the catalog entry of a bucketed copy (its files are kept)."""
+    copy.df.sparkSession.sql(f"DROP TABLE IF EXISTS {copy.table}")
 
 
 def group_to_bags(df: DataFrame, keys: Sequence[str], bag: str, values: Sequence[str], sort: bool = True) -> DataFrame:
@@ -221,6 +223,6 @@ def group_to_bags(df: DataFrame, keys: Sequence[str], bag: str, values: Sequence
 
 
 def split_by(df: DataFrame, predicate: Column) -> tuple[DataFrame, DataFrame]:
-    """``SPLIT ... IF ... OTHERWISE``: rows where ``predicate`` is true, and all others (false or null)."""
+    """Rows where ``predicate`` is true, and all other rows (false or null)."""
     p = F.coalesce(predicate, F.lit(False))
     return df.where(p), df.where(~p)
