@@ -21,6 +21,7 @@ def full_match(pattern: str) -> str:
 
 
 def matches_fully(value: Column | str, pattern: str) -> Column:
+    """True when the whole of ``value`` matches ``pattern``."""
     return as_column(value).rlike(full_match(pattern))
 
 

@@ -23,14 +23,17 @@ def floor_div(value: Column | str, divisor: int) -> Column:
 
 
 def epoch_hour(ts: Column | str) -> Column:
+    """Hours since the epoch of a time in epoch seconds."""
     return floor_div(ts, SECONDS_PER_HOUR)
 
 
 def epoch_day_of_hour(hour: Column | str) -> Column:
+    """Epoch day of an epoch hour."""
     return floor_div(hour, HOURS_PER_DAY)
 
 
 def epoch_week_of_day(day: Column | str) -> Column:
+    """Epoch week (starting on Thursday) of an epoch day."""
     return floor_div(day, DAYS_PER_WEEK)
 
 

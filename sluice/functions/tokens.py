@@ -41,6 +41,7 @@ def tokenize(text: Column | str, mode: str = WHITESPACE) -> Column:
 
 
 def token_count(text: Column | str, mode: str = WHITESPACE) -> Column:
+    """Number of tokens of ``text`` under one tokenizer."""
     return F.size(tokenize(text, mode))
 
 

@@ -30,6 +30,7 @@ def parse_follow_lines(lines: DataFrame, column: str = "line", keep: tuple[str,
 
 
 def is_good(id_col: Column | str = "id", fr_col: Column | str = "fr") -> Column:
+    """True when both ids of a record are present."""
     i = F.col(id_col) if isinstance(id_col, str) else id_col
     f = F.col(fr_col) if isinstance(fr_col, str) else fr_col
     return i.isNotNull() & f.isNotNull()
@@ -46,14 +47,17 @@ def split_edges(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def good_edges(edges: DataFrame) -> DataFrame:
+    """Records with both ids present."""
     return edges.where(is_good()).select("id", "fr")
 
 
 def distinct_edges(good: DataFrame) -> DataFrame:
+    """Distinct ``(id, fr)`` records."""
     return good.select("id", "fr").distinct()
 
 
 def edges_without_self_loops(good: DataFrame) -> DataFrame:
+    """Records whose follower is not the account itself, repeats kept."""
     return good.where(F.col("id") != F.col("fr")).select("id", "fr")
 
 
@@ -71,6 +75,7 @@ def following_counts(good: DataFrame) -> DataFrame:
 
 
 def low_follower_outliers(counts: DataFrame, below: int = 3) -> DataFrame:
+    """Accounts whose follower count is below ``below``."""
     return counts.where(F.col("followers") < below)
 
 
@@ -80,6 +85,7 @@ def follower_degree_histogram(counts: DataFrame) -> DataFrame:
 
 
 def top_followed_users(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` accounts with the most followers, ties broken by id."""
     return top_k(counts, [F.desc("followers"), F.asc("id")], k).select("rank", "id", "followers")
 
 

@@ -58,6 +58,7 @@ def clean_tokens(lines: DataFrame) -> DataFrame:
 
 
 def count_words(words: DataFrame, column: str = "word") -> DataFrame:
+    """``(word, n)`` occurrences of each value of ``column``."""
     return words.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -135,6 +136,7 @@ def adjacent_pairs(lines: DataFrame) -> DataFrame:
 
 
 def pairs(lines: DataFrame) -> DataFrame:
+    """``(w1, w2)`` for each occurrence of two adjacent whitespace tokens on a line."""
     return _token_arrays(lines).select(F.inline(ngrams("t", 2))).select("w1", "w2")
 
 
@@ -259,10 +261,12 @@ def top_successors(counts: DataFrame, k: int = 3) -> DataFrame:
 
 
 def top_words(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent words, ties broken by the word."""
     return top_k(counts, [F.desc("n"), F.asc("word")], k).select("rank", "word", "n")
 
 
 def top_bigrams(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent pairs, ties broken by the words."""
     return top_k(counts, [F.desc("n"), F.asc("w1"), F.asc("w2")], k).select("rank", "w1", "w2", "n")
 
 

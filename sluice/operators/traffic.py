@@ -68,10 +68,12 @@ def bytes_by_source(packets: DataFrame) -> DataFrame:
 
 
 def matched(packets: DataFrame) -> DataFrame:
+    """Capture lines that matched the pattern."""
     return packets.where(F.col("src").isNotNull())
 
 
 def bytes_by_source_address(packets: DataFrame) -> DataFrame:
+    """``(address, bytes, packets)`` over matched lines, ports merged."""
     return (
         matched(packets)
         .groupBy(endpoint_address("src").alias("address"))
@@ -80,10 +82,12 @@ def bytes_by_source_address(packets: DataFrame) -> DataFrame:
 
 
 def bytes_by_destination(packets: DataFrame) -> DataFrame:
+    """``(dst, bytes, packets)`` over matched lines."""
     return matched(packets).groupBy("dst").agg(F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("packets"))
 
 
 def daily_bytes_by_source(packets: DataFrame) -> DataFrame:
+    """``(date, address, bytes, packets)`` over matched lines."""
     return (
         matched(packets)
         .groupBy("date", endpoint_address("src").alias("address"))
@@ -104,6 +108,7 @@ def hourly_packet_bytes(lines: DataFrame) -> DataFrame:
 
 
 def top_packet_talkers(by_address: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` source addresses with the most bytes, ties broken by address."""
     return top_k(by_address, [F.desc("bytes"), F.asc("address")], k).select("rank", "address", "bytes", "packets")
 
 
@@ -111,6 +116,7 @@ def top_packet_talkers(by_address: DataFrame, k: int = 10) -> DataFrame:
 
 
 def flow_time_buckets(flows: DataFrame) -> DataFrame:
+    """``(seq, ts, hour, day, week)`` epoch buckets of each flow."""
     hour = epoch_hour("ts")
     day = epoch_day_of_hour(hour)
     return flows.select("seq", "ts", hour.alias("hour"), day.alias("day"), epoch_week_of_day(day).alias("week"))
@@ -122,10 +128,12 @@ def flow_projection(flows: DataFrame) -> DataFrame:
 
 
 def hourly_upload(flows: DataFrame) -> DataFrame:
+    """``(ip, hour, upload)``: bytes per source address per hour; null keys are groups of their own."""
     return flows.groupBy(F.col("sip").alias("ip"), epoch_hour("ts").alias("hour")).agg(F.sum("netbyte").alias("upload"))
 
 
 def hourly_download(flows: DataFrame) -> DataFrame:
+    """``(ip, hour, download)``: bytes per destination address per hour; null keys are groups of their own."""
     return flows.groupBy(F.col("dip").alias("ip"), epoch_hour("ts").alias("hour")).agg(F.sum("netbyte").alias("download"))
 
 
@@ -211,6 +219,7 @@ def hourly_by_download_ordered(hourly: DataFrame) -> DataFrame:
 
 
 def well_formed_address(addr: Column | str) -> Column:
+    """True for dotted IPv4 text with numbers 0-255 or IPv6 hex-group text with at most one ``::``."""
     a = F.col(addr) if isinstance(addr, str) else addr
     return a.rlike(full_match(IPV4)) | a.rlike(full_match(IPV6_FULL)) | a.rlike(full_match(IPV6_COMPRESSED))
 
@@ -261,15 +270,18 @@ def late_flow_summary(flows: DataFrame, late_after_s: int = 3600) -> DataFrame:
 
 
 def traffic_by_protocol_hourly(flows: DataFrame) -> DataFrame:
+    """``(hour, l4proto, flows, bytes)``."""
     return flows.groupBy(epoch_hour("ts").alias("hour"), "l4proto").agg(F.count(F.lit(1)).alias("flows"), F.sum("netbyte").alias("bytes"))
 
 
 def port_traffic_daily(flows: DataFrame) -> DataFrame:
+    """``(day, dport, flows, bytes)``."""
     day = epoch_day_of_hour(epoch_hour("ts"))
     return flows.groupBy(day.alias("day"), "dport").agg(F.count(F.lit(1)).alias("flows"), F.sum("netbyte").alias("bytes"))
 
 
 def host_pair_bytes(flows: DataFrame) -> DataFrame:
+    """``(sip, dip, flows, bytes)``."""
     return flows.groupBy("sip", "dip").agg(F.count(F.lit(1)).alias("flows"), F.sum("netbyte").alias("bytes"))
 
 
@@ -280,6 +292,7 @@ def distinct_peers_per_host(flows: DataFrame) -> DataFrame:
 
 
 def approx_distinct_peers(flows: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct destinations per source address."""
     return (
         flows.where(F.col("sip").isNotNull())
         .groupBy("sip")

@@ -82,6 +82,7 @@ def run_two_hop_distinct(spark: SparkSession, input_path: str, output_path: str)
 
 
 def run_follower_counts_tsv(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Write follower counts as ``id<TAB>followers`` lines into a new folder."""
     good = ops.good_edges(load_edges(spark, input_path))
     write_tsv(ops.follower_counts(good), output_path, ["id", "followers"])
 
@@ -102,6 +103,7 @@ def _input(base: str) -> str:
 
 
 def parse_follow_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Follower records under the declared schema; malformed fields become null."""
     return _edges(spark, base)
 
 
@@ -114,14 +116,17 @@ def edge_validation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def follower_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Number of followers of each account over good records."""
     return ops.follower_counts(_good(spark, base))
 
 
 def following_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Number of accounts each account follows over good records."""
     return ops.following_counts(_good(spark, base))
 
 
 def low_follower_outliers(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts with fewer than three followers."""
     return ops.low_follower_outliers(ops.follower_counts(_good(spark, base)))
 
 
@@ -134,48 +139,58 @@ def follower_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def two_hop_paths(spark: SparkSession, base: str) -> DataFrame:
+    """All two-step follower paths with duplicates, written as ``src<TAB>dst`` and read back."""
     out = scratch_path(spark, "two_hop_paths")
     run_two_hop_paths(spark, DEFAULT_OUTPUT_FILES, _input(base), out)
     return read_typed_tsv(spark, out, [("src", "bigint"), ("dst", "bigint")])
 
 
 def two_hop_distinct(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct two-step follower paths without loops, written as ``src<TAB>dst`` and read back."""
     out = scratch_path(spark, "two_hop_distinct")
     run_two_hop_distinct(spark, _input(base), out)
     return read_typed_tsv(spark, out, [("src", "bigint"), ("dst", "bigint")])
 
 
 def distinct_edges(spark: SparkSession, base: str) -> DataFrame:
+    """The set of distinct good follower records."""
     return ops.distinct_edges(_good(spark, base))
 
 
 def edges_without_self_loops(spark: SparkSession, base: str) -> DataFrame:
+    """Good follower records without self-follows, repeats kept."""
     return ops.edges_without_self_loops(_good(spark, base))
 
 
 def neighbour_lists(spark: SparkSession, base: str) -> DataFrame:
+    """Each account's followers as a sorted list, repeats kept."""
     return ops.neighbour_lists(_good(spark, base))
 
 
 def follower_counts_tsv(spark: SparkSession, base: str) -> DataFrame:
+    """Follower counts stored as tab-separated text and the stored lines read back."""
     out = scratch_path(spark, "follower_counts_tsv")
     run_follower_counts_tsv(spark, _input(base), out)
     return read_text_lines(spark, out)
 
 
 def follower_degree_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """How many accounts have each number of followers."""
     return ops.follower_degree_histogram(ops.follower_counts(_good(spark, base)))
 
 
 def top_followed_users(spark: SparkSession, base: str) -> DataFrame:
+    """The ten accounts with the most followers, ranked."""
     return ops.top_followed_users(ops.follower_counts(_good(spark, base)))
 
 
 def mutual_follows(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of distinct accounts that follow each other."""
     return ops.mutual_follows(_good(spark, base))
 
 
 def follow_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    """Two-step connections that are not direct follows, with the number of connecting accounts."""
     return ops.follow_recommendations(_good(spark, base))
 
 
@@ -185,14 +200,17 @@ def follow_back_ratio(spark: SparkSession, base: str) -> DataFrame:
 
 
 def follower_pagerank(spark: SparkSession, base: str) -> DataFrame:
+    """PageRank of accounts, rank flowing from follower to followed."""
     return ops.pagerank(_good(spark, base))
 
 
 def follower_components(spark: SparkSession, base: str) -> DataFrame:
+    """Weakly connected components, each labelled by its smallest account id."""
     return ops.connected_components(_good(spark, base))
 
 
 def hops_from_hub(spark: SparkSession, base: str) -> DataFrame:
+    """Fewest follower hops from the hub account to every account it reaches."""
     return ops.hops_from(_good(spark, base), HUB_ACCOUNT)
 
 

@@ -37,6 +37,7 @@ def run_word_count(spark: SparkSession, num_files: int, input_path: str, output_
 
 
 def run_word_count_clean(spark: SparkSession, num_files: int, input_path: str, output_path: str) -> None:
+    """Clean-word count job: ``word<TAB>n`` lines in ``num_files`` files, each word in exactly one file."""
     counts = ops.word_count_clean(read_lines(spark, input_path))
     write_tsv(counts.repartition(num_files, "word"), output_path, ["word", "n"])
 
@@ -165,6 +166,7 @@ def bigram_relative_frequency(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bigram_marginals(spark: SparkSession, base: str) -> DataFrame:
+    """Pair occurrences that start with each word; a word that only ends lines has no row."""
     return ops.bigram_marginals(ops.bigram_counts(_lines(spark, base)))
 
 
@@ -179,46 +181,57 @@ def merge_stripes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def adjacent_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Every occurrence of two adjacent whitespace tokens on a line, with the line and position, before counting."""
     return ops.adjacent_pairs(_lines(spark, base, ["line_id", "line"]))
 
 
 def bigram_pmi(spark: SparkSession, base: str) -> DataFrame:
+    """Collocation strength of pairs seen at least five times, as pointwise mutual information."""
     return ops.bigram_pmi(ops.bigram_counts(_lines(spark, base)))
 
 
 def trigram_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Counts of runs of three consecutive whitespace tokens within lines."""
     return ops.trigram_counts(_lines(spark, base))
 
 
 def document_frequency(spark: SparkSession, base: str) -> DataFrame:
+    """Per word: how many files contain it and how often it occurs overall."""
     return ops.document_frequency(_lines(spark, base, ["file", "line"]))
 
 
 def word_file_index(spark: SparkSession, base: str) -> DataFrame:
+    """Inverted index: per word, the sorted list of files that contain it."""
     return ops.word_file_index(_lines(spark, base, ["file", "line"]))
 
 
 def case_folded_word_count(spark: SparkSession, base: str) -> DataFrame:
+    """Word count in which upper- and lower-case forms of a token count as one word."""
     return ops.case_folded_word_count(_lines(spark, base))
 
 
 def approx_distinct_words(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated vocabulary size per file and, with ``file`` null, for the whole corpus."""
     return ops.approx_distinct_words(_lines(spark, base, ["file", "line"]))
 
 
 def approx_top_words(spark: SparkSession, base: str) -> DataFrame:
+    """Heavy-hitter words and their counts, from a frequent-items sketch checked by exact counting."""
     return ops.approx_top_words(_lines(spark, base))
 
 
 def line_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """One row per whitespace token occurrence, with its line and 1-based position."""
     return ops.line_tokens(_lines(spark, base, ["line_id", "line"]))
 
 
 def line_token_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Number of tokens on each line under each of the three tokenizers."""
     return ops.line_token_counts(_lines(spark, base, ["line_id", "line"]))
 
 
 def clean_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Clean ASCII words of the text before each line's first tab, with their position among all its tokens."""
     return ops.clean_tokens(_lines(spark, base, ["line_id", "line"]))
 
 
@@ -245,18 +258,22 @@ def bigram_counts_partitioned(spark: SparkSession, base: str, num_files: int = 8
 
 
 def top_words(spark: SparkSession, base: str) -> DataFrame:
+    """The ten most frequent whitespace tokens, ranked."""
     return ops.top_words(ops.word_count(_lines(spark, base)))
 
 
 def top_bigrams(spark: SparkSession, base: str) -> DataFrame:
+    """The ten most frequent adjacent pairs, ranked."""
     return ops.top_bigrams(ops.bigram_counts(_lines(spark, base)))
 
 
 def top_successors(spark: SparkSession, base: str) -> DataFrame:
+    """Each word's three most frequent successors with their relative frequencies."""
     return ops.top_successors(ops.bigram_counts(_lines(spark, base)))
 
 
 def corpus_summary(spark: SparkSession, base: str) -> DataFrame:
+    """One-row profile of the corpus: lines, files, blank lines, tokens, vocabulary, pairs and distinct pairs."""
     return ops.corpus_summary(_lines(spark, base, ["file", "line"]))
 
 

@@ -117,24 +117,29 @@ def _packets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parse_packet_log(spark: SparkSession, base: str) -> DataFrame:
+    """Capture lines with date, source and destination endpoints and length imposed by the whole-line pattern."""
     return _packets(spark, base)
 
 
 def bytes_by_source(spark: SparkSession, base: str) -> DataFrame:
+    """Bytes sent per source endpoint, written as ``src<TAB>bytes`` and read back; unmatched lines form the null group."""
     out = scratch_path(spark, "bytes_by_source")
     run_bytes_by_source(spark, table_path(base, "packet_lines"), out)
     return read_typed_tsv(spark, out, [("src", "string"), ("bytes", "bigint")])
 
 
 def bytes_by_source_address(spark: SparkSession, base: str) -> DataFrame:
+    """Bytes and packets sent per source address, ports merged."""
     return ops.bytes_by_source_address(_packets(spark, base))
 
 
 def bytes_by_destination(spark: SparkSession, base: str) -> DataFrame:
+    """Bytes and packets received per destination endpoint."""
     return ops.bytes_by_destination(_packets(spark, base))
 
 
 def daily_bytes_by_source(spark: SparkSession, base: str) -> DataFrame:
+    """Bytes and packets per source address per capture date."""
     return ops.daily_bytes_by_source(_packets(spark, base))
 
 
@@ -144,6 +149,7 @@ def hourly_packet_bytes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_packet_talkers(spark: SparkSession, base: str) -> DataFrame:
+    """The ten source addresses that sent the most bytes, ranked."""
     return ops.top_packet_talkers(ops.bytes_by_source_address(_packets(spark, base)))
 
 
@@ -159,36 +165,44 @@ def _hourly(spark: SparkSession, base: str) -> DataFrame:
 
 
 def flow_tsv_round_trip(spark: SparkSession, base: str) -> DataFrame:
+    """Flow records stored as 13-field tab-separated text and loaded back under the declared schema."""
     out = scratch_path(spark, "flow_tsv_round_trip")
     run_flow_tsv(spark, table_path(base, "flow_records"), out)
     return load_flows(spark, out)
 
 
 def flow_projection(spark: SparkSession, base: str) -> DataFrame:
+    """The four fields the traffic reports use, with the epoch hour."""
     return ops.flow_projection(_flows(spark, base, ["seq", "ts", "sip", "dip", "netbyte"]))
 
 
 def flow_time_buckets(spark: SparkSession, base: str) -> DataFrame:
+    """Epoch hour, day and week of each flow."""
     return ops.flow_time_buckets(_flows(spark, base, ["seq", "ts"]))
 
 
 def hourly_upload(spark: SparkSession, base: str) -> DataFrame:
+    """Bytes sent per source address per epoch hour."""
     return ops.hourly_upload(_flows(spark, base, ["ts", "sip", "netbyte"]))
 
 
 def hourly_download(spark: SparkSession, base: str) -> DataFrame:
+    """Bytes received per destination address per epoch hour."""
     return ops.hourly_download(_flows(spark, base, ["ts", "dip", "netbyte"]))
 
 
 def traffic_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly upload, download and total per address."""
     return _hourly(spark, base)
 
 
 def traffic_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Daily upload, download and total per address, rolled up from the hourly summary."""
     return ops.traffic_daily(_hourly(spark, base))
 
 
 def traffic_weekly(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly upload, download and total per address, rolled up from the daily summary."""
     return ops.traffic_weekly(ops.traffic_daily(_hourly(spark, base)))
 
 
@@ -198,38 +212,47 @@ def _top(spark: SparkSession, base: str, period: str, metric: str) -> DataFrame:
 
 
 def top_hourly_download(spark: SparkSession, base: str) -> DataFrame:
+    """The ten (ip, hour) rows with the largest download, ranked."""
     return _top(spark, base, "hour", "download")
 
 
 def top_hourly_upload(spark: SparkSession, base: str) -> DataFrame:
+    """The ten (ip, hour) rows with the largest upload, ranked."""
     return _top(spark, base, "hour", "upload")
 
 
 def top_hourly_total(spark: SparkSession, base: str) -> DataFrame:
+    """The ten (ip, hour) rows with the largest total, ranked."""
     return _top(spark, base, "hour", "total")
 
 
 def top_daily_download(spark: SparkSession, base: str) -> DataFrame:
+    """The ten (ip, day) rows with the largest download, ranked."""
     return _top(spark, base, "day", "download")
 
 
 def top_daily_upload(spark: SparkSession, base: str) -> DataFrame:
+    """The ten (ip, day) rows with the largest upload, ranked."""
     return _top(spark, base, "day", "upload")
 
 
 def top_daily_total(spark: SparkSession, base: str) -> DataFrame:
+    """The ten (ip, day) rows with the largest total, ranked."""
     return _top(spark, base, "day", "total")
 
 
 def top_weekly_download(spark: SparkSession, base: str) -> DataFrame:
+    """The ten (ip, week) rows with the largest download, ranked."""
     return _top(spark, base, "week", "download")
 
 
 def top_weekly_upload(spark: SparkSession, base: str) -> DataFrame:
+    """The ten (ip, week) rows with the largest upload, ranked."""
     return _top(spark, base, "week", "upload")
 
 
 def top_weekly_total(spark: SparkSession, base: str) -> DataFrame:
+    """The ten (ip, week) rows with the largest total, ranked."""
     return _top(spark, base, "week", "total")
 
 
@@ -268,44 +291,54 @@ def flow_validation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def flow_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """One row per group of re-exported copies: the first export's ``seq`` and the number of copies, read back from the stored table."""
     out = scratch_path(spark, "flow_dedup")
     run_flow_dedup(spark, table_path(base, "flow_records"), out)
     return spark.read.parquet(out).select("seq", "copies")
 
 
 def late_flow_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per export date: records, late records, records without a time and the largest delay."""
     return ops.late_flow_summary(_flows(spark, base, ["exported_at", "ts"]))
 
 
 def traffic_by_protocol_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Flows and bytes per transport protocol per epoch hour."""
     return ops.traffic_by_protocol_hourly(_flows(spark, base, ["ts", "l4proto", "netbyte"]))
 
 
 def port_traffic_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Flows and bytes per destination port per epoch day."""
     return ops.port_traffic_daily(_flows(spark, base, ["ts", "dport", "netbyte"]))
 
 
 def host_pair_bytes(spark: SparkSession, base: str) -> DataFrame:
+    """Traffic matrix: flows and bytes per (source, destination) address pair."""
     return ops.host_pair_bytes(_flows(spark, base, ["sip", "dip", "netbyte"]))
 
 
 def distinct_peers_per_host(spark: SparkSession, base: str) -> DataFrame:
+    """Number of distinct destinations and of flows per source address."""
     return ops.distinct_peers_per_host(_flows(spark, base, ["sip", "dip"]))
 
 
 def traffic_anomaly_hours(spark: SparkSession, base: str) -> DataFrame:
+    """Hours in which an address moved far more than its usual hourly total."""
     return ops.traffic_anomaly_hours(_hourly(spark, base))
 
 
 def approx_distinct_peers(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated number of distinct destinations per source address."""
     return ops.approx_distinct_peers(_flows(spark, base, ["sip", "dip"]))
 
 
 def flow_bytes_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of payload bytes per transport protocol."""
     return ops.flow_bytes_quantiles(_flows(spark, base, ["l4proto", "netbyte"]))
 
 
 def host_traffic_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Addresses grouped by the shape of their daily traffic cycle."""
     return ops.host_traffic_clusters(_hourly(spark, base))
 
 

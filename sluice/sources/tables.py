@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(base: str, name: str) -> str:
+    """The path of table ``name`` under ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, base: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Table ``name`` under ``base``, pruned to ``columns`` and spread over the cluster's cores."""
     df = spark.read.parquet(table_path(base, name))
     return spread(df.select(*columns) if columns else df)
 
@@ -32,20 +34,25 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def corpus_lines(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
+    """The corpus lines table."""
     return read_table(spark, base, "corpus_lines", columns)
 
 
 def stop_list(spark: SparkSession, base: str) -> DataFrame:
+    """The stop-word file's lines."""
     return read_table(spark, base, "stop_list", ["line"])
 
 
 def follow_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The raw follower records."""
     return read_table(spark, base, "follow_lines", ["line"])
 
 
 def packet_lines(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
+    """The packet-capture lines."""
     return read_table(spark, base, "packet_lines", columns or ["line_id", "line"])
 
 
 def flow_records(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
+    """The flow records."""
     return read_table(spark, base, "flow_records", columns)

@@ -73,6 +73,7 @@ def parse_typed_tsv(lines: DataFrame, schema: Sequence[tuple[str, str]], column:
 
 
 def read_typed_tsv(spark: SparkSession, path: str, schema: Sequence[tuple[str, str]], rest_in_first: bool = False) -> DataFrame:
+    """Tab-separated text files under ``path`` with a declared schema imposed leniently."""
     return parse_typed_tsv(read_text_lines(spark, path), schema, rest_in_first=rest_in_first)
 
 
@@ -82,4 +83,5 @@ def word_set(lines: DataFrame, column: str = "line") -> DataFrame:
 
 
 def read_word_list(spark: SparkSession, path: str) -> DataFrame:
+    """The distinct whitespace tokens of a word-list file or table."""
     return word_set(read_lines(spark, path))

@@ -91,6 +91,7 @@ def start_word_count(spark: SparkSession, source: str, root: str, available_now:
 
 
 def word_count_table(spark: SparkSession, root: str) -> DataFrame:
+    """The stored word counts of a word-count stream."""
     return SnapshotTable(spark, f"{root}/table", WORD_COUNT_SCHEMA).read()
 
 
@@ -123,6 +124,7 @@ def start_follower_counts(spark: SparkSession, source: str, root: str, available
 
 
 def follower_counts_table(spark: SparkSession, root: str) -> DataFrame:
+    """The stored follower counts of a follower-count stream or of batch merges."""
     return SnapshotTable(spark, f"{root}/table", FOLLOWER_COUNT_SCHEMA).read()
 
 
@@ -148,6 +150,7 @@ def start_bytes_by_source(spark: SparkSession, source: str, root: str, available
 
 
 def bytes_by_source_table(spark: SparkSession, root: str) -> DataFrame:
+    """The stored bytes per source endpoint of a capture stream."""
     return SnapshotTable(spark, f"{root}/table", SOURCE_BYTES_SCHEMA).read()
 
 
@@ -241,6 +244,7 @@ def upsert_hourly_by_export_date(spark: SparkSession, flows: DataFrame, root: st
 
 
 def hourly_traffic_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The stored hourly traffic table of the daily merges, with totals."""
     rows = SnapshotTable(spark, f"{root}/table", HOURLY_SCHEMA).read()
     return rows.select("ip", "hour", "upload", "download", (F.col("upload") + F.col("download")).alias("total"))
 
@@ -253,30 +257,35 @@ def _run(query: StreamingQuery) -> None:
 
 
 def streaming_word_count(spark: SparkSession, base: str) -> DataFrame:
+    """Word counts maintained by a stream over the corpus table, read from the stored table."""
     root = scratch_path(spark, "streaming_word_count")
     _run(start_word_count(spark, table_path(base, "corpus_lines"), root))
     return word_count_table(spark, root)
 
 
 def streaming_follower_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Follower counts maintained by a stream over the follower records, read from the stored table."""
     root = scratch_path(spark, "streaming_follower_counts")
     _run(start_follower_counts(spark, table_path(base, "follow_lines"), root))
     return follower_counts_table(spark, root)
 
 
 def streaming_bytes_by_source(spark: SparkSession, base: str) -> DataFrame:
+    """Bytes per source endpoint maintained by a stream over the capture lines."""
     root = scratch_path(spark, "streaming_bytes_by_source")
     _run(start_bytes_by_source(spark, table_path(base, "packet_lines"), root))
     return bytes_by_source_table(spark, root)
 
 
 def streaming_hourly_traffic(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly traffic per address maintained by a stream over the flow records, late records dropped."""
     root = scratch_path(spark, "streaming_hourly_traffic")
     _run(start_hourly_traffic(spark, table_path(base, "flow_records"), root))
     return hourly_traffic_table(spark, root)
 
 
 def traffic_hourly_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly traffic per address built by merging each export date's records into a stored table."""
     flows = spark.read.parquet(table_path(base, "flow_records")).select("exported_at", "ts", "sip", "dip", "netbyte")
     return upsert_hourly_by_export_date(spark, flows, scratch_path(spark, "traffic_hourly_upsert"))
 
