@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.parsing import lenient_long
-from sluice.operators.relational import DEFAULT_SALTS, Bucketed, group_to_bags, hot_keys, hot_keys_of_join, join_prepared, prepare_salted, release, salted_join, split_by, top_k
+from sluice.operators.relational import DEFAULT_HOT_SHARE, DEFAULT_SALTS, Bucketed, group_to_bags, hot_keys, hot_keys_of_join, join_prepared, prepare_salted, release, salted_join, split_by, top_k
 from sluice.session import ensure_checkpoint_dir
 
 
@@ -257,7 +257,24 @@ def connected_components(good: DataFrame, max_iter: int = 100) -> DataFrame:
         release(prepared)
 
 
+def _label_stats(labels: DataFrame) -> tuple[DataFrame, int]:
+    """Hot labels (shared by at least ``DEFAULT_HOT_SHARE`` of the accounts) and the number of changed labels.
+
+    One aggregation per label, materialised, serves both: the hot set for
+    the next round's salted jump and the convergence test.
+    """
+    counts = _checkpoint(
+        labels.groupBy(F.col("label").alias("_hot_key")).agg(
+            F.count(F.lit(1)).alias("_n"), F.sum(F.when(F.col("label") != F.col("old"), 1).otherwise(0)).alias("_changed")
+        )
+    )
+    total, changed = counts.agg(F.sum("_n"), F.sum("_changed")).first()
+    hot = counts.where(F.col("_n") >= F.lit(DEFAULT_HOT_SHARE * (total or 0))).select("_hot_key", F.lit(True).alias("_split_left"))
+    return hot, int(changed or 0)
+
+
 def _component_rounds(prepared: Bucketed, labels: DataFrame, edge_hot: DataFrame, max_iter: int) -> DataFrame:
+    label_hot, _ = _label_stats(labels.withColumn("old", F.col("label")))
     for _ in range(max_iter):
         nbr = labels.select(F.col("node").alias("nb"), F.col("label").alias("nb_label"))
         spread = join_prepared(prepared, nbr, "u", "nb", edge_hot).groupBy("v").agg(F.min("nb_label").alias("m"))
@@ -265,11 +282,11 @@ def _component_rounds(prepared: Bucketed, labels: DataFrame, edge_hot: DataFrame
             "node", F.col("label").alias("old"), F.least("label", F.coalesce("m", "label")).alias("label")
         )
         parent = labels.select(F.col("node").alias("p_node"), F.col("label").alias("p_label"))
-        jumped = salted_join(step, parent, "label", "p_node", salt_by=["node"], hot=hot_keys(labels, "label")).select(
+        jumped = salted_join(step, parent, "label", "p_node", salt_by=["node"], hot=label_hot).select(
             "node", "old", F.least("label", "p_label").alias("label")
         )
         jumped = _checkpoint(jumped)
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        label_hot, changed = _label_stats(jumped)
         labels = jumped.select("node", "label")
         if changed == 0:
             break
