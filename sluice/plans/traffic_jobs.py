@@ -10,9 +10,10 @@ after the tables.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions.parsing import lenient_cast
 from sluice.operators import traffic as ops
 from sluice.session import scratch_path
 from sluice.sources.sinks import to_lines, write_text, write_tsv
@@ -49,30 +50,29 @@ REPORT_GRAINS = {"hour": "hourly", "day": "daily", "week": "weekly"}
 def run_traffic_report(spark: SparkSession, input_path: str, output_root: str, k: int = 10) -> dict[str, str]:
     """The traffic job: three summaries and nine top-k reports stored as twelve outputs from one load.
 
-    Each grain is persisted once it is computed: the next grain and the three
-    top-k reports of that grain read it instead of recomputing it. Summary
-    outputs hold ``ip period upload download total``; top-k outputs hold the
-    rank first.
+    All twelve outputs are rendered into one DataFrame labelled by report and
+    written with one partitioned write, so each lands in its own folder
+    ``report=<name>`` under ``output_root``. Being one plan, the flow records
+    are scanned once and each grain's shuffle is computed once and reused by
+    the next grain and by that grain's three top-k reports. Summary outputs
+    hold ``ip period upload download total``; top-k outputs hold the rank
+    first.
     """
     flows = load_flows(spark, input_path).select("ts", "sip", "dip", "netbyte")
     summaries = traffic_summaries(flows)
-    paths = {}
-    persisted = []
-    try:
-        for period, grain in REPORT_GRAINS.items():
-            summary = summaries[period].persist(StorageLevel.MEMORY_AND_DISK)
-            persisted.append(summary)
-            paths[grain] = f"{output_root}/{grain}"
-            write_tsv(summary, paths[grain], ["ip", period, "upload", "download", "total"])
-            for metric in ops.METRICS:
-                name = f"top_{grain}_{metric}"
-                paths[name] = f"{output_root}/{name}"
-                top = ops.top_traffic(summary, period, metric, k)
-                write_tsv(top, paths[name], ["rank", "ip", period, "upload", "download", "total"])
-    finally:
-        for df in persisted:
-            df.unpersist()
-    return paths
+    outputs = []
+    for period, grain in REPORT_GRAINS.items():
+        summary = summaries[period]
+        outputs.append((grain, to_lines(summary, ["ip", period, "upload", "download", "total"])))
+        for metric in ops.METRICS:
+            top = ops.top_traffic(summary, period, metric, k)
+            outputs.append((f"top_{grain}_{metric}", to_lines(top, ["rank", "ip", period, "upload", "download", "total"])))
+    labelled = [lines.withColumn("report", F.lit(name)) for name, lines in outputs]
+    combined = labelled[0]
+    for part in labelled[1:]:
+        combined = combined.unionByName(part)
+    combined.write.mode("errorifexists").partitionBy("report").text(output_root)
+    return {name: f"{output_root}/report={name}" for name, _ in outputs}
 
 
 def run_hourly_by_download_ordered(spark: SparkSession, input_path: str, output_path: str) -> None:
@@ -266,20 +266,24 @@ def hourly_by_download_ordered(spark: SparkSession, base: str) -> DataFrame:
 
 def traffic_report(spark: SparkSession, base: str) -> DataFrame:
     """The twelve stored outputs read back, labelled by report."""
-    paths = run_traffic_report(spark, table_path(base, "flow_records"), scratch_path(spark, "traffic_report"))
-    summary_schema = [("ip", "string"), ("period", "bigint"), ("upload", "bigint"), ("download", "bigint"), ("total", "bigint")]
-    top_schema = [("rank", "int")] + summary_schema
-    parts = []
-    for name, path in paths.items():
-        if name.startswith("top_"):
-            rows = read_typed_tsv(spark, path, top_schema)
-        else:
-            rows = read_typed_tsv(spark, path, summary_schema).withColumn("rank", F.lit(None).cast("int"))
-        parts.append(rows.select(F.lit(name).alias("report"), "rank", "ip", "period", "upload", "download", "total"))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    root = scratch_path(spark, "traffic_report")
+    run_traffic_report(spark, table_path(base, "flow_records"), root)
+    rows = spark.read.text(root).select("report", F.split("value", "\t", -1).alias("f"))
+    is_top = F.col("report").startswith("top_")
+    first = F.when(is_top, 1).otherwise(0)
+
+    def field(i: int) -> Column:
+        return F.nullif(F.element_at("f", first + F.lit(i + 1)), F.lit(""))
+
+    return rows.select(
+        "report",
+        F.when(is_top, lenient_cast(F.col("f")[0], "int")).cast("int").alias("rank"),
+        field(0).alias("ip"),
+        lenient_cast(field(1), "bigint").alias("period"),
+        lenient_cast(field(2), "bigint").alias("upload"),
+        lenient_cast(field(3), "bigint").alias("download"),
+        lenient_cast(field(4), "bigint").alias("total"),
+    )
 
 
 def flow_validation(spark: SparkSession, base: str) -> DataFrame:
