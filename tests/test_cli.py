@@ -29,6 +29,7 @@ def test_word_count_command(spark, tmp_path):
 
 
 def test_two_hop_and_report_commands(spark, tmp_path):
+    # Made-up follower records, two of them malformed.
     src = tmp_path / "edges.tsv"
     src.write_text("1\t2\n1\t3\n1\t5\n2\t1\n2\t4\n3\t4\n6\t6\n7\n\t8\n", encoding="utf-8")
     main(["two-hop-paths", "2", str(src), str(tmp_path / "paths")])
@@ -39,6 +40,7 @@ def test_two_hop_and_report_commands(spark, tmp_path):
 
 
 def test_bytes_by_source_command(spark, tmp_path):
+    # Made-up capture lines.
     src = tmp_path / "capture.txt"
     src.write_text(
         "2024-01-01 00:00:01.000001 IP 10.0.0.1.5000 > 10.0.0.2.80: Flags [P.], length 100\n"

@@ -9,6 +9,7 @@ from sluice.operators import graph as ops
 from sluice.plans import graph_jobs
 from sluice.sources.text import EDGE_SCHEMA, parse_typed_tsv
 
+# Made-up follower records, including malformed ones.
 EDGES = [(1, 2), (1, 3), (1, 5), (2, 1), (2, 4), (3, 4), (6, 6), (7, None), (None, 8)]
 
 

@@ -9,6 +9,7 @@ from sluice.operators import text as ops
 from sluice.plans import text_jobs
 from sluice.sources.text import word_set
 
+# A well-known two-line quotation, a small input with known counts.
 QUOTE = [
     "Programmers are in a race with the Universe to create bigger and better idiot proof programs, while the "
     "Universe is trying to create bigger and better idiots.  So far the Universe is winning.",

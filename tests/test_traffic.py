@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sluice.operators import traffic as ops
 from sluice.plans import traffic_jobs
 
+# Made-up capture lines and flow records, shaped like real ones.
 PACKETS = [
     "2024-01-01 00:00:01.000001 IP 10.0.0.1.5000 > 10.0.0.2.80: Flags [P.], length 100",
     "2024-01-01 00:00:02.000001 IP 10.0.0.1.5000 > 10.0.0.3.80: Flags [P.], length 50",
