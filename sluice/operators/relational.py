@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -180,10 +181,10 @@ def with_global_position(df: DataFrame, order: Sequence[Column], pos_col: str =
 
 
 class Bucketed(NamedTuple):
-    """A bucketed copy of a DataFrame and the catalog name it is registered under."""
+    """A bucketed copy of a DataFrame and the catalog name it is registered under (``None`` if unregistered)."""
 
     df: DataFrame
-    table: str
+    table: str | None
 
 
 def bucketed(df: DataFrame, keys: Sequence[str], buckets: int | None = None) -> Bucketed:
@@ -194,7 +195,8 @@ def bucketed(df: DataFrame, keys: Sequence[str], buckets: int | None = None) ->
     so each round shuffles only the other, smaller side. The copy is
     registered in the session catalog under a generated name until
     :func:`release`; its files stay in the checkpoint folder with the job's
-    other checkpoints.
+    other checkpoints. If the catalog refuses the table, a plain checkpoint
+    is used instead: results are the same, but rounds shuffle the copy.
     """
     spark = df.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -202,13 +204,17 @@ def bucketed(df: DataFrame, keys: Sequence[str], buckets: int | None = None) ->
     # Hash-partitioning on the bucket keys first puts each bucket in one task,
     # so every bucket is written as one file.
     arranged = df.repartition(buckets, *keys)
-    arranged.write.bucketBy(buckets, *keys).option("path", scratch_path(spark, "bucketed")).saveAsTable(name)
+    try:
+        arranged.write.bucketBy(buckets, *keys).option("path", scratch_path(spark, "bucketed")).saveAsTable(name)
+    except AnalysisException:
+        return Bucketed(_materialize(arranged), None)
     return Bucketed(spark.table(name), name)
 
 
 def release(copy: Bucketed) -> None:
     """Remove the catalog entry of a bucketed copy (its files are kept)."""
-    copy.df.sparkSession.sql(f"DROP TABLE IF EXISTS {copy.table}")
+    if copy.table:
+        copy.df.sparkSession.sql(f"DROP TABLE IF EXISTS {copy.table}")
 
 
 def group_to_bags(df: DataFrame, keys: Sequence[str], bag: str, values: Sequence[str], sort: bool = True) -> DataFrame:
