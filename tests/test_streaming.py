@@ -124,3 +124,22 @@ def test_batch_interrupted_after_its_side_output_counts_once(spark, tmp_path):
     assert not jobs.merge_follower_batch(spark, root, batch, 0)
     assert sorted(tuple(r) for r in jobs.follower_counts_table(spark, root).collect()) == [(1, 2), (2, 1)]
     assert spark.read.parquet(f"{root}/quarantine/*").count() == 1
+
+
+def test_hourly_stream_survives_restart(spark, small, tmp_path):
+    flows = spark.read.parquet(f"{small}/flow_records.parquet")
+    src = tmp_path / "src"
+    write_parts(flows, str(src), 4, "seq")
+    staged = tmp_path / "staged"
+    staged.mkdir()
+    root = str(tmp_path / "ht")
+    for p in ("part001.parquet", "part002.parquet"):
+        (src / p).rename(staged / p)
+    jobs.start_hourly_traffic(spark, str(staged), root, max_files_per_trigger=1).awaitTermination()
+    for p in ("part003.parquet", "part004.parquet"):
+        (src / p).rename(staged / p)
+    jobs.start_hourly_traffic(spark, str(staged), root, max_files_per_trigger=1).awaitTermination()
+    hour = F.floor(F.col("ts") / 3600)
+    kept = flows.where(F.col("ts").isNotNull() & (F.unix_micros("exported_at") / 1e6 <= (hour + 1) * 3600 + jobs.HOUR_GRACE_S))
+    expected = jobs.directed_hourly(kept).withColumn("total", F.col("upload") + F.col("download"))
+    assert same(jobs.hourly_traffic_table(spark, root), expected)
