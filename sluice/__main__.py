@@ -20,6 +20,15 @@ from pyspark.sql import SparkSession
 
 from sluice.functions.tokens import SPACE, WHITESPACE
 from sluice.plans import graph_jobs, text_jobs, traffic_jobs
+from sluice.streaming import jobs as streaming_jobs
+
+# Streaming commands: the job that starts each stream and the input it reads.
+STREAMS = {
+    "stream-word-count": (streaming_jobs.start_word_count, "corpus_lines"),
+    "stream-follower-counts": (streaming_jobs.start_follower_counts, "follow_lines"),
+    "stream-bytes-by-source": (streaming_jobs.start_bytes_by_source, "packet_lines"),
+    "stream-hourly-traffic": (streaming_jobs.start_hourly_traffic, "flow_records"),
+}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -50,6 +59,16 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("stop_words")
     s.add_argument("input")
     s.add_argument("output")
+    for name, help_text in (
+        ("stream-word-count", "keep word counts over corpus Parquet files arriving in a folder"),
+        ("stream-follower-counts", "keep follower counts over follower-record Parquet files arriving in a folder"),
+        ("stream-bytes-by-source", "keep bytes per source endpoint over capture-line Parquet files arriving in a folder"),
+        ("stream-hourly-traffic", "keep hourly traffic per address over flow-record Parquet files arriving in export order"),
+    ):
+        s = sub.add_parser(name, help=help_text)
+        s.add_argument("source", help="folder the input files arrive in")
+        s.add_argument("state", help="folder for the stream's checkpoint, stored table and side outputs")
+        s.add_argument("--available-now", action="store_true", help="process what is there, then stop")
     for name, help_text in (
         ("two-hop-distinct", "distinct two-step follower paths without loops"),
         ("follower-report", "follower counts, following counts and low-follower outliers"),
@@ -93,6 +112,9 @@ def main(argv: list[str] | None = None) -> int:
         traffic_jobs.run_traffic_report(spark, args.input, args.output)
     elif job == "hourly-by-download":
         traffic_jobs.run_hourly_by_download_ordered(spark, args.input, args.output)
+    elif job.startswith("stream-"):
+        start, table = STREAMS[job]
+        start(spark, args.source, args.state, available_now=args.available_now, schema=streaming_jobs.SOURCE_SCHEMAS[table]).awaitTermination()
     return 0
 
 

@@ -52,9 +52,25 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame over the Parquet files at ``path`` (a folder or a single file)."""
-    schema = spark.read.parquet(path).schema
+# Schemas of the inputs, for landing folders that are still empty when a stream starts.
+SOURCE_SCHEMAS = {
+    "corpus_lines": "line_id bigint, file string, line_no int, line string",
+    "follow_lines": "line string",
+    "packet_lines": "line_id bigint, line string",
+    "flow_records": (
+        "seq bigint, exported_at timestamp, ts bigint, sport string, dport string, sip string, dip string, "
+        "l3proto string, l4proto string, flags string, phypkt string, netpkt string, overhead string, "
+        "phybyte string, netbyte bigint"
+    ),
+}
+
+
+def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None, schema: str | None = None) -> DataFrame:
+    """A streaming DataFrame over the Parquet files at ``path`` (a folder or a single file).
+
+    Without ``schema`` the schema is read from the files already there.
+    """
+    schema = schema or spark.read.parquet(path).schema
     source = path if _is_dir(spark, path) else f"{os.path.dirname(path.rstrip('/'))}/{{{os.path.basename(path.rstrip('/'))}}}"
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -79,7 +95,7 @@ def _start(stream: DataFrame, root: str, handle: Callable[[DataFrame, int], None
 # ---------------------------------------------------------------- word count
 
 
-def start_word_count(spark: SparkSession, source: str, root: str, available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+def start_word_count(spark: SparkSession, source: str, root: str, available_now: bool = True, max_files_per_trigger: int | None = None, schema: str | None = None) -> StreamingQuery:
     """Keep ``word, n`` over whitespace tokens of the lines arriving under ``source``."""
     table = SnapshotTable(spark, f"{root}/table", WORD_COUNT_SCHEMA)
 
@@ -87,7 +103,7 @@ def start_word_count(spark: SparkSession, source: str, root: str, available_now:
         counts = text_ops.word_count(batch.select("line"))
         table.apply(batch_id, lambda prev: add_measures(prev, counts, ["word"], ["n"]))
 
-    return _start(read_stream(spark, source, max_files_per_trigger), root, handle, available_now, "word_count")
+    return _start(read_stream(spark, source, max_files_per_trigger, schema), root, handle, available_now, "word_count")
 
 
 def word_count_table(spark: SparkSession, root: str) -> DataFrame:
@@ -114,13 +130,13 @@ def merge_follower_batch(spark: SparkSession, root: str, lines: DataFrame, batch
     )
 
 
-def start_follower_counts(spark: SparkSession, source: str, root: str, available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+def start_follower_counts(spark: SparkSession, source: str, root: str, available_now: bool = True, max_files_per_trigger: int | None = None, schema: str | None = None) -> StreamingQuery:
     """Keep follower counts over follower records arriving under ``source``, quarantining bad ones."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_follower_batch(spark, root, batch.select("line"), batch_id)
 
-    return _start(read_stream(spark, source, max_files_per_trigger), root, handle, available_now, "follower_counts")
+    return _start(read_stream(spark, source, max_files_per_trigger, schema), root, handle, available_now, "follower_counts")
 
 
 def follower_counts_table(spark: SparkSession, root: str) -> DataFrame:
@@ -131,7 +147,7 @@ def follower_counts_table(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- bytes by source
 
 
-def start_bytes_by_source(spark: SparkSession, source: str, root: str, available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+def start_bytes_by_source(spark: SparkSession, source: str, root: str, available_now: bool = True, max_files_per_trigger: int | None = None, schema: str | None = None) -> StreamingQuery:
     """Keep bytes per source endpoint over capture lines arriving under ``source``.
 
     Lines that do not match the capture pattern go to ``quarantine/`` and
@@ -146,7 +162,7 @@ def start_bytes_by_source(spark: SparkSession, source: str, root: str, available
         totals = traffic_ops.bytes_by_source(traffic_ops.matched(parsed))
         table.apply(batch_id, lambda prev: add_measures(prev, totals, ["src"], ["bytes"]))
 
-    return _start(read_stream(spark, source, max_files_per_trigger), root, handle, available_now, "bytes_by_source")
+    return _start(read_stream(spark, source, max_files_per_trigger, schema), root, handle, available_now, "bytes_by_source")
 
 
 def bytes_by_source_table(spark: SparkSession, root: str) -> DataFrame:
@@ -173,7 +189,7 @@ def _hour_close(hour: F.Column) -> F.Column:
     return (hour + 1) * 3600 + HOUR_GRACE_S
 
 
-def start_hourly_traffic(spark: SparkSession, source: str, root: str, available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+def start_hourly_traffic(spark: SparkSession, source: str, root: str, available_now: bool = True, max_files_per_trigger: int | None = None, schema: str | None = None) -> StreamingQuery:
     """Hourly upload and download per address over flow records arriving in export order.
 
     A record is dropped to ``late/`` when its ``ts`` is null or it was
@@ -208,7 +224,7 @@ def start_hourly_traffic(spark: SparkSession, source: str, root: str, available_
         finally:
             merged.unpersist()
 
-    return _start(read_stream(spark, source, max_files_per_trigger), root, handle, available_now, "hourly_traffic")
+    return _start(read_stream(spark, source, max_files_per_trigger, schema), root, handle, available_now, "hourly_traffic")
 
 
 def hourly_traffic_table(spark: SparkSession, root: str) -> DataFrame:

@@ -50,3 +50,22 @@ def test_bytes_by_source_command(spark, tmp_path):
     )
     main(["bytes-by-source", str(src), str(tmp_path / "bytes")])
     assert sorted(read_lines(tmp_path / "bytes")) == ["\t", "10.0.0.1.5000\t150"]
+
+
+def test_stream_command_with_declared_schema(spark, small, tmp_path):
+    from sluice.operators import graph as graph_ops
+    from sluice.streaming import jobs
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    state = str(tmp_path / "state")
+    # The landing folder is empty when the stream starts.
+    assert main(["stream-follower-counts", "--available-now", str(landing), state]) == 0
+    lines = spark.read.parquet(f"{small}/follow_lines.parquet")
+    lines.coalesce(1).write.parquet(str(tmp_path / "staging"))
+    (written,) = glob.glob(str(tmp_path / "staging" / "part-*.parquet"))
+    (tmp_path / "staging" / written.rsplit("/", 1)[1]).rename(landing / "batch1.parquet")
+    main(["stream-follower-counts", "--available-now", str(landing), state])
+    expected = graph_ops.follower_counts(graph_ops.good_edges(graph_ops.parse_follow_lines(lines)))
+    got = jobs.follower_counts_table(spark, state)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
