@@ -90,9 +90,9 @@ def with_file_positions(lines: DataFrame) -> DataFrame:
     split, so it holds however files are split and packed into read tasks.
     """
     named = lines.select(
-        "*",
-        F.input_file_name().alias("_file"),
-        F.input_file_block_start().alias("_block"),
+        *lines.columns,
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
     )
     files = named.select("_file").distinct()
