@@ -158,3 +158,17 @@ def test_follower_report_outputs(spark, odd):
         by[r.report][r.user_id] = r.n
     assert by["outliers"] == {k: v for k, v in by["followers"].items() if v < 3}
     assert sum(by["followers"].values()) == sum(by["followings"].values())
+
+
+def test_iterations_fall_back_when_the_catalog_refuses_tables(spark, small, monkeypatch):
+    from pyspark.errors import AnalysisException
+    from pyspark.sql import DataFrameWriter
+
+    def refuse(self, *args, **kwargs):
+        raise AnalysisException(message="table creation refused for this test")
+
+    pairs, good = _good_pairs(spark, small)
+    expected = {r.user_id: r.hops for r in ops.hops_from(good, graph_jobs.HUB_ACCOUNT).collect()}
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", refuse)
+    got = {r.user_id: r.hops for r in ops.hops_from(good, graph_jobs.HUB_ACCOUNT).collect()}
+    assert got == expected and len(got) > 1
