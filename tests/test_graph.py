@@ -172,3 +172,10 @@ def test_iterations_fall_back_when_the_catalog_refuses_tables(spark, small, monk
     monkeypatch.setattr(DataFrameWriter, "saveAsTable", refuse)
     got = {r.user_id: r.hops for r in ops.hops_from(good, graph_jobs.HUB_ACCOUNT).collect()}
     assert got == expected and len(got) > 1
+
+
+def test_paths_do_not_depend_on_partitioning(spark, odd):
+    good = graph_jobs._good(spark, odd)
+    one = ops.two_hop_paths(good.coalesce(1))
+    many = ops.two_hop_paths(good.repartition(11))
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0

@@ -162,3 +162,10 @@ def test_ordered_hourly_files_read_in_name_order(spark, odd, tmp_path):
     downloads = [int(r[4]) for r in rows]
     assert downloads == sorted(downloads, reverse=True)
     assert len(rows) == ops.traffic_hourly(spark.read.parquet(f"{odd}/flow_records.parquet")).count()
+
+
+def test_summaries_do_not_depend_on_partitioning(spark, odd):
+    flows = spark.read.parquet(f"{odd}/flow_records.parquet").select("ts", "sip", "dip", "netbyte")
+    one = ops.traffic_weekly(ops.traffic_daily(ops.traffic_hourly(flows.coalesce(1))))
+    many = ops.traffic_weekly(ops.traffic_daily(ops.traffic_hourly(flows.repartition(13))))
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
