@@ -17,12 +17,11 @@ table with an available-now trigger and return the stored result.
 
 from __future__ import annotations
 
-import datetime
 import os
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,7 +29,7 @@ from sluice.functions.time import epoch_hour, epoch_seconds, utc_date
 from sluice.operators import graph as graph_ops
 from sluice.operators import text as text_ops
 from sluice.operators import traffic as traffic_ops
-from sluice.session import scratch_path
+from sluice.session import ensure_checkpoint_dir, scratch_path
 from sluice.sources.tables import table_path
 from sluice.streaming.tables import BatchLog, SnapshotTable, add_measures
 
@@ -173,19 +172,20 @@ def bytes_by_source_table(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- hourly traffic
 
 
-def directed_hourly(flows: DataFrame) -> DataFrame:
-    """``(ip, hour, upload, download)`` per address and hour; null netbyte counts as 0, null ip is skipped."""
+def directed_hourly(flows: DataFrame, by: tuple[Column | str, ...] = ()) -> DataFrame:
+    """``(*by, ip, hour, upload, download)`` per address and hour; null netbyte counts as 0, null ip is skipped."""
     hour = epoch_hour("ts")
     nb = F.coalesce(F.col("netbyte"), F.lit(0))
     sides = F.array(
         F.struct(F.col("sip").alias("ip"), nb.alias("up"), F.lit(0).cast("bigint").alias("down")),
         F.struct(F.col("dip").alias("ip"), F.lit(0).cast("bigint").alias("up"), nb.alias("down")),
     )
-    rows = flows.select(hour.alias("hour"), F.inline(sides)).where(F.col("ip").isNotNull())
-    return rows.groupBy("ip", "hour").agg(F.sum("up").alias("upload"), F.sum("down").alias("download"))
+    rows = flows.select(*by, hour.alias("hour"), F.inline(sides)).where(F.col("ip").isNotNull())
+    keys = [F.col(b) if isinstance(b, str) else b for b in by]
+    return rows.groupBy(*keys, "ip", "hour").agg(F.sum("up").alias("upload"), F.sum("down").alias("download"))
 
 
-def _hour_close(hour: F.Column) -> F.Column:
+def _hour_close(hour: Column) -> Column:
     return (hour + 1) * 3600 + HOUR_GRACE_S
 
 
@@ -235,27 +235,33 @@ def hourly_traffic_table(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_hourly_traffic_batch(spark: SparkSession, root: str, flows: DataFrame, batch_id: int) -> bool:
     """Add one batch of flow records into the stored hourly traffic table keyed by ``(ip, hour)``."""
-    batch = directed_hourly(flows.where(F.col("ts").isNotNull()))
+    return merge_hourly_totals(spark, root, directed_hourly(flows.where(F.col("ts").isNotNull())), batch_id)
+
+
+def merge_hourly_totals(spark: SparkSession, root: str, totals: DataFrame, batch_id: int) -> bool:
+    """Add per-(ip, hour) upload and download totals of one batch into the stored table, once per batch id."""
     return SnapshotTable(spark, f"{root}/table", HOURLY_SCHEMA).apply(
-        batch_id, lambda prev: add_measures(prev, batch, ["ip", "hour"], ["upload", "download"])
+        batch_id, lambda prev: add_measures(prev, totals, ["ip", "hour"], ["upload", "download"])
     )
 
 
 def upsert_hourly_by_export_date(spark: SparkSession, flows: DataFrame, root: str) -> DataFrame:
     """Apply each UTC export date's records as one batch, in date order, and return the stored table.
 
-    The batch id is the date as ``yyyymmdd``, so a rerun after a failure
-    skips the dates already applied. Only the list of export dates (one row
-    per calendar day) is brought to the driver. Each batch selects its rows
-    with a half-open ``exported_at`` range, which the Parquet scan can use
-    to skip row groups.
+    The flows are scanned once: per-(export date, ip, hour) totals are
+    computed in one aggregation and materialised, and each date's slice of
+    them is merged in date order. The batch id is the date as ``yyyymmdd``,
+    so a rerun after a failure skips the dates already applied. Only the list
+    of export dates (one row per calendar day) is brought to the driver.
     """
-    dates = [r[0] for r in flows.select(utc_date("exported_at").alias("d")).distinct().orderBy("d").collect()]
+    dated = flows.where(F.col("ts").isNotNull()).withColumn("export_date", utc_date("exported_at"))
+    totals = directed_hourly(dated, by=("export_date",))
+    ensure_checkpoint_dir(spark)
+    totals = totals.checkpoint(eager=True)
+    dates = [r[0] for r in totals.select("export_date").distinct().orderBy("export_date").collect()]
     for d in dates:
-        start = datetime.datetime(d.year, d.month, d.day, tzinfo=datetime.timezone.utc)
-        end = start + datetime.timedelta(days=1)
-        day = flows.where((F.col("exported_at") >= F.lit(start)) & (F.col("exported_at") < F.lit(end)))
-        merge_hourly_traffic_batch(spark, root, day, int(d.strftime("%Y%m%d")))
+        batch = totals.where(F.col("export_date") == F.lit(d)).drop("export_date")
+        merge_hourly_totals(spark, root, batch, int(d.strftime("%Y%m%d")))
     return hourly_traffic_summary(spark, root)
 
 
