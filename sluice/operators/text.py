@@ -287,18 +287,37 @@ def word_file_index(lines: DataFrame) -> DataFrame:
 
 
 def corpus_summary(lines: DataFrame) -> DataFrame:
-    """One row: lines, files, blank lines, tokens, distinct words, pairs, distinct pairs."""
-    sizes = lines.select("file", F.size(tokenize("line", WHITESPACE)).alias("m"))
-    distinct_words = word_count(lines).select(F.count(F.lit(1))).scalar()
-    distinct_pairs = bigram_counts(lines).select(F.count(F.lit(1))).scalar()
-    return sizes.agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("file").alias("files"),
-        F.count(F.when(F.col("m") == 0, 1)).alias("blank_lines"),
-        F.coalesce(F.sum("m"), F.lit(0)).cast("bigint").alias("tokens"),
-        distinct_words.alias("distinct_words"),
-        F.coalesce(F.sum(F.greatest(F.col("m") - 1, F.lit(0))), F.lit(0)).cast("bigint").alias("pairs"),
-        distinct_pairs.alias("distinct_pairs"),
+    """One row: lines, files, blank lines, tokens, distinct words, pairs, distinct pairs.
+
+    One scan and one tokenization: each line emits a line row (keyed by its
+    file, carrying its counts), one row per token and one row per adjacent
+    pair. Grouping by ``(kind, key)`` removes repeated files, words and
+    pairs with map-side partial aggregation; a final global aggregation of
+    the deduplicated rows gives the profile.
+    """
+    toks = _token_arrays(lines, "file")
+    m = F.size("t")
+    zero = F.lit(0).cast("bigint")
+    line_row = F.array(
+        F.struct(
+            F.lit(0).alias("kind"), F.col("file").alias("k1"), F.lit(None).cast("string").alias("k2"),
+            F.lit(1).cast("bigint").alias("lines"), F.when(m == 0, 1).otherwise(0).cast("bigint").alias("blank"),
+            m.cast("bigint").alias("tokens"), F.greatest(m - 1, F.lit(0)).cast("bigint").alias("pairs"),
+        )
+    )
+    word_rows = F.transform("t", lambda w: F.struct(F.lit(1).alias("kind"), w.alias("k1"), F.lit(None).cast("string").alias("k2"), zero.alias("lines"), zero.alias("blank"), zero.alias("tokens"), zero.alias("pairs")))
+    pair_rows = F.transform(ngrams("t", 2), lambda p: F.struct(F.lit(2).alias("kind"), p["w1"].alias("k1"), p["w2"].alias("k2"), zero.alias("lines"), zero.alias("blank"), zero.alias("tokens"), zero.alias("pairs")))
+    rows = toks.select(F.inline(F.concat(line_row, word_rows, pair_rows)))
+    keyed = rows.groupBy("kind", "k1", "k2").agg(*[F.sum(c).alias(c) for c in ("lines", "blank", "tokens", "pairs")])
+    kinds = {name: F.col("kind") == v for name, v in (("file", 0), ("word", 1), ("pair", 2))}
+    return keyed.agg(
+        F.coalesce(F.sum("lines"), zero).alias("lines"),
+        F.count(F.when(kinds["file"], 1)).alias("files"),
+        F.coalesce(F.sum("blank"), zero).alias("blank_lines"),
+        F.coalesce(F.sum("tokens"), zero).alias("tokens"),
+        F.count(F.when(kinds["word"], 1)).alias("distinct_words"),
+        F.coalesce(F.sum("pairs"), zero).alias("pairs"),
+        F.count(F.when(kinds["pair"], 1)).alias("distinct_pairs"),
     )
 
 
