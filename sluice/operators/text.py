@@ -340,12 +340,18 @@ def approx_top_words(lines: DataFrame, min_share: float = 0.0015, support: float
 
     Candidates come from one pass of the frequent-items sketch (every word
     above ``support`` of the tokens is a candidate; the candidate list is
-    bounded by the sketch size). Candidates are then counted exactly with a
-    broadcast semi-join and kept when they reach ``min_share`` of all tokens.
+    bounded by the sketch size, so it is broadcast). A second pass counts the
+    candidates exactly and, in the same aggregation, all tokens: every
+    non-candidate token falls into one null group, which map-side partial
+    aggregation keeps to one row per task. Candidates reaching ``min_share``
+    of all tokens are kept.
     """
     words = tokens(lines)
     candidates = words.stat.freqItems(["word"], support).select(F.explode("word_freqItems").alias("word")).distinct()
-    total = words.select(F.count(F.lit(1))).scalar()
-    counted = count_words(words.join(F.broadcast(candidates), "word", "left_semi"))
-    return counted.where(F.col("n") >= F.lit(min_share) * total).select("word", F.col("n").cast("double").alias("est_n"))
-
+    marked = words.join(F.broadcast(candidates.withColumn("_candidate", F.lit(True))), "word", "left")
+    counted = marked.groupBy(F.when(F.col("_candidate"), F.col("word")).alias("word")).agg(F.count(F.lit(1)).alias("n"))
+    # At most one row per candidate plus the null group, so the grand total
+    # can be taken over one partition.
+    counted = counted.withColumn("_total", F.sum("n").over(Window.partitionBy()))
+    kept = counted.where(F.col("word").isNotNull() & (F.col("n") >= F.lit(min_share) * F.col("_total")))
+    return kept.select("word", F.col("n").cast("double").alias("est_n"))
