@@ -25,6 +25,9 @@ _LOCAL_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Local mode runs every task in the driver JVM; Spark's 1 GB default
+    # leaves it short of heap once many jobs have run.
+    "spark.driver.memory": "12g",
 }
 
 
