@@ -219,9 +219,15 @@ def hourly_by_download_ordered(hourly: DataFrame) -> DataFrame:
 
 
 def well_formed_address(addr: Column | str) -> Column:
-    """True for dotted IPv4 text with numbers 0-255 or IPv6 hex-group text with at most one ``::``."""
+    """True for dotted IPv4 text with numbers 0-255 or IPv6 hex-group text with at most one ``::``.
+
+    Without ``::`` an IPv6 address has exactly eight groups; with it, at most
+    seven, since ``::`` stands for at least one group.
+    """
     a = F.col(addr) if isinstance(addr, str) else addr
-    return a.rlike(full_match(IPV4)) | a.rlike(full_match(IPV6_FULL)) | a.rlike(full_match(IPV6_COMPRESSED))
+    groups = F.size(F.regexp_extract_all(a, F.lit("[0-9A-Fa-f]{1,4}"), 0))
+    compressed = a.rlike(full_match(IPV6_COMPRESSED)) & (groups <= 7)
+    return a.rlike(full_match(IPV4)) | a.rlike(full_match(IPV6_FULL)) | compressed
 
 
 def flow_validation(flows: DataFrame) -> DataFrame:

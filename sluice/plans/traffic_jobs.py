@@ -482,7 +482,8 @@ def _report_sql() -> str:
 TRAFFIC_REPORT_SQL = _report_sql()
 
 _IPV4_RE = r"((25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9]|0[0-9]{1,2})\.){3}(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9]|0[0-9]{1,2})"
-_IPV6_RE = r"[0-9A-Fa-f]{1,4}(:[0-9A-Fa-f]{1,4}){7}|([0-9A-Fa-f]{1,4}(:[0-9A-Fa-f]{1,4}){0,6})?::([0-9A-Fa-f]{1,4}(:[0-9A-Fa-f]{1,4}){0,6})?"
+_IPV6_FULL_RE = r"[0-9A-Fa-f]{1,4}(:[0-9A-Fa-f]{1,4}){7}"
+_IPV6_COMPRESSED_RE = r"([0-9A-Fa-f]{1,4}(:[0-9A-Fa-f]{1,4}){0,6})?::([0-9A-Fa-f]{1,4}(:[0-9A-Fa-f]{1,4}){0,6})?"
 
 FLOW_VALIDATION_SQL = f"""
 WITH r AS (
@@ -491,8 +492,8 @@ WITH r AS (
               WHEN sip IS NULL THEN 'no_sip'
               WHEN dip IS NULL THEN 'no_dip'
               WHEN netbyte IS NULL THEN 'no_netbyte'
-              WHEN NOT (regexp_full_match(sip, '{_IPV4_RE}') OR regexp_full_match(sip, '{_IPV6_RE}')) THEN 'bad_sip'
-              WHEN NOT (regexp_full_match(dip, '{_IPV4_RE}') OR regexp_full_match(dip, '{_IPV6_RE}')) THEN 'bad_dip'
+              WHEN NOT (regexp_full_match(sip, '{_IPV4_RE}') OR regexp_full_match(sip, '{_IPV6_FULL_RE}') OR (regexp_full_match(sip, '{_IPV6_COMPRESSED_RE}') AND len(regexp_extract_all(sip, '[0-9A-Fa-f]{{1,4}}')) <= 7)) THEN 'bad_sip'
+              WHEN NOT (regexp_full_match(dip, '{_IPV4_RE}') OR regexp_full_match(dip, '{_IPV6_FULL_RE}') OR (regexp_full_match(dip, '{_IPV6_COMPRESSED_RE}') AND len(regexp_extract_all(dip, '[0-9A-Fa-f]{{1,4}}')) <= 7)) THEN 'bad_dip'
               WHEN netbyte < 0 THEN 'negative_netbyte'
          END AS reason
   FROM flow_records)

@@ -81,10 +81,14 @@ def test_address_validation_reasons(spark):
         (1, 1, "10.0.0.1", "10.0.0.2", 5), (2, None, "10.0.0.1", "x", 5), (3, 1, None, None, 5), (4, 1, "1.2.3.4", None, 5),
         (5, 1, "1.2.3.4", "5.6.7.8", None), (6, 1, "256.1.1.1", "1.1.1.1", 1), (7, 1, "1.1.1.1", "1.1.1.1 ", 1),
         (8, 1, "FE80::1", "2001:db8:0:0:0:0:0:1", -1), (9, 1, "1::2::3", "::", 1), (10, 1, "::1", "1:2:3:4:5:6:7:8:9", 1),
+        (11, 1, "1:2:3:4:5:6:7::", "1:2:3:4:5:6:7::8", 1), (12, 1, "1:2:3", "::", 1),
     ]
     flows = spark.createDataFrame(rows, "seq bigint, ts bigint, sip string, dip string, netbyte bigint")
     got = {r.seq: r.reason for r in ops.flow_validation(flows).collect()}
-    assert got == {1: None, 2: "no_ts", 3: "no_sip", 4: "no_dip", 5: "no_netbyte", 6: "bad_sip", 7: "bad_dip", 8: "negative_netbyte", 9: "bad_sip", 10: "bad_dip"}
+    assert got == {
+        1: None, 2: "no_ts", 3: "no_sip", 4: "no_dip", 5: "no_netbyte", 6: "bad_sip", 7: "bad_dip", 8: "negative_netbyte",
+        9: "bad_sip", 10: "bad_dip", 11: "bad_dip", 12: "bad_sip",
+    }
 
 
 def test_global_positions_follow_the_order(spark):
