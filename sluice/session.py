@@ -9,6 +9,8 @@ temporary folder, created once per session.
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -91,3 +93,18 @@ def shuffle_partitions(spark: SparkSession, n: int) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(key, previous)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Spark serves the archive to every executor, so functions that run in
+    Python there work without ``--py-files``. Done once per session.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_sluice_shipped", False):
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    archive = os.path.join(tempfile.mkdtemp(prefix="sluice-package-"), "sluice_package")
+    sc.addPyFile(shutil.make_archive(archive, "zip", root, "sluice"))
+    sc._sluice_shipped = True
