@@ -19,9 +19,10 @@ from sluice.sources.tables import read_table
 
 def drop_rule_failures(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the certified quality rules."""
-    rows = quality_rules.measured(docs)
-    cutoffs = quality_rules.certified_cutoffs(rows, read_table(spark, sf_dir, "labels", ["doc_id", "quality"]))
-    return quality_rules.judged(rows, cutoffs).where("kept").select("row.*")
+    labels = read_table(spark, sf_dir, "labels", ["doc_id", "quality"])
+    cutoffs = quality_rules.certified_cutoffs(quality_rules.statistics_table(docs), labels)
+    # Working out the statistics again beside the texts is cheaper than a join that would shuffle the texts.
+    return quality_rules.judged(quality_rules.measured(docs), cutoffs).where("kept").select("row.*")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm import byte_bpe, chat, html_text, near_duplicates, packing, quality_classifier, quality_rules, secrets, vectors
-from sluice.session import ensure_checkpoint_dir
 from sluice.sources.tables import read_table
 
 
@@ -48,8 +47,7 @@ def judge_quality(spark: SparkSession, base: str) -> DataFrame:
     """Quality statistics of every document and whether the certified rules keep it."""
     docs = read_table(spark, base, "documents", ["doc_id", "text", "lang"])
     labels = read_table(spark, base, "labels", ["doc_id", "quality"])
-    ensure_checkpoint_dir(spark)
-    rows = quality_rules.measured(docs).select(F.struct("row.doc_id").alias("row"), "stratum", "statistics").checkpoint()
+    rows = quality_rules.statistics_table(docs)
     judged = quality_rules.judged(rows, quality_rules.certified_cutoffs(rows, labels))
     return judged.select("row.doc_id", *(f"statistics.{c}" for c in quality_rules.BASE), "base_failed", "kept")
 

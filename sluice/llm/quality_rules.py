@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.session import ensure_checkpoint_dir
+
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
@@ -88,6 +90,12 @@ def measured(docs: DataFrame, text: str = "text", stratum: str = "lang") -> Data
     )
 
 
+def statistics_table(docs: DataFrame, key: str = "doc_id", text: str = "text", stratum: str = "lang") -> DataFrame:
+    """What `measured` returns, with only ``key`` in ``row``, materialised: a few numbers per document."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    return measured(docs.select(key, text, stratum), text, stratum).select(F.struct(f"row.{key}").alias("row"), "stratum", "statistics").checkpoint()
+
+
 def base_failed(s: str = "statistics") -> Column:
     """Too few words, or too many of them in repeated windows."""
     words = F.col(f"{s}.n_words")
@@ -136,7 +144,7 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
 def certified_cutoffs(rows: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality") -> DataFrame:
     """One row per stratum: for each rule its strictest certified cutoff, or null.
 
-    ``rows`` comes from `measured` and holds ``key`` in its ``row``. All
+    ``rows`` comes from `statistics_table`. All
     labelled good documents that pass the base rules are the holdout. Null
     keys and labels count for nothing.
     """
@@ -154,11 +162,13 @@ def certified_cutoffs(rows: DataFrame, labels: DataFrame, key: str = "doc_id", l
 def judged(rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """``rows`` with ``base_failed`` and ``kept``.
 
-    The cutoffs are broadcast: there are at most 26 * 26 + 1 strata.
+    The cutoffs are broadcast: there are at most 26 * 26 + 1 strata. The
+    verdict is one sum rather than a conjunction, of which a later filter
+    would push a part below the join and work out the statistics again.
     """
     rates = _rates()
     rejected = F.lit(False)
     for name in RULES:
         rejected = rejected | F.coalesce(rates[name] > F.col(f"{name}_cutoff"), F.lit(False))
     joined = rows.join(F.broadcast(cutoffs), "stratum", "left")
-    return joined.select("row", "stratum", "statistics", base_failed().alias("base_failed"), (~base_failed() & ~rejected).alias("kept"))
+    return joined.select("row", "stratum", "statistics", base_failed().alias("base_failed"), (base_failed().cast("int") + rejected.cast("int") == 0).alias("kept"))

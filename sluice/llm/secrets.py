@@ -67,7 +67,7 @@ def labelled_strings(docs: DataFrame, key: str = "doc_id", text: str = "text", d
     pairs = pairs.unionByName(code.unionByName(code.select(shuffled.alias("w"))))
     ordinary = pairs.select(F.explode(F.flatten(joined)).alias("value"), F.lit(False).alias("random"))
     digest = F.sha2(F.col("id").cast("string"), 256)
-    drawn = docs.sparkSession.range(20_000).select(
+    drawn = docs.sparkSession.range(5_000).select(
         F.explode(F.array(digest, F.base64(F.unhex(digest)), F.base64(F.unhex(digest)), F.upper(F.translate(F.base64(F.unhex(digest)), "+/=", "")))).alias("value"),
         F.lit(True).alias("random"),
     )
