@@ -12,7 +12,7 @@ longest token. States and their transitions are made when first met.
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 from hashlib import sha256
 
@@ -23,9 +23,10 @@ from sluice.llm.rows import map_texts
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Entries kept per Python worker; each memory starts afresh when it is full.
-REMEMBERED_PIECES = 600_000
-REMEMBERED_STEPS = 600_000
+# Entries kept per Python worker. A full memory is set aside and a new one
+# takes over what is still in use from it.
+REMEMBERED_PIECES = 400_000
+REMEMBERED_STEPS = 400_000
 
 START = ((-1,), b"")
 
@@ -55,6 +56,7 @@ class Transducer:
             for n in range(1, len(token)):
                 self.prefixes[token[:n]] = (ranks.get(token[:n]), True)
         self.steps: dict[tuple, tuple] = {}
+        self.older_steps: dict[tuple, tuple] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
         self.halves: dict[int, tuple[int, ...] | None] = {}
 
@@ -63,14 +65,14 @@ class Transducer:
         if piece in self.ranks:
             return [self.ranks[piece]]
         if len(self.steps) > REMEMBERED_STEPS:
-            self.steps.clear()
+            self.older_steps, self.steps = self.steps, {}
         if len(self.pairs) > REMEMBERED_STEPS:
             self.pairs.clear()
         steps, state, out = self.steps, START, []
         for byte in piece:
             step = steps.get((state, byte))
             if step is None:
-                step = steps[state, byte] = self._step(state, byte)
+                step = steps[state, byte] = self.older_steps.get((state, byte)) or self._step(state, byte)
             state, emitted = step
             if emitted:
                 out += emitted
@@ -173,8 +175,15 @@ class StreamingDecoder:
         self.tokens = tokens
         self.steps: dict[tuple[bytes, int], tuple[bytes, str]] = {}
         self.held = b""
-
-    def feed(self, ids: Iterable[int]) -> str:
+        # Tokens of whole characters need no state.
+        self.whole = {rank: text for rank, token in tokens.items() if "\ufffd" not in (text := token.decode("utf-8", "replace"))}
+
+    def feed(self, ids: Sequence[int]) -> str:
+        if not self.held:
+            try:
+                return "".join([self.whole[token] for token in ids])
+            except KeyError:
+                pass
         out = []
         for token in ids:
             step = self.steps.get((self.held, token))
@@ -210,19 +219,20 @@ class TextCodec:
         self.transducer = Transducer(ranks)
         self.decoder = StreamingDecoder(self.transducer.tokens)
         self.encoded: dict[str, str] = {}
+        self.older: dict[str, str] = {}
         self.decoded: dict[str, str] = {}
 
     def pieces(self, text: str) -> list[str]:
         """For each match of the split pattern, its ids in decimal, each followed by a comma."""
-        found, encoded = self.split(text), self.encoded
-        if len(encoded) > REMEMBERED_PIECES:
-            encoded.clear()
+        if len(self.encoded) > REMEMBERED_PIECES:
+            self.older, self.encoded = self.encoded, {}
+        found, encoded, older = self.split(text), self.encoded, self.older
         try:
             return [encoded[p] for p in found]
         except KeyError:
             for piece in found:
                 if piece not in encoded:
-                    encoded[piece] = "".join([f"{i}," for i in self.transducer.encode(piece.encode())])
+                    encoded[piece] = older.get(piece) or "".join([f"{i}," for i in self.transducer.encode(piece.encode())])
             return [encoded[p] for p in found]
 
     def encode(self, text: str) -> list[int]:
@@ -238,7 +248,7 @@ class TextCodec:
         except KeyError:
             for piece in pieces:
                 if piece not in decoded:
-                    decoded[piece] = self.decoder.feed(map(int, piece.split(",")[:-1])) + self.decoder.finish()
+                    decoded[piece] = self.decoder.feed([int(i) for i in piece.split(",")[:-1]]) + self.decoder.finish()
             return "".join([decoded[p] for p in pieces])
 
 
