@@ -27,6 +27,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 LETTER, DIGIT = re.compile("[A-Za-z]"), re.compile("[0-9]")
 LEAST_ASSIGNED = 6
+# Dividers and numbers repeat a few characters; random strings do not.
+LEAST_DIFFERENT = 10
 # The random model must explain a string better by this factor (natural logarithm), in total and per character.
 LEAST_RATIO, LEAST_RATIO_PER_CHARACTER = 12.0, 0.5
 SMOOTHING = 0.5
@@ -68,32 +70,32 @@ def labelled_strings(docs: DataFrame, key: str = "doc_id", text: str = "text", d
     ordinary = pairs.select(F.explode(F.flatten(joined)).alias("value"), F.lit(False).alias("random"))
     digest = F.sha2(F.col("id").cast("string"), 256)
     drawn = docs.sparkSession.range(5_000).select(
-        F.explode(F.array(digest, F.base64(F.unhex(digest)), F.base64(F.unhex(digest)), F.upper(F.translate(F.base64(F.unhex(digest)), "+/=", "")))).alias("value"),
+        F.explode(F.array(digest, F.base64(F.unhex(digest)), F.translate(F.base64(F.unhex(digest)), "+/=", "-_"), F.upper(F.translate(F.base64(F.unhex(digest)), "+/=", "")))).alias("value"),
         F.lit(True).alias("random"),
     )
     return ordinary.unionByName(drawn)
 
 
 def train(samples: DataFrame) -> np.ndarray:
-    """Log-likelihood ratios, random over ordinary, of a character after the two before it.
+    """Log-likelihood ratios, random over ordinary, of a character after the one before it.
 
     ``samples`` has ``value`` and ``random``; nulls count for nothing. The
-    result has one entry per three characters of ``ALPHABET``, so what
+    result has one entry per two characters of ``ALPHABET``, so what
     reaches the driver is bounded by the alphabet. Without samples all
     ratios are 0 and nothing looks random.
     """
     n = len(ALPHABET)
     place = {c: i for i, c in enumerate(ALPHABET)}
-    triples = F.transform(F.sequence(F.lit(1), F.length("value") - 2), lambda i: F.substring(F.col("value"), i, 3))
-    counted = samples.where(F.length("value") > 2).select("random", F.explode(triples).alias("t")).groupBy("t").agg(
+    pairs = F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda i: F.substring(F.col("value"), i, 2))
+    counted = samples.where(F.length("value") > 1).select("random", F.explode(pairs).alias("t")).groupBy("t").agg(
         F.count_if("random").alias("random"), F.count_if(~F.col("random")).alias("ordinary")
     )
-    counts = np.full((2, n, n, n), SMOOTHING / n)
-    for t, random, ordinary in counted.where(F.col("t").rlike("^[A-Za-z0-9+/_=-]{3}$")).collect():
+    counts = np.full((2, n, n), SMOOTHING)
+    for t, random, ordinary in counted.where(F.col("t").rlike("^[A-Za-z0-9+/_=-]{2}$")).collect():
         at = tuple(place[c] for c in t)
         counts[0][at] += random
         counts[1][at] += ordinary
-    likely = np.log(counts) - np.log(counts.sum(axis=3, keepdims=True))
+    likely = np.log(counts) - np.log(counts.sum(axis=2, keepdims=True))
     return (likely[0] - likely[1]).astype(np.float32)
 
 
@@ -108,11 +110,11 @@ CODES = _codes()
 
 
 def looks_random(value: str, ratios: np.ndarray) -> bool:
-    """Whether the random model explains ``value`` clearly better; keys and tokens mix letters with digits."""
-    if not (LETTER.search(value) and DIGIT.search(value)):
+    """Whether the random model explains ``value`` clearly better; keys and tokens mix many letters and digits."""
+    if len(set(value)) < LEAST_DIFFERENT or not (LETTER.search(value) and DIGIT.search(value)):
         return False
     at = CODES[np.frombuffer(value.encode("ascii"), np.uint8)]
-    each = ratios[at[:-2], at[1:-1], at[2:]]
+    each = ratios[at[:-1], at[1:]]
     total = float(each.sum())
     return total >= LEAST_RATIO and total >= LEAST_RATIO_PER_CHARACTER * len(each)
 
