@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.parsing import lenient_long
-from sluice.operators.relational import DEFAULT_HOT_SHARE, DEFAULT_SALTS, Bucketed, group_to_bags, hot_keys, hot_keys_of_join, join_prepared, prepare_salted, release, salted_join, split_by, top_k
+from sluice.operators.components import smallest_reachable
+from sluice.operators.relational import DEFAULT_SALTS, Bucketed, group_to_bags, hot_keys, hot_keys_of_join, join_prepared, prepare_salted, release, salted_join, split_by, top_k
 from sluice.session import ensure_checkpoint_dir
 
 
@@ -164,7 +165,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def pagerank(good: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_iter: int = 300, salts: int = DEFAULT_SALTS) -> DataFrame:
+def pagerank(good: DataFrame, damping: float = 0.85, tol: float = 1e-5, salts: int = DEFAULT_SALTS) -> DataFrame:
     """``(user_id, rank)`` by power iteration; rank flows from follower to followed.
 
     Nodes are the accounts of distinct good records without self-follows and
@@ -185,12 +186,12 @@ def pagerank(good: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_iter
     hot = hot_keys(links, "src")
     links_s = prepare_salted(links, "src", hot, ["dst"], salts)
     try:
-        return _pagerank_rounds(links, links_s, hot, damping, tol, max_iter, salts)
+        return _pagerank_rounds(links, links_s, hot, damping, tol, salts)
     finally:
         release(links_s)
 
 
-def _pagerank_rounds(links: DataFrame, links_s: Bucketed, hot: DataFrame, damping: float, tol: float, max_iter: int, salts: int) -> DataFrame:
+def _pagerank_rounds(links: DataFrame, links_s: Bucketed, hot: DataFrame, damping: float, tol: float, salts: int) -> DataFrame:
     nodes = links.select(F.col("src").alias("node")).union(links.select(F.col("dst").alias("node"))).distinct()
     out_deg = links.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     n = nodes.count()
@@ -203,7 +204,7 @@ def _pagerank_rounds(links: DataFrame, links_s: Bucketed, hot: DataFrame, dampin
     )
     base = (1.0 - damping) / n
     dangling = state.where(F.col("out") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for _ in range(max_iter):
+    while True:  # each round shrinks the error by the damping factor
         senders = state.where(F.col("out") > 0).select(F.col("node").alias("sender"), (F.col("rank") / F.col("out")).alias("share"))
         joined = join_prepared(links_s, senders, "src", "sender", hot, salts=salts)
         contrib = joined.groupBy("dst").agg(F.sum("share").alias("inflow"))
@@ -226,74 +227,12 @@ def _pagerank_rounds(links: DataFrame, links_s: Bucketed, hot: DataFrame, dampin
     return state.select(F.col("node").alias("user_id"), "rank")
 
 
-def connected_components(good: DataFrame, max_iter: int = 100) -> DataFrame:
-    """``(user_id, component)``: weakly connected components labelled by their smallest id.
-
-    Labels start at the smallest id among an account and its neighbours.
-    Each round takes the smallest label among an account's neighbours
-    (propagation), then jumps every label to the label its label had in the
-    previous round (pointer jumping, which shortens label chains
-    geometrically). Rounds stop when no label changes; at that point labels
-    are constant along every edge, so each component carries its smallest id.
-    Both joins of a round are salted: the edge join on accounts with many
-    neighbours, the jump on labels shared by many accounts (a giant
-    component).
-    """
-    edges = distinct_edges(good)
-    undirected = edges.select(F.col("id").alias("u"), F.col("fr").alias("v")).union(
-        edges.select(F.col("fr").alias("u"), F.col("id").alias("v"))
-    ).where(F.col("u") != F.col("v")).distinct()
-    undirected = _checkpoint(undirected)
-    nodes = edges.select(F.col("id").alias("node")).union(edges.select(F.col("fr").alias("node"))).distinct()
-    first_min = undirected.groupBy("u").agg(F.min("v").alias("m"))
-    labels = _checkpoint(
-        nodes.join(first_min, nodes["node"] == first_min["u"], "left").select("node", F.least("node", F.coalesce("m", "node")).alias("label"))
-    )
-    edge_hot = hot_keys(undirected, "u")
-    prepared = prepare_salted(undirected, "u", edge_hot, ["v"])
-    try:
-        return _component_rounds(prepared, labels, edge_hot, max_iter)
-    finally:
-        release(prepared)
-
-
-def _label_stats(labels: DataFrame) -> tuple[DataFrame, int]:
-    """Hot labels (shared by at least ``DEFAULT_HOT_SHARE`` of the accounts) and the number of changed labels.
-
-    One aggregation per label, materialised, serves both: the hot set for
-    the next round's salted jump and the convergence test.
-    """
-    counts = _checkpoint(
-        labels.groupBy(F.col("label").alias("_hot_key")).agg(
-            F.count(F.lit(1)).alias("_n"), F.sum(F.when(F.col("label") != F.col("old"), 1).otherwise(0)).alias("_changed")
-        )
-    )
-    total, changed = counts.agg(F.sum("_n"), F.sum("_changed")).first()
-    hot = counts.where(F.col("_n") >= F.lit(DEFAULT_HOT_SHARE * (total or 0))).select("_hot_key", F.lit(True).alias("_split_left"))
-    return hot, int(changed or 0)
-
-
-def _component_rounds(prepared: Bucketed, labels: DataFrame, edge_hot: DataFrame, max_iter: int) -> DataFrame:
-    label_hot, _ = _label_stats(labels.withColumn("old", F.col("label")))
-    for _ in range(max_iter):
-        nbr = labels.select(F.col("node").alias("nb"), F.col("label").alias("nb_label"))
-        spread = join_prepared(prepared, nbr, "u", "nb", edge_hot).groupBy("v").agg(F.min("nb_label").alias("m"))
-        step = labels.join(spread, labels["node"] == spread["v"], "left").select(
-            "node", F.col("label").alias("old"), F.least("label", F.coalesce("m", "label")).alias("label")
-        )
-        parent = labels.select(F.col("node").alias("p_node"), F.col("label").alias("p_label"))
-        jumped = salted_join(step, parent, "label", "p_node", salt_by=["node"], hot=label_hot).select(
-            "node", "old", F.least("label", "p_label").alias("label")
-        )
-        jumped = _checkpoint(jumped)
-        label_hot, changed = _label_stats(jumped)
-        labels = jumped.select("node", "label")
-        if changed == 0:
-            break
-    return labels.select(F.col("node").alias("user_id"), F.col("label").alias("component"))
+def connected_components(good: DataFrame) -> DataFrame:
+    """``(user_id, component)``: weakly connected components labelled by their smallest id."""
+    return smallest_reachable(good, "id", "fr").withColumnRenamed("node", "user_id")
 
 
-def hops_from(good: DataFrame, hub: int, max_hops: int = 1_000) -> DataFrame:
+def hops_from(good: DataFrame, hub: int) -> DataFrame:
     """``(user_id, hops)``: fewest steps from ``hub`` along records ``id -> fr``.
 
     Level-synchronous breadth-first search: each level joins the frontier to
@@ -304,17 +243,17 @@ def hops_from(good: DataFrame, hub: int, max_hops: int = 1_000) -> DataFrame:
     hot = hot_keys(steps, "a")
     prepared = prepare_salted(steps, "a", hot, ["b"])
     try:
-        return _bfs_rounds(good, prepared, hot, hub, max_hops)
+        return _bfs_rounds(good, prepared, hot, hub)
     finally:
         release(prepared)
 
 
-def _bfs_rounds(good: DataFrame, prepared: Bucketed, hot: DataFrame, hub: int, max_hops: int) -> DataFrame:
+def _bfs_rounds(good: DataFrame, prepared: Bucketed, hot: DataFrame, hub: int) -> DataFrame:
     spark = good.sparkSession
     visited = _checkpoint(spark.createDataFrame([(int(hub), 0)], "user_id bigint, hops int"))
     frontier = visited.select(F.col("user_id").alias("f"))
     level = 0
-    while level < max_hops:
+    while True:
         level += 1
         reached = join_prepared(prepared, frontier, "a", "f", hot).select(F.col("b").alias("user_id")).distinct()
         new = reached.join(visited, "user_id", "left_anti").select("user_id", F.lit(level).cast("int").alias("hops"))

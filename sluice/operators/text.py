@@ -238,23 +238,17 @@ def bigram_pmi(counts: DataFrame, min_count: int = 5) -> DataFrame:
     total = counts.select(F.sum("n")).scalar()
     frequent = counts.where(F.col("n") >= min_count)
     joined = frequent.join(left, "w1").join(right, "w2")
-    pmi = F.log((F.col("n") * total) / (F.col("left") * F.col("right")))
+    pmi = F.log("n") + F.log(total) - F.log("left") - F.log("right")  # products of counts could overflow
     return joined.select("w1", "w2", "n", pmi.alias("pmi"))
 
 
 def top_successors(counts: DataFrame, k: int = 3) -> DataFrame:
     """Each word's ``k`` most frequent successors with ``rel = n / total(w1)``."""
     ranked = Window.partitionBy("w1").orderBy(F.desc("n"), F.asc("w2"))
-    framed = counts.select(
-        "w1",
-        "w2",
-        "n",
-        F.sum("n").over(Window.partitionBy("w1")).alias("total"),
-        F.row_number().over(ranked).alias("rank"),
-    )
-    return framed.where(F.col("rank") <= k).select(
-        "w1", F.col("rank").cast("int").alias("rank"), "w2", "n", (F.col("n") / F.col("total")).alias("rel")
-    )
+    # Spark cuts to k rows per word before the shuffle; the totals come from partial sums.
+    best = counts.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
+    totals = counts.groupBy("w1").agg(F.sum("n").alias("total"))
+    return best.join(totals, "w1").select("w1", F.col("rank").cast("int").alias("rank"), "w2", "n", (F.col("n") / F.col("total")).alias("rel"))
 
 
 # ---------------------------------------------------------------- reports

@@ -24,51 +24,54 @@ from sluice.sources.sinks import with_file_positions, write_partitioned_sorted,
 from sluice.sources.tables import corpus_lines, stop_list, table_path
 from sluice.sources.text import parse_typed_tsv, read_lines, read_text_lines, read_typed_tsv, word_set
 
-DEFAULT_OUTPUT_FILES = 4
+
+def _in_files(counts: DataFrame, num_files: int | None, *keys: str) -> DataFrame:
+    """``counts`` dealt to ``num_files`` files by key; without a number, as the aggregation left them, each key in one file."""
+    return counts if num_files is None else counts.repartition(num_files, *keys)
 
 
 # ---------------------------------------------------------------- file jobs
 
 
-def run_word_count(spark: SparkSession, num_files: int, input_path: str, output_path: str, mode: str = WHITESPACE) -> None:
+def run_word_count(spark: SparkSession, num_files: int | None, input_path: str, output_path: str, mode: str = WHITESPACE) -> None:
     """Word-count job: ``word<TAB>n`` lines in ``num_files`` files, each word in exactly one file."""
     counts = ops.word_count(read_lines(spark, input_path), mode)
-    write_tsv(counts.repartition(num_files, "word"), output_path, ["word", "n"])
+    write_tsv(_in_files(counts, num_files, "word"), output_path, ["word", "n"])
 
 
-def run_word_count_clean(spark: SparkSession, num_files: int, input_path: str, output_path: str) -> None:
+def run_word_count_clean(spark: SparkSession, num_files: int | None, input_path: str, output_path: str) -> None:
     """Clean-word count job: ``word<TAB>n`` lines in ``num_files`` files, each word in exactly one file."""
     counts = ops.word_count_clean(read_lines(spark, input_path))
-    write_tsv(counts.repartition(num_files, "word"), output_path, ["word", "n"])
+    write_tsv(_in_files(counts, num_files, "word"), output_path, ["word", "n"])
 
 
-def run_word_count_without_stopwords(spark: SparkSession, num_files: int, stop_path: str, input_path: str, output_path: str) -> None:
+def run_word_count_without_stopwords(spark: SparkSession, num_files: int | None, stop_path: str, input_path: str, output_path: str) -> None:
     """Stop-word job: the stop list (small file first) is shipped to every task."""
     stop = word_set(read_lines(spark, stop_path))
     counts = ops.word_count_without_stopwords(read_lines(spark, input_path), stop)
-    write_tsv(counts.repartition(num_files, "word"), output_path, ["word", "n"])
+    write_tsv(_in_files(counts, num_files, "word"), output_path, ["word", "n"])
 
 
-def run_bigram_counts(spark: SparkSession, num_files: int, input_path: str, output_path: str) -> None:
+def run_bigram_counts(spark: SparkSession, num_files: int | None, input_path: str, output_path: str) -> None:
     """Pairs job: ``w1 w2<TAB>n`` lines, each pair in exactly one file."""
     counts = ops.bigram_counts(read_lines(spark, input_path))
-    write_tsv(counts.repartition(num_files, "w1", "w2"), output_path, [pair_text("w1", "w2"), "n"])
+    write_tsv(_in_files(counts, num_files, "w1", "w2"), output_path, [pair_text("w1", "w2"), "n"])
 
 
-def run_bigram_stripes(spark: SparkSession, num_files: int, input_path: str, output_path: str) -> None:
+def run_bigram_stripes(spark: SparkSession, num_files: int | None, input_path: str, output_path: str) -> None:
     """Stripes job: ``w1<TAB>{k=v, ...}`` lines, one per first word."""
     stripes = ops.bigram_stripes(read_lines(spark, input_path))
-    write_tsv(stripes.repartition(num_files, "w1"), output_path, ["w1", "stripe_text"])
+    write_tsv(_in_files(stripes, num_files, "w1"), output_path, ["w1", "stripe_text"])
 
 
-def run_bigram_relative_frequency(spark: SparkSession, num_files: int, input_path: str, output_path: str) -> None:
+def run_bigram_relative_frequency(spark: SparkSession, num_files: int | None, input_path: str, output_path: str) -> None:
     """Order-inversion job: ``w1 w2<TAB>value`` lines; all rows of one ``w1`` share a file, marginal first.
 
     The counted pairs are partitioned by ``w1`` into the output files once;
     the per-word window runs on that partitioning and the files are written
     from it without another shuffle.
     """
-    counts = ops.bigram_counts(read_lines(spark, input_path)).repartition(num_files, "w1")
+    counts = _in_files(ops.bigram_counts(read_lines(spark, input_path)), num_files, "w1")
     rel = ops.bigram_relative_frequency(counts)
     write_partitioned_sorted(
         rel, output_path, num_files, ["w1"], [F.asc("w1"), F.asc_nulls_first("w2")], [pair_text("w1", "w2"), "value"], partitioned=True
@@ -113,28 +116,28 @@ def _corpus(base: str) -> str:
 def word_count_space(spark: SparkSession, base: str) -> DataFrame:
     """Occurrences of each space-delimited token (tabs stay inside tokens)."""
     out = scratch_path(spark, "word_count_space")
-    run_word_count(spark, DEFAULT_OUTPUT_FILES, _corpus(base), out, mode=SPACE)
+    run_word_count(spark, None, _corpus(base), out, mode=SPACE)
     return read_counts(spark, out)
 
 
 def word_count(spark: SparkSession, base: str) -> DataFrame:
     """Occurrences of each whitespace-delimited token, exactly as written."""
     out = scratch_path(spark, "word_count")
-    run_word_count(spark, DEFAULT_OUTPUT_FILES, _corpus(base), out)
+    run_word_count(spark, None, _corpus(base), out)
     return read_counts(spark, out)
 
 
 def word_count_clean(spark: SparkSession, base: str) -> DataFrame:
     """Occurrences of clean ASCII words in the text before each line's first tab."""
     out = scratch_path(spark, "word_count_clean")
-    run_word_count_clean(spark, DEFAULT_OUTPUT_FILES, _corpus(base), out)
+    run_word_count_clean(spark, None, _corpus(base), out)
     return read_counts(spark, out)
 
 
 def word_count_without_stopwords(spark: SparkSession, base: str) -> DataFrame:
     """Word count without the tokens listed in the stop-word file."""
     out = scratch_path(spark, "word_count_without_stopwords")
-    run_word_count_without_stopwords(spark, DEFAULT_OUTPUT_FILES, table_path(base, "stop_list"), _corpus(base), out)
+    run_word_count_without_stopwords(spark, None, table_path(base, "stop_list"), _corpus(base), out)
     return read_counts(spark, out)
 
 
@@ -146,14 +149,14 @@ def load_stop_words(spark: SparkSession, base: str) -> DataFrame:
 def bigram_counts(spark: SparkSession, base: str) -> DataFrame:
     """Counts of ordered adjacent token pairs within lines."""
     out = scratch_path(spark, "bigram_counts")
-    run_bigram_counts(spark, DEFAULT_OUTPUT_FILES, _corpus(base), out)
+    run_bigram_counts(spark, None, _corpus(base), out)
     return read_pair_values(spark, out, "n", "bigint")
 
 
 def bigram_stripes(spark: SparkSession, base: str) -> DataFrame:
     """Each first word's successor counts as a map and as ``{k=v, ...}`` text."""
     out = scratch_path(spark, "bigram_stripes")
-    run_bigram_stripes(spark, DEFAULT_OUTPUT_FILES, _corpus(base), out)
+    run_bigram_stripes(spark, None, _corpus(base), out)
     rows = read_typed_tsv(spark, out, [("w1", "string"), ("stripe_text", "string")])
     return rows.select("w1", parse_map_text("stripe_text").alias("stripe"), "stripe_text")
 
@@ -161,7 +164,7 @@ def bigram_stripes(spark: SparkSession, base: str) -> DataFrame:
 def bigram_relative_frequency(spark: SparkSession, base: str) -> DataFrame:
     """``n(w1, w2) / total(w1)`` per pair plus one marginal row (``w2`` null) per first word."""
     out = scratch_path(spark, "bigram_relative_frequency")
-    run_bigram_relative_frequency(spark, DEFAULT_OUTPUT_FILES, _corpus(base), out)
+    run_bigram_relative_frequency(spark, None, _corpus(base), out)
     return read_pair_values(spark, out, "value", "double")
 
 

@@ -23,8 +23,15 @@ def to_lines(df: DataFrame, fields: Sequence[Column | str] | None = None, sep: s
 
 
 def write_text(lines: DataFrame, path: str) -> None:
-    """Write a one-column DataFrame as UTF-8 text files into a new folder."""
-    lines.write.mode("errorifexists").text(path)
+    """Write a one-column DataFrame as UTF-8 text files into a new folder.
+
+    Readers take a byte-order mark at the start of a file for no text, so a
+    first line that begins with that character gets one more in front.
+    """
+    (name,) = lines.columns
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    marked = F.when(first & F.startswith(F.col(name), F.lit("\ufeff")), F.concat(F.lit("\ufeff"), F.col(name))).otherwise(F.col(name))
+    lines.select(marked.alias(name)).write.mode("errorifexists").text(path)
 
 
 def write_tsv(df: DataFrame, path: str, fields: Sequence[Column | str] | None = None, num_files: int | None = None) -> None:
@@ -38,7 +45,7 @@ def write_tsv(df: DataFrame, path: str, fields: Sequence[Column | str] | None =
 def write_partitioned_sorted(
     df: DataFrame,
     path: str,
-    num_files: int,
+    num_files: int | None,
     keys: Sequence[str],
     sort_by: Sequence[Column | str],
     fields: Sequence[Column | str] | None = None,
