@@ -131,11 +131,16 @@ def find_secrets(text: str, ratios: np.ndarray) -> tuple[list[Span], list[Span]]
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    added = []
+    found.sort()
+    added, at, reached = [], 0, 0
     for m in CANDIDATE.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, _, b in found) and looks_random(m[0], ratios):
+        # Candidates come in order, so each format match is passed once: it overlaps if it starts before the end and ends after the start.
+        while at < len(found) and found[at][0] < m.end():
+            reached = max(reached, found[at][2])
+            at += 1
+        if reached <= m.start() and looks_random(m[0], ratios):
             added.append((m.start(), m.end(), "random"))
-    return [(a, b, KINDS[k]) for a, k, b in sorted(found)], added
+    return [(a, b, KINDS[k]) for a, k, b in found], added
 
 
 def _written(spans: list[Span]) -> str:
@@ -193,5 +198,3 @@ def redact(docs: DataFrame, ratios: np.ndarray, text: str = "text", mark: str =
     marked = docs.withColumn(missing, F.col(text).isNull())
     cleaned = map_texts(marked, [*others, missing], text, [(text, "string")], worker)
     return cleaned.withColumn(text, F.when(~F.col(missing), F.col(text))).select(*columns)
-
-
