@@ -77,6 +77,8 @@ def _parser() -> argparse.ArgumentParser:
         ("hourly-by-download", "the hourly summary in descending download order"),
     ):
         s = sub.add_parser(name, help=help_text)
+        if name == "two-hop-distinct":
+            s.add_argument("--num-files", type=int, help="number of join tasks and output files")
         s.add_argument("input")
         s.add_argument("output")
     return p
@@ -103,7 +105,7 @@ def main(argv: list[str] | None = None) -> int:
     elif job == "two-hop-paths":
         graph_jobs.run_two_hop_paths(spark, args.num_files, args.input, args.output)
     elif job == "two-hop-distinct":
-        graph_jobs.run_two_hop_distinct(spark, args.input, args.output)
+        graph_jobs.run_two_hop_distinct(spark, args.input, args.output, args.num_files)
     elif job == "follower-report":
         graph_jobs.run_follower_report(spark, args.input, args.output)
     elif job == "bytes-by-source":

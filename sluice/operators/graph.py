@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.parsing import lenient_long
 from sluice.operators.components import smallest_reachable
-from sluice.operators.relational import DEFAULT_SALTS, Bucketed, group_to_bags, hot_keys, hot_keys_of_join, join_prepared, prepare_salted, release, salted_join, split_by, top_k
+from sluice.operators.relational import Bucketed, group_to_bags, hot_keys, join_prepared, prepare_salted, release, salted_join, split_by, top_k
 from sluice.session import ensure_checkpoint_dir
 
 
@@ -98,23 +98,27 @@ def neighbour_lists(good: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- paths
 
 
-def two_hop_paths(good: DataFrame, salts: int = 16) -> DataFrame:
+def two_hop_paths(good: DataFrame, tasks: int | None = None) -> DataFrame:
     """``(src, dst)`` for every path ``a -> b -> c`` over good records with ``a != c``.
 
     Record ``(a, b)`` joins record ``(b, c)``; repeated records multiply the
-    paths. A middle account with a large share of either side is split over
-    ``salts`` tasks, so neither its in- nor out-edges land in a single task.
+    paths. The result has ``tasks`` partitions, or as many as the number of
+    paths calls for. A middle account with more paths than its share of a
+    task is split, so a hub's in- and out-edges never meet in one task.
     """
     first = good.select(F.col("id").alias("src"), F.col("fr").alias("mid"))
     second = good.select(F.col("id").alias("mid2"), F.col("fr").alias("dst"))
-    hot = hot_keys_of_join(first, second, "mid", "mid2")
-    joined = salted_join(first, second, "mid", "mid2", salt_by=["src"], right_salt_by=["dst"], hot=hot, salts=salts)
+    joined = salted_join(first, second, "mid", "mid2", salt_by=["src"], right_salt_by=["dst"], tasks=tasks)
     return joined.where(F.col("src") != F.col("dst")).select("src", "dst")
 
 
-def two_hop_distinct(good: DataFrame) -> DataFrame:
-    """Distinct ``(src, dst)`` two-hop pairs without loops; repeats are removed before the join."""
-    return two_hop_paths(distinct_edges(good)).distinct()
+def two_hop_distinct(good: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Distinct ``(src, dst)`` two-hop pairs without loops; repeats are removed before the join.
+
+    With ``tasks``, the join and the result have that many partitions.
+    """
+    paths = two_hop_paths(distinct_edges(good), tasks)
+    return (paths.repartition(tasks, "src", "dst") if tasks else paths).distinct()
 
 
 def follow_recommendations(good: DataFrame) -> DataFrame:
@@ -165,7 +169,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def pagerank(good: DataFrame, damping: float = 0.85, tol: float = 1e-5, salts: int = DEFAULT_SALTS) -> DataFrame:
+def pagerank(good: DataFrame, damping: float = 0.85, tol: float = 1e-5) -> DataFrame:
     """``(user_id, rank)`` by power iteration; rank flows from follower to followed.
 
     Nodes are the accounts of distinct good records without self-follows and
@@ -175,23 +179,23 @@ def pagerank(good: DataFrame, damping: float = 0.85, tol: float = 1e-5, salts: i
     most ``damping`` the remaining error per rank is then below
     ``tol * damping / (1 - damping)`` of it.
 
-    The links are salted (senders with a large share of them are split over
-    ``salts`` tasks) and stored once bucketed on ``(sender, salt)``. Each step then shuffles only one share per sender and the
-    contributions, partially summed per destination, never the links; the
+    The links are salted (senders with more of them than a task's share are
+    split) and stored once bucketed on ``(sender, salt)``. Each step then
+    shuffles only one share per sender and the contributions, partially summed per destination, never the links; the
     ranks are checkpointed every step, partitioned by account, so lineage
     stays one step long.
     """
     links = distinct_edges(good).where(F.col("id") != F.col("fr")).select(F.col("fr").alias("src"), F.col("id").alias("dst"))
     links = _checkpoint(links)
     hot = hot_keys(links, "src")
-    links_s = prepare_salted(links, "src", hot, ["dst"], salts)
+    links_s = prepare_salted(links, "src", hot, ["dst"])
     try:
-        return _pagerank_rounds(links, links_s, hot, damping, tol, salts)
+        return _pagerank_rounds(links, links_s, hot, damping, tol)
     finally:
         release(links_s)
 
 
-def _pagerank_rounds(links: DataFrame, links_s: Bucketed, hot: DataFrame, damping: float, tol: float, salts: int) -> DataFrame:
+def _pagerank_rounds(links: DataFrame, links_s: Bucketed, hot: DataFrame, damping: float, tol: float) -> DataFrame:
     nodes = links.select(F.col("src").alias("node")).union(links.select(F.col("dst").alias("node"))).distinct()
     out_deg = links.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     n = nodes.count()
@@ -206,7 +210,7 @@ def _pagerank_rounds(links: DataFrame, links_s: Bucketed, hot: DataFrame, dampin
     dangling = state.where(F.col("out") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     while True:  # each round shrinks the error by the damping factor
         senders = state.where(F.col("out") > 0).select(F.col("node").alias("sender"), (F.col("rank") / F.col("out")).alias("share"))
-        joined = join_prepared(links_s, senders, "src", "sender", hot, salts=salts)
+        joined = join_prepared(links_s, senders, "src", "sender", hot)
         contrib = joined.groupBy("dst").agg(F.sum("share").alias("inflow"))
         updated = state.join(contrib, state["node"] == contrib["dst"], "left").select(
             "node",

@@ -2,8 +2,8 @@
 
 * ``top_k``: a global top-k that never sorts the whole input
   (``TakeOrderedAndProject``), numbered 1..k afterwards.
-* ``hot_keys`` / ``salted_join``: an equi-join that spreads keys holding a
-  large share of the rows over several tasks.
+* ``hot_keys`` / ``salted_join``: an equi-join that spreads keys with more
+  work than a task's share over several tasks.
 * ``with_global_position``: 1-based positions in a total order without
   funnelling rows through one task.
 * ``group_to_bags``: nest the rows of each key, the ``GROUP ... BY`` shape.
@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 
 from sluice.session import ensure_checkpoint_dir, scratch_path
 
-# A key is hot when it holds at least this share of a join side's rows. At
-# most 1 / share keys can qualify, which bounds the broadcast hot-key table.
-DEFAULT_HOT_SHARE = 1e-3
-# Number of tasks a hot key's rows are spread over.
-DEFAULT_SALTS = 16
+# A task's fair share of the work is cut into this many parts. Keys with more
+# work than one part are split, so no task gets much more than its share.
+PARTS_PER_TASK = 4
+# Joins whose output is much larger than their inputs run in tasks of about this many rows.
+JOIN_ROWS_PER_TASK = 1_000_000
+# More tasks than this cost the scheduler more than they save.
+MOST_TASKS = 100_000
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int = 10, rank_col: str = "rank") -> DataFrame:
@@ -45,99 +47,92 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE) -> DataFrame:
-    """Keys of ``df`` holding at least ``share`` of its keyed rows (at most ``1/share`` rows).
+def _shuffle_tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    One pass counts the rows per key, pre-aggregated on the map side, so even
-    a key with a third of all rows costs one partial count per task. The
-    per-key counts are materialised once; the total and the hot set are read
-    from them.
+
+def hot_keys(df: DataFrame, key: str) -> DataFrame:
+    """Keys of ``df`` with too many rows for one task, and the number of salts that spread them.
+
+    Returns ``_hot_key``, ``_split_left`` and ``_salts``. Threshold and salts
+    follow from the rows a shuffle task gets on average, so fewer than
+    ``PARTS_PER_TASK`` keys per task qualify and the table can be broadcast.
+    The rows per key are counted in one pass, pre-aggregated on the map side,
+    and materialised once.
     """
     counts = _materialize(df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_n")))
     total = counts.agg(F.sum("_n")).first()[0] or 0
-    return counts.where(F.col("_n") >= F.lit(share * total)).select("_hot_key", F.lit(True).alias("_split_left"))
+    part = max(total / (PARTS_PER_TASK * _shuffle_tasks(df)), 1.0)
+    return counts.where(F.col("_n") > part).select("_hot_key", F.lit(True).alias("_split_left"), F.ceil(F.col("_n") / part).cast("int").alias("_salts"))
 
 
-def hot_keys_of_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, share: float = DEFAULT_HOT_SHARE) -> DataFrame:
-    """Keys holding at least ``share`` of the keyed rows of either join side.
+def hot_keys_of_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, tasks: int | None = None) -> tuple[DataFrame, int]:
+    """Keys with too much work for one task of a join, and the number of tasks.
 
-    ``_split_left`` tells which side has more rows under the key: that side is
-    spread over the salts and the other one replicated. At most ``2/share``
-    keys qualify. Both sides are counted in one aggregation, materialised
-    once.
+    The work of a key is the rows it takes in and the pairs it gives out.
+    ``tasks`` follows from the total unless given. ``_split_left`` tells which
+    side has more rows under the key: that side is spread over ``_salts``
+    parts and the other one replicated. Fewer than ``PARTS_PER_TASK`` keys
+    per task qualify. Both sides are counted in one aggregation.
     """
     sides = left.select(F.col(left_key).alias("_k"), F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
         right.select(F.col(right_key).alias("_k"), F.lit(0).alias("_l"), F.lit(1).alias("_r"))
     )
     counts = _materialize(
-        sides.where(F.col("_k").isNotNull()).groupBy("_k").agg(F.sum("_l").cast("bigint").alias("_nl"), F.sum("_r").cast("bigint").alias("_nr"))
+        sides.where(F.col("_k").isNotNull()).groupBy("_k").agg(F.sum("_l").cast("double").alias("_nl"), F.sum("_r").cast("double").alias("_nr"))
     )
-    totals = counts.agg(F.sum("_nl"), F.sum("_nr")).first()
-    total_l, total_r = (totals[0] or 0), (totals[1] or 0)
-    hot = counts.where((F.col("_nl") >= F.lit(share * total_l)) | (F.col("_nr") >= F.lit(share * total_r)))
-    return hot.select(F.col("_k").alias("_hot_key"), (F.col("_nl") >= F.col("_nr")).alias("_split_left"))
+    work = F.col("_nl") * F.col("_nr") + F.col("_nl") + F.col("_nr")
+    total = counts.agg(F.sum(work)).first()[0] or 0.0
+    tasks = tasks or min(int(total // JOIN_ROWS_PER_TASK) + 1, MOST_TASKS)
+    part = max(total / (PARTS_PER_TASK * tasks), 1.0)
+    salts = F.least(F.ceil(work / part), F.greatest("_nl", "_nr")).cast("int")
+    hot = counts.where(work > part).select(F.col("_k").alias("_hot_key"), (F.col("_nl") >= F.col("_nr")).alias("_split_left"), salts.alias("_salts"))
+    return hot, tasks
 
 
-def salted(df: DataFrame, key: str, hot: DataFrame, salt_by: Sequence[str], salts: int, split_when: bool, name: str) -> DataFrame:
+def salted(df: DataFrame, key: str, hot: DataFrame, salt_by: Sequence[str], split_when: bool, name: str) -> DataFrame:
     """One side of a salted join: add the salt column ``name``.
 
-    A side is split (one salt per row, from a hash of ``salt_by``) where
-    ``_split_left == split_when`` for its key, replicated once per salt where
-    it is the other side, and gets salt 0 for cold keys. Both sides of a
-    join must be salted with the same hot-key table and number of salts.
+    A side is split (one salt per row, from a hash of ``salt_by``, so a
+    retried task reproduces its rows) where ``_split_left == split_when`` for
+    its key, replicated once per salt where it is the other side, and gets
+    salt 0 for cold keys. Both sides of a join must be salted with the same
+    hot-key table.
     """
-    return _salted(df, key, hot, salt_by, salts, split_when, name)
-
-
-def _salted(df: DataFrame, key: str, hot: DataFrame, salt_by: Sequence[str], salts: int, split_when: bool, name: str) -> DataFrame:
-    marked = df.join(hot, df[key] == hot["_hot_key"], "left")
-    split = F.col("_split_left") == F.lit(split_when)
-    replicate = F.col("_split_left") == F.lit(not split_when)
+    marked = df.join(F.broadcast(hot), df[key] == hot["_hot_key"], "left")
     salt = (
-        F.when(split, F.array(F.pmod(F.xxhash64(*salt_by), F.lit(salts)).cast("int")))
-        .when(replicate, F.sequence(F.lit(0), F.lit(salts - 1)))
+        F.when(F.col("_split_left") == F.lit(split_when), F.array(F.pmod(F.xxhash64(*salt_by), F.col("_salts")).cast("int")))
+        .when(F.col("_split_left") == F.lit(not split_when), F.sequence(F.lit(0), F.col("_salts") - 1))
         .otherwise(F.array(F.lit(0)))
     )
-    return marked.withColumn(name, F.explode(salt)).drop("_hot_key", "_split_left")
+    return marked.withColumn(name, F.explode(salt)).drop("_hot_key", "_split_left", "_salts")
 
 
 def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: str,
-    right_key: str,
-    salt_by: Sequence[str],
-    right_salt_by: Sequence[str] | None = None,
-    hot: DataFrame | None = None,
-    salts: int = DEFAULT_SALTS,
-    share: float = DEFAULT_HOT_SHARE,
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, salt_by: Sequence[str], right_salt_by: Sequence[str], tasks: int | None = None
 ) -> DataFrame:
-    """Inner equi-join ``left.left_key == right.right_key`` that splits hot keys.
-
-    For a hot key, rows of the side named by ``_split_left`` get a salt in
-    ``[0, salts)`` from a hash of their ``salt_by`` columns (deterministic,
-    so a retried task reproduces its rows) and rows of the other side are
-    replicated once per salt. Cold keys join as usual with salt 0. The
-    hot-key table is broadcast; its size is bounded by construction (see
-    :func:`hot_keys`). Column names of the two sides must not clash.
+    """Inner equi-join ``left.left_key == right.right_key`` in ``tasks`` partitions of similar work.
+
+    Without ``tasks``, their number follows from the size of the output,
+    which adaptive execution does not know when it merges small inputs. Both
+    sides are therefore partitioned explicitly; a number below the session's
+    shuffle partitions is reached by merging partitions after the join.
+    Column names of the two sides must not clash.
     """
-    if hot is None:
-        hot = hot_keys(left, left_key, share)
-    hot_b = F.broadcast(hot)
-    right_salt_by = list(right_salt_by) if right_salt_by is not None else [right_key]
-    left_s = _salted(left, left_key, hot_b, salt_by, salts, True, "_salt_l")
-    right_s = _salted(right, right_key, hot_b, right_salt_by, salts, False, "_salt_r")
+    hot, tasks = hot_keys_of_join(left, right, left_key, right_key, tasks)
+    left_s = salted(left, left_key, hot, salt_by, True, "_salt_l").repartition(tasks, left_key, "_salt_l")
+    right_s = salted(right, right_key, hot, right_salt_by, False, "_salt_r").repartition(tasks, right_key, "_salt_r")
     joined = left_s.join(right_s, (left_s[left_key] == right_s[right_key]) & (left_s["_salt_l"] == right_s["_salt_r"]), "inner")
-    return joined.drop("_salt_l", "_salt_r")
+    return joined.drop("_salt_l", "_salt_r").coalesce(tasks)
 
 
-def prepare_salted(big: DataFrame, key: str, hot: DataFrame, salt_by: Sequence[str], salts: int = DEFAULT_SALTS) -> Bucketed:
+def prepare_salted(big: DataFrame, key: str, hot: DataFrame, salt_by: Sequence[str]) -> Bucketed:
     """Salt the large side of a join that is repeated every round, and store it bucketed on ``(key, salt)``.
 
     Use with :func:`join_prepared`; the large side is then never shuffled
     again, whatever joins it. :func:`release` the result when done.
     """
-    return bucketed(salted(big, key, F.broadcast(hot), salt_by, salts, True, "_salt_l"), [key, "_salt_l"])
+    return bucketed(salted(big, key, hot, salt_by, True, "_salt_l"), [key, "_salt_l"])
 
 
 def join_prepared(
@@ -147,11 +142,10 @@ def join_prepared(
     small_key: str,
     hot: DataFrame,
     small_salt_by: Sequence[str] | None = None,
-    salts: int = DEFAULT_SALTS,
 ) -> DataFrame:
     """Inner join of a side from :func:`prepare_salted` with a smaller side, shuffling only the smaller one."""
     big = prepared.df
-    small_s = salted(small, small_key, F.broadcast(hot), list(small_salt_by or [small_key]), salts, False, "_salt_r")
+    small_s = salted(small, small_key, hot, list(small_salt_by or [small_key]), False, "_salt_r")
     cond = (big[key] == small_s[small_key]) & (big["_salt_l"] == small_s["_salt_r"])
     return big.join(small_s, cond).drop("_salt_l", "_salt_r")
 

@@ -297,13 +297,14 @@ def distinct_peers_per_host(flows: DataFrame) -> DataFrame:
     return pairs.groupBy("sip").agg(F.count("dip").alias("peers"), F.sum("flows").alias("flows"))
 
 
-def approx_distinct_peers(flows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct destinations per source address."""
-    return (
-        flows.where(F.col("sip").isNotNull())
-        .groupBy("sip")
-        .agg(F.approx_count_distinct("dip", rsd).cast("double").alias("est_peers"))
-    )
+def approx_distinct_peers(flows: DataFrame, precision: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct destinations per source address.
+
+    Sketches hold ``2 ** precision`` registers at most (an error below 1%)
+    but stay as small as their contents, and most addresses have few peers.
+    """
+    peers = F.hll_sketch_estimate(F.hll_sketch_agg("dip", precision)).cast("double")
+    return flows.where(F.col("sip").isNotNull()).groupBy("sip").agg(peers.alias("est_peers"))
 
 
 def flow_bytes_quantiles(flows: DataFrame, accuracy: int = 10_000) -> DataFrame:

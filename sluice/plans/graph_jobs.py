@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import graph as ops
-from sluice.session import scratch_path, shuffle_partitions
+from sluice.session import scratch_path
 from sluice.sources.sinks import write_many, write_tsv
 from sluice.sources.tables import follow_lines, table_path
 from sluice.sources.text import EDGE_SCHEMA, read_lines, read_text_lines, read_typed_tsv
 
 HUB_ACCOUNT = 1000042
-DEFAULT_OUTPUT_FILES = 4
 
 
 def load_edges(spark: SparkSession, path: str) -> DataFrame:
@@ -64,21 +63,21 @@ def run_follower_report(spark: SparkSession, input_path: str, output_root: str)
     return write_many(outputs, output_root, shared=[parsed, followers])
 
 
-def run_two_hop_paths(spark: SparkSession, num_files: int, input_path: str, output_path: str) -> None:
+def run_two_hop_paths(spark: SparkSession, num_files: int | None, input_path: str, output_path: str) -> None:
     """Reduce-side self-join job: ``src<TAB>dst`` for every two-step path, duplicates kept.
 
-    The join runs in ``num_files`` partitions and each writes one file, so
-    the paths are never shuffled again after the join.
+    The join runs in ``num_files`` partitions, or as many as the number of
+    paths calls for, and each writes one file: the paths are never shuffled
+    after the join.
     """
     good = ops.good_edges(load_edges(spark, input_path))
-    with shuffle_partitions(spark, num_files):
-        write_tsv(ops.two_hop_paths(good), output_path, ["src", "dst"])
+    write_tsv(ops.two_hop_paths(good, num_files), output_path, ["src", "dst"])
 
 
-def run_two_hop_distinct(spark: SparkSession, input_path: str, output_path: str) -> None:
-    """Self-join script: distinct two-step paths without loops, bad records dropped."""
+def run_two_hop_distinct(spark: SparkSession, input_path: str, output_path: str, num_files: int | None = None) -> None:
+    """Self-join script: distinct two-step paths without loops, bad records dropped, in ``num_files`` files if given."""
     good = ops.good_edges(load_edges(spark, input_path))
-    write_tsv(ops.two_hop_distinct(good), output_path, ["src", "dst"])
+    write_tsv(ops.two_hop_distinct(good, num_files), output_path, ["src", "dst"])
 
 
 def run_follower_counts_tsv(spark: SparkSession, input_path: str, output_path: str) -> None:
@@ -141,7 +140,7 @@ def follower_report(spark: SparkSession, base: str) -> DataFrame:
 def two_hop_paths(spark: SparkSession, base: str) -> DataFrame:
     """All two-step follower paths with duplicates, written as ``src<TAB>dst`` and read back."""
     out = scratch_path(spark, "two_hop_paths")
-    run_two_hop_paths(spark, DEFAULT_OUTPUT_FILES, _input(base), out)
+    run_two_hop_paths(spark, None, _input(base), out)
     return read_typed_tsv(spark, out, [("src", "bigint"), ("dst", "bigint")])
 
 

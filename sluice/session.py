@@ -13,8 +13,6 @@ import os
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -78,23 +76,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/sluice-{name}-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def shuffle_partitions(spark: SparkSession, n: int) -> Iterator[None]:
-    """Run the enclosed actions with ``n`` shuffle partitions, then restore the setting.
-
-    File jobs that promise a number of output files use this so the final
-    shuffle of the plan (a join or an aggregation) writes one file per
-    partition, without shuffling its output again.
-    """
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(n))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, previous)
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the session's Python workers.
 

@@ -63,11 +63,6 @@ def write_partitioned_sorted(
     write_text(to_lines(arranged, fields), path)
 
 
-def write_sorted(df: DataFrame, path: str, order: Sequence[Column], fields: Sequence[Column | str] | None = None) -> None:
-    """Write rows in a total order: reading the files in name order gives the sort order."""
-    write_text(to_lines(df.orderBy(*order), fields), path)
-
-
 def write_many(outputs: Mapping[str, tuple[DataFrame, Sequence[Column | str] | None]], root: str, shared: Sequence[DataFrame] = ()) -> dict[str, str]:
     """Store several results that share inputs, each in its own new folder under ``root``.
 

@@ -2,8 +2,12 @@
 
 import math
 
+import pytest
+from pyspark.sql import functions as F
+
 from sluice.operators import graph, text
 from sluice.operators.components import smallest_reachable
+from sluice.plans import graph_jobs
 from sluice.sources.sinks import write_text
 
 
@@ -29,3 +33,27 @@ def test_byte_order_marks_survive_files(spark, tmp_path):
     lines = ["\ufeffabc", "\ufeffabc", "x"]
     write_text(spark.createDataFrame([(line,) for line in lines], "line string").coalesce(1), str(tmp_path / "out"))
     assert sorted(r.value for r in spark.read.text(str(tmp_path / "out")).collect()) == sorted(lines)
+
+
+def skewed_edges(spark):
+    """Account 0 follows and is followed by 300 accounts, the others form a ring."""
+    hub = [(0, i) for i in range(1, 301)] + [(i, 0) for i in range(1, 301)]
+    return spark.createDataFrame(hub + [(i, i % 300 + 1) for i in range(1, 301)], "id long, fr long")
+
+
+def test_a_hub_is_spread_over_the_tasks_of_the_join(spark):
+    paths = graph.two_hop_paths(skewed_edges(spark), 12)
+    sizes = [r["count"] for r in paths.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert len(sizes) == 12 and max(sizes) < 4 * sum(sizes) / 12
+
+
+@pytest.mark.parametrize("files", [1, 3, 12])
+def test_two_hop_jobs_write_the_number_of_files_asked_for(spark, tmp_path, files):
+    lines = skewed_edges(spark).selectExpr("concat_ws('\t', id, fr) AS line")
+    write_text(lines, str(tmp_path / "in"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    graph_jobs.run_two_hop_paths(spark, files, str(tmp_path / "in"), str(tmp_path / "paths"))
+    graph_jobs.run_two_hop_distinct(spark, str(tmp_path / "in"), str(tmp_path / "distinct"), files)
+    assert len(list((tmp_path / "paths").glob("part-*"))) == files
+    assert len(list((tmp_path / "distinct").glob("part-*"))) == files
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
