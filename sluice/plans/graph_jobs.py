@@ -8,10 +8,10 @@ results in DuckDB SQL over a ``follow_lines`` view.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions.render import delimited
 from sluice.operators import graph as ops
 from sluice.session import scratch_path
 from sluice.sources.sinks import write_many, write_tsv
@@ -29,18 +29,16 @@ def load_edges(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- file jobs
 
 
-def run_edge_validation(spark: SparkSession, input_path: str, output_root: str) -> dict[str, str]:
-    """Write good records to ``good/`` and bad ones, with their raw line, to ``quarantine/``."""
+def run_edge_validation(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Write good records under ``outcome=good/`` and bad ones, with their raw line, under ``outcome=quarantine/``.
+
+    One partitioned write reads the input once and keeps nothing in memory.
+    """
     parsed = ops.parse_follow_lines(read_lines(spark, input_path), keep=("line",))
-    parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good, bad = ops.split_edges(parsed)
-        paths = {"good": f"{output_root}/good", "quarantine": f"{output_root}/quarantine"}
-        write_tsv(good, paths["good"], ["id", "fr"])
-        write_tsv(bad, paths["quarantine"], ["id", "fr", "line"])
-    finally:
-        parsed.unpersist()
-    return paths
+    good = ops.is_good()
+    rendered = F.when(good, delimited("id", "fr")).otherwise(delimited("id", "fr", "line"))
+    outcome = F.when(good, "good").otherwise("quarantine")
+    parsed.select(rendered.alias("value"), outcome.alias("outcome")).write.mode("errorifexists").partitionBy("outcome").text(output_path)
 
 
 def run_follower_report(spark: SparkSession, input_path: str, output_root: str) -> dict[str, str]:
@@ -107,11 +105,10 @@ def parse_follow_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def edge_validation(spark: SparkSession, base: str) -> DataFrame:
-    """Good and quarantined records, read back from the two outputs, with ``good`` telling which."""
-    paths = run_edge_validation(spark, _input(base), scratch_path(spark, "edge_validation"))
-    good = read_typed_tsv(spark, paths["good"], EDGE_SCHEMA).withColumn("good", F.lit(True))
-    bad = read_typed_tsv(spark, paths["quarantine"], EDGE_SCHEMA).withColumn("good", F.lit(False))
-    return good.unionByName(bad)
+    """Good and quarantined records, read back from both outputs, with ``good`` telling which."""
+    out = scratch_path(spark, "edge_validation")
+    run_edge_validation(spark, _input(base), out)
+    return ops.edge_validation(read_typed_tsv(spark, out, EDGE_SCHEMA))
 
 
 def follower_counts(spark: SparkSession, base: str) -> DataFrame:

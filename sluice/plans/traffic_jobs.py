@@ -9,7 +9,6 @@ after the tables.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,16 +86,15 @@ def run_hourly_by_download_ordered(spark: SparkSession, input_path: str, output_
     write_text(to_lines(ordered, ["pos", "ip", "hour", "upload", "download", "total"]), output_path)
 
 
-def run_flow_validation(spark: SparkSession, input_path: str, output_root: str) -> dict[str, str]:
-    """Valid records to the ``clean`` table, invalid ones with their reason to ``quarantine``."""
-    checked = ops.flow_validation(spark.read.parquet(input_path)).persist(StorageLevel.MEMORY_AND_DISK)
-    paths = {"clean": f"{output_root}/clean", "quarantine": f"{output_root}/quarantine"}
-    try:
-        checked.where("valid").drop("valid", "reason").write.mode("errorifexists").parquet(paths["clean"])
-        checked.where("NOT valid").drop("valid").write.mode("errorifexists").parquet(paths["quarantine"])
-    finally:
-        checked.unpersist()
-    return paths
+def run_flow_validation(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Store every record with its ``reason`` in one table partitioned by ``outcome``: ``clean`` or ``quarantine``.
+
+    One partitioned write reads the input once and keeps nothing in memory.
+    """
+    checked = ops.flow_validation(spark.read.parquet(input_path))
+    stored = checked.withColumn("outcome", F.when(F.col("valid"), "clean").otherwise("quarantine")).drop("valid")
+    stored.write.mode("errorifexists").partitionBy("outcome").parquet(output_path)
+    return spark.read.schema(stored.schema).parquet(output_path)
 
 
 def run_flow_dedup(spark: SparkSession, input_path: str, output_path: str) -> None:
@@ -287,11 +285,9 @@ def traffic_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def flow_validation(spark: SparkSession, base: str) -> DataFrame:
-    """Validation outcome per record, read back from the clean and quarantine tables."""
-    paths = run_flow_validation(spark, table_path(base, "flow_records"), scratch_path(spark, "flow_validation"))
-    clean = spark.read.parquet(paths["clean"]).select("seq", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
-    bad = spark.read.parquet(paths["quarantine"]).select("seq", F.lit(False).alias("valid"), "reason")
-    return clean.unionByName(bad)
+    """Validation outcome per record, read back from the clean and quarantine partitions."""
+    stored = run_flow_validation(spark, table_path(base, "flow_records"), scratch_path(spark, "flow_validation"))
+    return stored.select("seq", (F.col("outcome") == "clean").alias("valid"), "reason")
 
 
 def flow_dedup(spark: SparkSession, base: str) -> DataFrame:

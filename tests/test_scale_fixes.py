@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.operators import graph, text
+from sluice.operators import graph, text, traffic
 from sluice.operators.components import smallest_reachable
 from sluice.plans import graph_jobs
 from sluice.sources.sinks import write_text
@@ -57,3 +57,8 @@ def test_two_hop_jobs_write_the_number_of_files_asked_for(spark, tmp_path, files
     assert len(list((tmp_path / "paths").glob("part-*"))) == files
     assert len(list((tmp_path / "distinct").glob("part-*"))) == files
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_peer_estimates_of_hosts_without_known_peers(spark):
+    flows = spark.createDataFrame([("a", None), ("b", "x"), ("b", "y"), ("b", "x"), (None, "x")], "sip string, dip string")
+    assert {r.sip: round(r.est_peers) for r in traffic.approx_distinct_peers(flows).collect()} == {"a": 0, "b": 2}
