@@ -1,10 +1,12 @@
 """Quality rules whose cutoffs are certified not to reject good documents.
 
 Each rule compares one statistic with a cutoff. Candidate cutoffs are tried
-on labelled documents, per language: a cutoff may be used only if an exact
-binomial test shows, at a confidence corrected for the number of tests, that
-it rejects at most a given share of the good ones. The strictest certified
-cutoff is applied; where none is, the rule rejects nothing.
+on labelled documents, per language, from the loosest to the strictest: a
+cutoff may be used only if an exact binomial test shows that it rejects at
+most a given share of the good ones. The first failure ends a rule's series,
+so only the number of rules, not that of cutoffs, divides the allowed error.
+The strictest certified cutoff is applied; where none is, the rule rejects
+nothing.
 
 Everything here is a column expression or an aggregation.
 """
@@ -30,7 +32,8 @@ RULES = {
     "characters_per_word": [8.0, 9.0, 10.0, 12.0, 15.0, 20.0, 40.0],
 }
 # A certified cutoff rejects at most this share of good documents, and all cutoffs of a language do so with this confidence.
-MOST_FALSE_REJECTIONS = 0.005
+# The first share needs 875 good documents to certify anything; languages with fewer use the second, which needs 217.
+MOST_FALSE_REJECTIONS, MOST_WITH_FEW_LABELS = 0.005, 0.02
 CONFIDENCE = 0.95
 
 
@@ -122,7 +125,7 @@ def _log_gamma(x: Column) -> Column:
     return series - steps
 
 
-def binomial_tail(k: Column, n: Column, p: float) -> Column:
+def binomial_tail(k: Column, n: Column, p: Column) -> Column:
     """Probability of at most ``k`` hits in ``n`` draws of chance ``p``, where ``k`` is under ``n * p``; 1 elsewhere.
 
     Terms are added from the largest down. They fall faster than those of a
@@ -130,7 +133,7 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
     below the precision of a double.
     """
     k, n = k.cast("double"), n.cast("double")
-    largest = F.exp(_log_gamma(n + 1) - _log_gamma(k + 1) - _log_gamma(n - k + 1) + k * F.log(F.lit(p)) + (n - k) * F.log(F.lit(1 - p)))
+    largest = F.exp(_log_gamma(n + 1) - _log_gamma(k + 1) - _log_gamma(n - k + 1) + k * F.log(p) + (n - k) * F.log(1 - p))
     terms = F.least(k, F.ceil(10 * F.sqrt(n * p)) + 60).cast("int")
     total = F.aggregate(
         F.sequence(F.lit(0), terms),
@@ -155,7 +158,11 @@ def certified_cutoffs(rows: DataFrame, labels: DataFrame, key: str = "doc_id", l
     counts = held.groupBy("stratum").agg(F.count(F.lit(1)).alias("n"), *(F.count_if(F.col(name) > c).alias(f"k{i}") for i, (name, c) in enumerate(tried)))
     each = F.explode(F.array(*(F.struct(F.lit(name).alias("rule"), F.lit(c).alias("cutoff"), F.col(f"k{i}").alias("k")) for i, (name, c) in enumerate(tried))))
     tests = counts.select("stratum", "n", each.alias("test")).select("stratum", "n", "test.*")
-    certified = tests.where(binomial_tail(F.col("k"), F.col("n"), MOST_FALSE_REJECTIONS) <= (1 - CONFIDENCE) / len(tried))
+    error = (1 - CONFIDENCE) / len(RULES)
+    # Chosen by the number of labels alone, never by what the cutoffs reject, so the tests stay exact.
+    share = F.when(F.pow(F.lit(1 - MOST_FALSE_REJECTIONS), "n") <= error, MOST_FALSE_REJECTIONS).otherwise(MOST_WITH_FEW_LABELS)
+    # A stricter cutoff rejects no fewer documents, so what passes is always the series up to its first failure.
+    certified = tests.where(binomial_tail(F.col("k"), F.col("n"), share) <= error)
     return certified.groupBy("stratum").agg(*(F.min(F.when(F.col("rule") == name, F.col("cutoff"))).alias(f"{name}_cutoff") for name in RULES))
 
 

@@ -155,6 +155,16 @@ def test_cutoffs_are_certified_only_with_enough_good_documents(spark):
     assert [r.doc_id for r in kept.select("row.doc_id").collect()] == [2]
 
 
+def test_a_few_hundred_good_documents_certify_cutoffs(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    docs = spark.range(700).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"), F.when(F.col("id") < 216, "fr").when(F.col("id") < 433, "de").otherwise("es").alias("lang"))
+    # Three of the Spanish documents have symbols: with 267 good ones that is too many for a strict cutoff.
+    docs = docs.withColumn("text", F.when(F.col("doc_id") >= 697, F.concat("text", F.lit(" # # # #"))).otherwise(F.col("text")))
+    rows = quality_rules.statistics_table(docs)
+    cutoffs = {r.stratum: r.symbols_per_word_cutoff for r in quality_rules.certified_cutoffs(rows, docs.select("doc_id", F.lit(1).alias("quality"))).collect()}
+    assert cutoffs == {"de": 0.02, "es": 0.1}
+
+
 def test_classifier_on_held_out_documents(spark):
     rng = np.random.default_rng(0)
     texts = [" ".join(rng.choice(["tree", "house", "river", "and", "the"], 60)) if i % 2 else "zx#| " * int(rng.integers(20, 80)) for i in range(400)]
