@@ -194,6 +194,45 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     }
 
 
+# Source headers as projects write them, around made-up code.
+GNU_HEADER = """/*
+ * {} is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU {} Public License as published by
+ * the Free Software Foundation, either version {} of the License, or
+ * (at your option) any later version.
+ */
+int x;"""
+APACHE_HEADER = """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+import x"""
+MPL_HEADER = """// This Source Code Form is subject to the terms of the Mozilla Public
+// License, v. 2.0. If a copy of the MPL was not distributed with this
+// file, You can obtain one at https://mozilla.org/MPL/2.0/.
+let x"""
+
+
+@pytest.mark.parametrize(
+    "text, name",
+    [
+        (GNU_HEADER.format("This program", "General", "3"), "GPL-3.0"),
+        (GNU_HEADER.format("This program", "General", "2"), "GPL-2.0"),
+        (GNU_HEADER.format("Sluice", "Lesser General", "3"), "LGPL-3.0"),
+        (GNU_HEADER.format("This program", "Lesser General", "2.1"), "LGPL-2.1"),
+        (GNU_HEADER.format("Sluice", "Affero General", "3"), "AGPL-3.0"),
+        (APACHE_HEADER, "Apache-2.0"),
+        (MPL_HEADER, "MPL-2.0"),
+        ("// SPDX-License-Identifier: MIT\nint x;", "MIT"),
+        ("# SPDX-License-Identifier: Apache-2.0\nx = 1", "Apache-2.0"),
+        ("/* SPDX-License-Identifier: GPL-3.0-or-later */", "GPL-3.0"),
+        ("# SPDX-License-Identifier: (MIT OR ISC)", "(MIT OR ISC)"),
+        ("# SPDX-License-Identifier: NONE", None),
+        ("He lost his driving licence.\nThe software was free.", None),
+    ],
+)
+def test_licences_of_source_headers(text, name):
+    assert licenses.own_license(text, licenses.Templates(licenses.TEMPLATES))[0] == name
+
+
 def test_nearest_vectors_reach_the_promised_recall(spark):
     rng = np.random.default_rng(2)
     points = (rng.normal(size=(10, 16))[rng.integers(0, 10, 3000)] * 2 + rng.normal(size=(3000, 16))).astype(float)
