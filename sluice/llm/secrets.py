@@ -24,13 +24,16 @@ ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:
 # A greedy run is as long as it can be, so asking for its least length here drops the same matches as afterwards.
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+LEAST_CANDIDATE = 20
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_CANDIDATE},}}")
 LETTER, DIGIT = re.compile("[A-Za-z]"), re.compile("[0-9]")
 LEAST_ASSIGNED = 6
 # Dividers and numbers repeat a few characters; random strings do not.
 LEAST_DIFFERENT = 10
 # The random model must explain a string better by this factor (natural logarithm), in total and per character.
 LEAST_RATIO, LEAST_RATIO_PER_CHARACTER = 12.0, 0.5
+# Few random strings have no digit but most names do not, so those need clearer evidence; one in 250 of 20 random letters has less.
+LEAST_RATIO_WITHOUT_DIGITS = 1.5
 SMOOTHING = 0.5
 SAMPLE_DOCUMENTS = 300
 
@@ -110,20 +113,22 @@ CODES = _codes()
 
 
 def looks_random(value: str, ratios: np.ndarray) -> bool:
-    """Whether the random model explains ``value`` clearly better; keys and tokens mix many letters and digits."""
-    if len(set(value)) < LEAST_DIFFERENT or not (LETTER.search(value) and DIGIT.search(value)):
+    """Whether the random model explains ``value`` clearly better; numbers, dividers and alphabets never count."""
+    if len(set(value)) < LEAST_DIFFERENT or not LETTER.search(value):
         return False
     at = CODES[np.frombuffer(value.encode("ascii"), np.uint8)]
     each = ratios[at[:-1], at[1:]]
+    if 2 * np.count_nonzero(np.diff(at) == 1) > len(each):
+        return False
     total = float(each.sum())
-    return total >= LEAST_RATIO and total >= LEAST_RATIO_PER_CHARACTER * len(each)
+    return total >= LEAST_RATIO and total >= (LEAST_RATIO_PER_CHARACTER if DIGIT.search(value) else LEAST_RATIO_WITHOUT_DIGITS) * len(each)
 
 
 def find_secrets(text: str, ratios: np.ndarray) -> tuple[list[Span], list[Span]]:
     """``(formats, random)``: spans ``(start, end, kind)`` in code points, each list by start, then kind.
 
-    Matches of one format never overlap each other. Random strings are only
-    added where no format matches.
+    Matches of one format never overlap each other. Random strings are the
+    parts of a run that lie outside the matches.
     """
     found: list[tuple[int, int, int]] = []
     if "=" in text or ":" in text:
@@ -134,12 +139,16 @@ def find_secrets(text: str, ratios: np.ndarray) -> tuple[list[Span], list[Span]]
     found.sort()
     added, at, reached = [], 0, 0
     for m in CANDIDATE.finditer(text):
-        # Candidates come in order, so each format match is passed once: it overlaps if it starts before the end and ends after the start.
+        # Runs come in order, so each format match is passed once; it may reach into the next run.
+        start, parts = max(m.start(), reached), []
         while at < len(found) and found[at][0] < m.end():
-            reached = max(reached, found[at][2])
+            parts.append((start, found[at][0]))
+            start = max(start, found[at][2])
             at += 1
-        if reached <= m.start() and looks_random(m[0], ratios):
-            added.append((m.start(), m.end(), "random"))
+        reached = max(reached, start)
+        for a, b in [*parts, (start, m.end())]:
+            if b - a >= LEAST_CANDIDATE and looks_random(text[a:b], ratios):
+                added.append((a, b, "random"))
     return [(a, b, KINDS[k]) for a, k, b in found], added
 
 

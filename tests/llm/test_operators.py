@@ -127,6 +127,19 @@ def test_secrets(spark):
     assert clean[4] == "x [secret]" and clean[5] == "key [secret] end" and clean[6] == LINE and clean[7] is None and clean[8] == ""
 
 
+def test_random_strings_beside_formats_and_without_digits(spark):
+    # Made-up credentials.
+    token, letters = "gX7pQ2vL9sKd4Rt8WzN3bV5mC1xZ6aQe", "gXwpQzvLhsKdkRtyWzNq"
+    docs = spark.createDataFrame([(0, LINE)], "doc_id long, text string")
+    ratios = secrets.train(secrets.labelled_strings(docs))
+    digest = "0f1e2d3c4b" * 4
+    assert secrets.find_secrets(f"{digest}/{token}", ratios) == ([(0, 40, "hex")], [(40, 73, "random")])
+    assert secrets.find_secrets(f"{token}/{digest}", ratios) == ([(33, 73, "hex")], [(0, 33, "random")])
+    assert secrets.redact_text(f"{digest}/{token} {letters} end", ratios) == "[secret][secret] [secret] end"
+    for name in ["AbstractSingletonProxyFactoryBean", "abcdefghijklmnopqrstuvwxyz", "xmlHttpRequestJsonpCallback"]:
+        assert secrets.find_secrets(name, ratios) == ([], [])
+
+
 def plain_statistics(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     seen, repeated = set(), 0
