@@ -9,6 +9,7 @@ its length and its rank among the pieces of that length.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 import zlib
 from bisect import bisect_left, insort
@@ -28,6 +29,10 @@ REMEMBERED_WORDS = 1_000_000
 # Pieces of one length are ranked in groups of about this many rows.
 RANK_GROUP_ROWS = 1_000
 
+# Python's `split` takes these four for white space, but they are no Unicode white space and have token ids.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+WORD = re.compile(r"(?:\S|[\x1c-\x1f])+")
+
 PIECE_FIELDS = [("piece", "int"), ("start", "long"), ("length", "long"), ("ids_crc32", "long")]
 
 
@@ -50,7 +55,8 @@ class WordTokenizer:
 
     def ids(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        words = self._folded(text).split()
+        folded = self._folded(text)
+        words = WORD.findall(folded) if any(c in folded for c in SEPARATORS) else folded.split()
         known = self.known
         if len(known) > REMEMBERED_WORDS:
             known.clear()

@@ -64,6 +64,14 @@ def test_pieces_carry_the_library_ids_and_fill_sequences(spark):
     assert max(ends.values()) <= 64
 
 
+def test_information_separators_are_no_white_space():
+    library = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
+    with open(vocabulary("word_bpe_49k.json"), encoding="utf-8") as f:
+        words = packing.WordTokenizer(f.read())
+    for text in ["a\x1fb", "\x1c", "One\x1d two,\x1e\u2028three\x85 \u00a0four\u3000\x1f."]:
+        assert np.frombuffer(words.ids(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_plan_needs_as_few_sequences_as_best_fit_over_single_pieces():
     histogram = {37: 5, 20: 11, 13: 7, 9: 30, 2: 4, 1: 3}
     used = {s + k for length, a, b, s, each, _ in packing.plan_best_fit(histogram, 40) for k in range(-(-(b - a + 1) // each))}
