@@ -24,8 +24,12 @@ MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(
 ATTRIBUTE = re.compile(r"""(?i)(class|id|role|data-main)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Elements whose contents are not text of the page.
-RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "select", "object", "math"}
+RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "select", "object"}
+# Pages often leave these open; what follows is then text of the page again.
+OFTEN_OPEN = re.compile(r"""(?is)<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe)\b.*?(?:</\1\s*>|\Z)|<(/?)(svg|object)(?=[\s/>])((?:[^>"']|"[^"]*"|'[^']*')*)>""")
 INLINE = set("a abbr acronym b bdi bdo big button cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+# Formulas are part of the sentence around them.
+INLINE |= set("math semantics annotation annotation-xml maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover".split())
 VOID = set("area base col embed hr img input link meta param source track".split())
 # An opening tag ends an open element of these kinds, up to the nearest element that contains both.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "p": {"p"}}
@@ -52,6 +56,25 @@ PURPOSE_OF = {word: i for i, words in enumerate(PURPOSES) for word in words}
 TAG_OF = {tag: i for i, tags in enumerate(TAGS) for tag in tags}
 
 
+def _closed(html: str) -> dict[int, int]:
+    """Where the svg and object elements that have an end tag start and end, both after the tag."""
+    opened: dict[str, list[int]] = {"svg": [], "object": []}
+    ends = {}
+    for m in OFTEN_OPEN.finditer(html):
+        if m[3]:
+            starts = opened[m[3].lower()]
+            if not m[2]:
+                if not m[4].endswith("/"):
+                    starts.append(m.end())
+            elif starts:
+                ends[starts.pop()] = m.end()
+    return ends
+
+
+def _next_block(html: str, at: int) -> int:
+    return next((m.start() for m in MARKUP.finditer(html, at) if m[2] and m[2].lower() in TAG_OF), len(html))
+
+
 class Page:
     """The blocks of a page in document order; runs of text are leaves."""
 
@@ -67,6 +90,7 @@ class Page:
 
     def _parse(self, html: str) -> None:
         open_blocks, run, linked, in_link, at = [0], [], 0, False, 0
+        closed: dict[int, int] | None = None
 
         def end_run() -> None:
             nonlocal linked, in_link
@@ -91,10 +115,17 @@ class Page:
             if tag in INLINE:
                 if tag == "a":
                     in_link = not closing
+                elif tag == "mtd":
+                    run.append(" ")
                 continue
             end_run()
             if tag in RAW:
-                if not closing and not found[3].endswith("/"):
+                if closing or found[3].endswith("/"):
+                    continue
+                if tag in ("svg", "object"):
+                    closed = _closed(html) if closed is None else closed
+                    at = closed[at] if at in closed else _next_block(html, at)
+                else:
                     end = re.compile(rf"(?i)</{re.escape(tag)}\s*>").search(html, at)
                     at = end.end() if end else len(html)
                 continue

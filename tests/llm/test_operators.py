@@ -215,6 +215,16 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     }
 
 
+def test_formulas_and_text_after_open_elements_stay():
+    def texts(html):
+        return [t for t in html_text.Page(html).texts if t]
+
+    assert texts("<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p>") == ["So x=2 holds."]
+    assert texts("<div><svg><path d='a'><p>One</p><svg><text>no</text></svg><p>Two</p></div>") == ["One", "Two"]
+    assert texts("<object data=a><param name=b><p>One</p><object><p>no</p></object> Two") == ["One", "Two"]
+    assert texts("<svg><g><svg><text>no</text></svg><text>no</text></g></svg><p>One</p>") == ["One"]
+
+
 # Source headers as projects write them, around made-up code.
 GNU_HEADER = """/*
  * {} is free software: you can redistribute it and/or modify
