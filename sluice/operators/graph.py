@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.parsing import lenient_long
+from sluice.functions.tokens import WHITESPACE, tokenize
 from sluice.operators.components import smallest_reachable
 from sluice.operators.relational import Bucketed, group_to_bags, hot_keys, join_prepared, prepare_salted, release, salted_join, split_by, top_k
 from sluice.session import ensure_checkpoint_dir
@@ -95,6 +96,25 @@ def neighbour_lists(good: DataFrame) -> DataFrame:
     return group_to_bags(good, ["id"], "followers_list", ["fr"])
 
 
+def follower_statistics(edges: DataFrame, below: int = 3) -> DataFrame:
+    """``(report, user_id, fr, n)`` rows of all follower reports from one pass and one aggregation of parsed records.
+
+    ``followers`` and ``followings`` count good records per account,
+    ``outliers`` repeats the accounts with fewer than ``below`` followers, and
+    ``quarantine`` holds each different bad record with its repeats counted.
+    """
+
+    def row(report: str, user: str, fr: Column) -> Column:
+        return F.struct(F.lit(report).alias("report"), F.col(user).alias("user_id"), fr.alias("fr"))
+
+    none = F.lit(None).cast("bigint")
+    sides = F.when(is_good(), F.array(row("followers", "id", none), row("followings", "fr", none))).otherwise(F.array(row("quarantine", "id", F.col("fr"))))
+    counts = edges.select(F.inline(sides)).groupBy("report", "user_id", "fr").agg(F.count(F.lit(1)).alias("n"))
+    few = (F.col("report") == "followers") & (F.col("n") < below)
+    reports = F.when(few, F.array(F.lit("followers"), F.lit("outliers"))).otherwise(F.array("report"))
+    return counts.select(F.explode(reports).alias("report"), "user_id", "fr", "n")
+
+
 # ---------------------------------------------------------------- paths
 
 
@@ -112,6 +132,33 @@ def two_hop_paths(good: DataFrame, tasks: int | None = None) -> DataFrame:
     return joined.where(F.col("src") != F.col("dst")).select("src", "dst")
 
 
+def two_hop_paths_by_middle(good: DataFrame) -> DataFrame:
+    """``(middle, pairs, paths)``: the pairs that the self-join makes for each middle account, and those with two different ends.
+
+    Records are counted per unordered pair of accounts first. Both ends read
+    their records in and out from that, and so the paths that come back to
+    where they started; nothing is joined.
+    """
+    low, high = F.least("id", "fr").alias("low"), F.greatest("id", "fr").alias("high")
+    counts = good.groupBy(low, high).agg(F.count_if(F.col("id") <= F.col("fr")).alias("up"), F.count_if(F.col("id") > F.col("fr")).alias("down"))
+    up, down, alone = F.col("up"), F.col("down"), F.col("low") == F.col("high")
+    ends = F.when(alone, F.array(F.struct(F.col("low").alias("middle"), up.alias("n_out"), up.alias("n_in"), (up * up).alias("back")))).otherwise(
+        F.array(
+            F.struct(F.col("low").alias("middle"), up.alias("n_out"), down.alias("n_in"), (up * down).alias("back")),
+            F.struct(F.col("high").alias("middle"), down.alias("n_out"), up.alias("n_in"), (up * down).alias("back")),
+        )
+    )
+    sums = counts.select(F.inline(ends)).groupBy("middle").agg(F.sum("n_out").alias("n_out"), F.sum("n_in").alias("n_in"), F.sum("back").alias("back"))
+    made = sums.select("middle", (F.col("n_out") * F.col("n_in")).alias("pairs"), "back").where("pairs > 0")
+    return made.select("middle", "pairs", (F.col("pairs") - F.col("back")).alias("paths"))
+
+
+def edge_tokens(lines: DataFrame, column: str = "line") -> DataFrame:
+    """``(id, fr)`` as text: the first two whitespace tokens of each line, null where it has fewer."""
+    parts = tokenize(column, WHITESPACE)
+    return lines.select(column, F.get(parts, 0).alias("id"), F.get(parts, 1).alias("fr"))
+
+
 def two_hop_distinct(good: DataFrame, tasks: int | None = None) -> DataFrame:
     """Distinct ``(src, dst)`` two-hop pairs without loops; repeats are removed before the join.
 

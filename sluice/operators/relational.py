@@ -41,7 +41,7 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int = 10, rank_col: str = "
     return limited.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(rank_col), *df.columns)
 
 
-def _materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it from there from now on."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -60,7 +60,7 @@ def hot_keys(df: DataFrame, key: str) -> DataFrame:
     The rows per key are counted in one pass, pre-aggregated on the map side,
     and materialised once.
     """
-    counts = _materialize(df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_n")))
+    counts = materialize(df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_n")))
     total = counts.agg(F.sum("_n")).first()[0] or 0
     part = max(total / (PARTS_PER_TASK * _shuffle_tasks(df)), 1.0)
     return counts.where(F.col("_n") > part).select("_hot_key", F.lit(True).alias("_split_left"), F.ceil(F.col("_n") / part).cast("int").alias("_salts"))
@@ -78,7 +78,7 @@ def hot_keys_of_join(left: DataFrame, right: DataFrame, left_key: str, right_key
     sides = left.select(F.col(left_key).alias("_k"), F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
         right.select(F.col(right_key).alias("_k"), F.lit(0).alias("_l"), F.lit(1).alias("_r"))
     )
-    counts = _materialize(
+    counts = materialize(
         sides.where(F.col("_k").isNotNull()).groupBy("_k").agg(F.sum("_l").cast("double").alias("_nl"), F.sum("_r").cast("double").alias("_nr"))
     )
     work = F.col("_nl") * F.col("_nr") + F.col("_nl") + F.col("_nr")
@@ -160,7 +160,7 @@ def with_global_position(df: DataFrame, order: Sequence[Column], pos_col: str =
     counts (one row per partition, a bounded table) are broadcast.
     """
     sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    sorted_df = _materialize(sorted_df)
+    sorted_df = materialize(sorted_df)
     counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     offsets = counts.select(
         "_part",
@@ -201,7 +201,7 @@ def bucketed(df: DataFrame, keys: Sequence[str], buckets: int | None = None) ->
     try:
         arranged.write.bucketBy(buckets, *keys).option("path", scratch_path(spark, "bucketed")).saveAsTable(name)
     except AnalysisException:
-        return Bucketed(_materialize(arranged), None)
+        return Bucketed(materialize(arranged), None)
     return Bucketed(spark.table(name), name)
 
 

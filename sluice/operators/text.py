@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 
 from sluice.functions.render import map_text
 from sluice.functions.tokens import PUNCT, SPACE, WHITESPACE, before_first_tab, is_clean_word, ngrams, tokenize
-from sluice.operators.relational import top_k
+from sluice.operators.relational import materialize, top_k
 
 # Stop-word sets up to this many words are shipped to every task (broadcast);
 # larger ones are joined after counting, when each side has one row per word.
 STOP_WORD_BROADCAST_LIMIT = 1_000_000
 
+# A letter or decimal digit with the letters, combining marks and digits that directly follow it.
+LETTERS_AND_DIGITS = r"[\p{L}\p{Nd}][\p{L}\p{M}\p{Nd}]*"
+
 
 # ---------------------------------------------------------------- tokens
 
@@ -145,6 +148,13 @@ def bigram_counts(lines: DataFrame) -> DataFrame:
     return pairs(lines).groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("n"))
 
 
+def bigram_counts_case_folded(lines: DataFrame) -> DataFrame:
+    """``(w1, w2, n)``: adjacent token pairs after lower-casing each token by the full Unicode mapping."""
+    counts = bigram_counts(lines)
+    # Few distinct pairs are lower-cased, not every occurrence.
+    return counts.groupBy(F.lower("w1").alias("w1"), F.lower("w2").alias("w2")).agg(F.sum("n").alias("n"))
+
+
 def trigram_counts(lines: DataFrame) -> DataFrame:
     """``(w1, w2, w3, n)``: runs of three consecutive whitespace tokens within lines."""
     runs = _token_arrays(lines).select(F.inline(ngrams("t", 3))).select("w1", "w2", "w3")
@@ -206,25 +216,17 @@ def bigram_relative_frequency(counts: DataFrame, include_marginals: bool = True)
     """``(w1, w2, value)`` with ``value = n(w1, w2) / total(w1)``, plus marginal rows.
 
     The denominator counts a word only where it has a successor. The marginal
-    row of each ``w1`` has ``w2`` null and the raw total as ``value``. One
-    shuffle of the counted pairs by ``w1`` computes both: a single unordered
-    window gives the denominator and the smallest successor, and the pair with
-    that successor also emits the marginal row.
+    row of each ``w1`` has ``w2`` null and the raw total as ``value``. Totals
+    come from partial sums and are joined back to the pairs, so the
+    successors of a very frequent word never have to meet in one task: the
+    pairs are materialised, and the join can split or broadcast by real sizes.
     """
-    by_word = Window.partitionBy("w1")
-    framed = counts.select(
-        "w1",
-        "w2",
-        "n",
-        F.sum("n").over(by_word).alias("total"),
-        (F.col("w2") == F.min("w2").over(by_word)).alias("is_first"),
-    )
-    pair_row = F.struct(F.col("w2").alias("w2"), (F.col("n") / F.col("total")).alias("value"))
+    counts = materialize(counts.select("w1", "w2", "n"))
+    totals = bigram_marginals(counts)
+    pairs_of = counts.join(totals, "w1").select("w1", "w2", (F.col("n") / F.col("total")).alias("value"))
     if not include_marginals:
-        return framed.select("w1", pair_row["w2"].alias("w2"), pair_row["value"].alias("value"))
-    marginal_row = F.struct(F.lit(None).cast("string").alias("w2"), F.col("total").cast("double").alias("value"))
-    rows = F.when(F.col("is_first"), F.array(pair_row, marginal_row)).otherwise(F.array(pair_row))
-    return framed.select("w1", F.inline(rows))
+        return pairs_of
+    return pairs_of.unionByName(totals.select("w1", F.lit(None).cast("string").alias("w2"), F.col("total").cast("double").alias("value")))
 
 
 def bigram_pmi(counts: DataFrame, min_count: int = 5) -> DataFrame:
@@ -315,6 +317,23 @@ def corpus_summary(lines: DataFrame) -> DataFrame:
     )
 
 
+def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """``(file, rank, word, n, files, score)``: the ``k`` words that set each file apart from the others.
+
+    A word counts for more the more often the file holds it and the fewer
+    files do: ``score`` is ``n * ln(all files / files with the word)``. Words
+    that every file holds are left out, so a corpus of one file gives no rows.
+    """
+    words = F.transform(F.regexp_extract_all("line", F.lit(LETTERS_AND_DIGITS), 0), lambda t: F.lower(t))
+    counts = lines.select("file", F.explode(words).alias("word")).groupBy("file", "word").agg(F.count(F.lit(1)).alias("n"))
+    all_files = lines.select(F.count_distinct("file")).scalar()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files")).where(F.col("files") < all_files)
+    scored = counts.join(spread, "word").withColumn("score", F.round(F.col("n") * F.log(all_files / F.col("files")), 6))
+    ranked = Window.partitionBy("file").orderBy(F.desc("score"), F.asc("word"))
+    # Spark cuts to k rows per file before the shuffle.
+    return scored.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select("file", "rank", "word", "n", "files", "score")
+
+
 # ---------------------------------------------------------------- sketches
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.parsing import full_match
-from sluice.functions.time import epoch_day_of_hour, epoch_hour, epoch_seconds, epoch_week_of_day, utc_date
+from sluice.functions.time import epoch_day_of_hour, epoch_hour, epoch_seconds, epoch_week_of_day, floor_div, utc_date
 from sluice.operators.relational import top_k, with_global_position
 
 # Capture-line pattern (the whole line must match). An endpoint is a dotted
@@ -261,6 +261,50 @@ def flow_dedup(flows: DataFrame) -> DataFrame:
     )
 
 
+def trusted_flows(checked: DataFrame) -> DataFrame:
+    """The 13 fields of valid records from :func:`flow_validation`, each group of re-exports once."""
+    return checked.where("valid").select(*FLOW_FIELDS).distinct()
+
+
+def sustained_bandwidth(flows: DataFrame, sample_s: int = 300, left_out: float = 0.05) -> DataFrame:
+    """``(ip, week, upload_p95, download_p95, bits_per_second)`` by which links are sized and billed.
+
+    A week is cut into samples of ``sample_s`` seconds; those without records
+    count as 0. Each direction leaves out its busiest share of all samples
+    and takes the largest one left. An address has at most 2,016 samples a
+    week, which is all that is ever sorted together.
+    """
+    week_s = 7 * 24 * 3600
+    skipped = int(week_s // sample_s * left_out)
+    sides = F.array(
+        F.struct(F.col("sip").alias("ip"), F.col("netbyte").alias("up"), F.lit(0).cast("bigint").alias("down")),
+        F.struct(F.col("dip").alias("ip"), F.lit(0).cast("bigint").alias("up"), F.col("netbyte").alias("down")),
+    )
+    samples = flows.select(floor_div("ts", sample_s).alias("sample"), F.inline(sides)).groupBy("ip", "sample").agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
+    by_week = samples.groupBy("ip", floor_div(F.col("sample") * sample_s, week_s).alias("week"))
+
+    def largest_left(name: str) -> Column:
+        return F.coalesce(F.get(F.sort_array(F.collect_list(name), asc=False), skipped), F.lit(0))
+
+    kept = by_week.agg(largest_left("up").alias("upload_p95"), largest_left("down").alias("download_p95"))
+    return kept.withColumn("bits_per_second", F.greatest("upload_p95", "download_p95") * 8 / F.lit(sample_s))
+
+
+def capture_flow_reconciliation(packets: DataFrame, flows: DataFrame) -> DataFrame:
+    """``(day, ip, capture_bytes, flow_bytes, diff)``: bytes sent per address and day by either source.
+
+    A side without a record for that day and address is null, unlike one that
+    sent 0 bytes. Re-exported flows count once. Both sides are summed in one
+    aggregation, so neither has to be joined to the other.
+    """
+    sent = matched(packets).select(F.col("date").alias("day"), endpoint_address("src").alias("ip"), F.coalesce("bytes", F.lit(0)).alias("capture_bytes"), F.lit(None).cast("bigint").alias("flow_bytes"))
+    day = F.date_from_unix_date(epoch_day_of_hour(epoch_hour("ts")).cast("int")).cast("string")
+    exported = flows.where("ts IS NOT NULL AND sip IS NOT NULL").select(*FLOW_FIELDS).distinct()
+    exported = exported.select(day.alias("day"), F.col("sip").alias("ip"), F.lit(None).cast("bigint").alias("capture_bytes"), F.coalesce("netbyte", F.lit(0)).alias("flow_bytes"))
+    sums = sent.unionByName(exported).groupBy("day", "ip").agg(F.sum("capture_bytes").alias("capture_bytes"), F.sum("flow_bytes").alias("flow_bytes"))
+    return sums.withColumn("diff", F.coalesce("flow_bytes", F.lit(0)) - F.coalesce("capture_bytes", F.lit(0)))
+
+
 def late_flow_summary(flows: DataFrame, late_after_s: int = 3600) -> DataFrame:
     """Per UTC export date: records, late records, records without ts, and the largest delay."""
     delay = epoch_seconds("exported_at") - F.col("ts")
@@ -286,6 +330,12 @@ def port_traffic_daily(flows: DataFrame) -> DataFrame:
     return flows.groupBy(day.alias("day"), "dport").agg(F.count(F.lit(1)).alias("flows"), F.sum("netbyte").alias("bytes"))
 
 
+def flow_bytes_by_port_pair(flows: DataFrame) -> DataFrame:
+    """``(day, sport, dport, flows, bytes)``."""
+    day = epoch_day_of_hour(epoch_hour("ts"))
+    return flows.groupBy(day.alias("day"), "sport", "dport").agg(F.count(F.lit(1)).alias("flows"), F.sum("netbyte").alias("bytes"))
+
+
 def host_pair_bytes(flows: DataFrame) -> DataFrame:
     """``(sip, dip, flows, bytes)``."""
     return flows.groupBy("sip", "dip").agg(F.count(F.lit(1)).alias("flows"), F.sum("netbyte").alias("bytes"))

@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions.parsing import lenient_long
 from sluice.functions.render import delimited
 from sluice.operators import graph as ops
 from sluice.session import scratch_path
-from sluice.sources.sinks import write_many, write_tsv
+from sluice.sources.sinks import with_file_index, write_text, write_tsv
 from sluice.sources.tables import follow_lines, table_path
-from sluice.sources.text import EDGE_SCHEMA, read_lines, read_text_lines, read_typed_tsv
+from sluice.sources.text import EDGE_SCHEMA, parse_typed_tsv, read_lines, read_text_lines, read_typed_tsv
 
 HUB_ACCOUNT = 1000042
 
@@ -44,21 +45,15 @@ def run_edge_validation(spark: SparkSession, input_path: str, output_path: str)
 def run_follower_report(spark: SparkSession, input_path: str, output_root: str) -> dict[str, str]:
     """Follower statistics: follower counts, following counts and low-follower outliers from one load.
 
-    Bad records go to ``quarantine/``. The good records and the follower
-    counts are persisted while the outputs are written, so the input is read
-    and parsed once for all of them.
+    All outputs are written at once, each into its folder ``report=<name>``
+    under the new folder ``output_root``, as ``user_id<TAB>n`` lines. The
+    input is read once and nothing is cached. Different bad records go to
+    ``report=quarantine`` as ``id<TAB>fr<TAB>n``.
     """
-    parsed = load_edges(spark, input_path)
-    good, bad = ops.split_edges(parsed)
-    good = good.select("id", "fr")
-    followers = ops.follower_counts(good)
-    outputs = {
-        "followers": (followers, ["id", "followers"]),
-        "followings": (ops.following_counts(good), ["fr", "followings"]),
-        "outliers": (ops.low_follower_outliers(followers), ["id", "followers"]),
-        "quarantine": (bad, ["id", "fr"]),
-    }
-    return write_many(outputs, output_root, shared=[parsed, followers])
+    rows = ops.follower_statistics(load_edges(spark, input_path))
+    rendered = F.when(F.col("report") == "quarantine", delimited("user_id", "fr", "n")).otherwise(delimited("user_id", "n"))
+    rows.select(rendered.alias("value"), "report").write.mode("errorifexists").partitionBy("report").text(output_root)
+    return {name: f"{output_root}/report={name}" for name in ("followers", "followings", "outliers", "quarantine")}
 
 
 def run_two_hop_paths(spark: SparkSession, num_files: int | None, input_path: str, output_path: str) -> None:
@@ -78,6 +73,20 @@ def run_two_hop_distinct(spark: SparkSession, input_path: str, output_path: str,
     write_tsv(ops.two_hop_distinct(good, num_files), output_path, ["src", "dst"])
 
 
+def run_two_hop_edge_files(spark: SparkSession, num_files: int, input_path: str, output_path: str) -> None:
+    """Distinct two-step paths of a whitespace-separated edge list as ``src<TAB>dst`` lines in ``num_files`` files of even size.
+
+    Ids are text: ``7`` and ``07`` differ. The output folder must be new. Lines
+    with fewer than two tokens are set aside in ``<output_path>_set_aside``.
+    The paths are found in as many tasks as their number calls for; only
+    their last shuffle, which also removes repeats, has one task per file.
+    """
+    edges = ops.edge_tokens(read_lines(spark, input_path))
+    paths = ops.two_hop_paths(ops.distinct_edges(ops.good_edges(edges))).distinct()
+    write_tsv(paths.repartition(num_files, "src", "dst"), output_path, ["src", "dst"])
+    write_text(edges.where(~ops.is_good()).select("line"), f"{output_path.rstrip('/')}_set_aside")
+
+
 def run_follower_counts_tsv(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Write follower counts as ``id<TAB>followers`` lines into a new folder."""
     good = ops.good_edges(load_edges(spark, input_path))
@@ -128,10 +137,10 @@ def low_follower_outliers(spark: SparkSession, base: str) -> DataFrame:
 
 def follower_report(spark: SparkSession, base: str) -> DataFrame:
     """The three stored reports read back and labelled ``followers``, ``followings`` and ``outliers``."""
-    paths = run_follower_report(spark, _input(base), scratch_path(spark, "follower_report"))
-    schema = [("user_id", "bigint"), ("n", "bigint")]
-    parts = [read_typed_tsv(spark, paths[r], schema).select(F.lit(r).alias("report"), "user_id", "n") for r in ("followers", "followings", "outliers")]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    root = scratch_path(spark, "follower_report")
+    run_follower_report(spark, _input(base), root)
+    rows = spark.read.text(root).where(F.col("report") != "quarantine").select("report", F.split("value", "\t", -1).alias("f"))
+    return rows.select("report", lenient_long(F.get("f", 0)).alias("user_id"), lenient_long(F.get("f", 1)).alias("n"))
 
 
 def two_hop_paths(spark: SparkSession, base: str) -> DataFrame:
@@ -148,6 +157,18 @@ def two_hop_distinct(spark: SparkSession, base: str) -> DataFrame:
     return read_typed_tsv(spark, out, [("src", "bigint"), ("dst", "bigint")])
 
 
+def two_hop_edge_files(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct two-step paths over text ids, written to 20 files and read back with the file each came from."""
+    out = scratch_path(spark, "two_hop_edge_files")
+    run_two_hop_edge_files(spark, 20, _input(base), out)
+    return parse_typed_tsv(with_file_index(read_text_lines(spark, out)), [("src", "string"), ("dst", "string")], keep=("file_index",))
+
+
+def two_hop_paths_by_middle(spark: SparkSession, base: str) -> DataFrame:
+    """Two-step paths through each middle account, to size the self-join before running it."""
+    return ops.two_hop_paths_by_middle(_good(spark, base))
+
+
 def distinct_edges(spark: SparkSession, base: str) -> DataFrame:
     """The set of distinct good follower records."""
     return ops.distinct_edges(_good(spark, base))
@@ -289,3 +310,16 @@ SELECT f.id, f.followers::BIGINT AS followers, coalesce(b.followed_back, 0)::BIG
        coalesce(b.followed_back, 0) / f.followers AS ratio
 FROM f LEFT JOIN b USING (id)
 """
+
+TWO_HOP_PATHS_BY_MIDDLE_SQL = f"""
+WITH {_EDGES_CTE}
+SELECT a.fr AS middle, count(*)::BIGINT AS pairs, count(*) FILTER (WHERE a.id <> b.fr)::BIGINT AS paths
+FROM good a JOIN good b ON a.fr = b.id GROUP BY a.fr
+"""
+
+# The paths alone: which file holds which one is open.
+TWO_HOP_EDGE_PATHS_SQL = r"""
+WITH t AS (SELECT regexp_extract_all(line, '[^ \t\n\r\f]+') AS t FROM follow_lines),
+e AS (SELECT DISTINCT t[1] AS a, t[2] AS b FROM t WHERE len(t) >= 2)
+SELECT DISTINCT x.a AS src, y.b AS dst FROM e x JOIN e y ON x.b = y.a WHERE x.a <> y.b
+"""

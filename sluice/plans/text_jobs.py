@@ -67,15 +67,11 @@ def run_bigram_stripes(spark: SparkSession, num_files: int | None, input_path: s
 def run_bigram_relative_frequency(spark: SparkSession, num_files: int | None, input_path: str, output_path: str) -> None:
     """Order-inversion job: ``w1 w2<TAB>value`` lines; all rows of one ``w1`` share a file, marginal first.
 
-    The counted pairs are partitioned by ``w1`` into the output files once;
-    the per-word window runs on that partitioning and the files are written
-    from it without another shuffle.
+    Only this layout of the files brings the rows of one word together; the
+    frequencies themselves are worked out in tasks of even size.
     """
-    counts = _in_files(ops.bigram_counts(read_lines(spark, input_path)), num_files, "w1")
-    rel = ops.bigram_relative_frequency(counts)
-    write_partitioned_sorted(
-        rel, output_path, num_files, ["w1"], [F.asc("w1"), F.asc_nulls_first("w2")], [pair_text("w1", "w2"), "value"], partitioned=True
-    )
+    rel = ops.bigram_relative_frequency(ops.bigram_counts(read_lines(spark, input_path)))
+    write_partitioned_sorted(rel, output_path, num_files, ["w1"], [F.asc("w1"), F.asc_nulls_first("w2")], [pair_text("w1", "w2"), "value"])
 
 
 def run_bigram_counts_partitioned(spark: SparkSession, num_files: int, input_path: str, output_path: str) -> None:
@@ -285,6 +281,21 @@ def stop_word_share(spark: SparkSession, base: str) -> DataFrame:
     return ops.stop_word_share(_lines(spark, base, ["file", "line"]), load_stop_words(spark, base))
 
 
+def file_keywords(spark: SparkSession, base: str) -> DataFrame:
+    """For each file the ten words that set it apart from the rest of the corpus."""
+    return ops.file_keywords(_lines(spark, base, ["file", "line"]))
+
+
+def word_count_by_file(spark: SparkSession, base: str) -> DataFrame:
+    """Occurrences of each whitespace token in each file."""
+    return ops.word_files(_lines(spark, base, ["file", "line"])).select("file", "word", "n")
+
+
+def bigram_counts_case_folded(spark: SparkSession, base: str) -> DataFrame:
+    """Adjacent pair counts in which upper- and lower-case forms of a token are the same word."""
+    return ops.bigram_counts_case_folded(_lines(spark, base))
+
+
 # ---------------------------------------------------------------- SQL statements of the same results
 
 _WS = r"'[^ \t\n\r\f]+'"
@@ -442,3 +453,19 @@ SELECT f.file, coalesce(tokens, 0)::BIGINT AS tokens, coalesce(stop_tokens, 0)::
        CASE WHEN coalesce(tokens, 0) > 0 THEN stop_tokens / tokens END AS share
 FROM files f LEFT JOIN agg USING (file)
 """
+
+WORD_COUNT_BY_FILE_SQL = f"""
+WITH w AS (SELECT file, unnest({_TOKENS}) AS word FROM corpus_lines)
+SELECT file, word, count(*)::BIGINT AS n FROM w GROUP BY file, word
+"""
+
+# DuckDB lower-cases code point by code point, so only the words are compared that this suits.
+FILE_KEYWORDS_SQL = r"""
+WITH w AS (SELECT file, lower(unnest(regexp_extract_all(line, '[\p{L}\p{Nd}][\p{L}\p{M}\p{Nd}]*'))) AS word FROM corpus_lines),
+c AS (SELECT file, word, count(*) AS n FROM w GROUP BY file, word),
+d AS (SELECT word, count(*) AS files FROM c GROUP BY word),
+s AS (SELECT file, word, n, files, round(n * ln((SELECT count(DISTINCT file) FROM corpus_lines) / files), 6) AS score FROM c JOIN d USING (word)
+      WHERE files < (SELECT count(DISTINCT file) FROM corpus_lines)),
+r AS (SELECT *, row_number() OVER (PARTITION BY file ORDER BY score DESC, word) AS rank FROM s)
+SELECT file, rank::INTEGER AS rank, word, n::BIGINT AS n, files::BIGINT AS files, score FROM r WHERE rank <= 10
+"""

@@ -13,12 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.parsing import lenient_cast
+from sluice.functions.time import epoch_day_of_hour, epoch_week_of_day, utc_date
 from sluice.operators import traffic as ops
 from sluice.session import scratch_path
 from sluice.sources.sinks import to_lines, write_text, write_tsv
 from sluice.sources.tables import flow_records, packet_lines, spread, table_path
 from sluice.sources.text import FLOW_SCHEMA, read_lines, read_typed_tsv
 
+TRAFFIC_TABLE_SCHEMA = "grain string, week bigint, ip string, period bigint, upload bigint, download bigint, total bigint"
+
+
 def load_flows(spark: SparkSession, path: str) -> DataFrame:
     """Flow records under the declared 13-field schema, from a Parquet table or TSV text files."""
     if path.rstrip("/").endswith(".parquet"):
@@ -102,6 +106,31 @@ def run_flow_dedup(spark: SparkSession, input_path: str, output_path: str) -> No
     ops.flow_dedup(spark.read.parquet(input_path)).write.mode("errorifexists").parquet(output_path)
 
 
+def run_clean_traffic_load(spark: SparkSession, input_path: str, output_root: str) -> dict[str, str]:
+    """Load raw flow exports into trusted tables; a repeated load changes nothing.
+
+    Rejected records go with their reason to ``quarantine``, partitioned by
+    export date. The others, each re-export once, are summarised per address
+    in ``traffic``, partitioned by grain (``hourly``, ``daily``, ``weekly``)
+    and epoch week. A load replaces exactly the partitions that its input has
+    records for. The input therefore has to hold all records of the weeks
+    (and all rejects of the dates) it touches, as re-exports can only be
+    recognised beside their first export.
+    """
+    checked = ops.flow_validation(spread(spark.read.parquet(input_path)))
+    paths = {name: f"{output_root.rstrip('/')}/{name}" for name in ("quarantine", "traffic")}
+    rejected = checked.where(~F.col("valid")).drop("valid").withColumn("export_date", utc_date("exported_at"))
+    hourly = ops.traffic_hourly(ops.trusted_flows(checked))
+    daily = ops.traffic_daily(hourly)
+    weekly = ops.traffic_weekly(daily)
+    grains = [("hourly", hourly, "hour", epoch_week_of_day(epoch_day_of_hour("hour"))), ("daily", daily, "day", epoch_week_of_day("day")), ("weekly", weekly, "week", F.col("week"))]
+    parts = [df.select(F.lit(grain).alias("grain"), "ip", F.col(period).alias("period"), "upload", "download", "total", week.alias("week")) for grain, df, period, week in grains]
+    traffic = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    for rows, path, keys in ((rejected, paths["quarantine"], ["export_date"]), (traffic, paths["traffic"], ["grain", "week"])):
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+    return paths
+
+
 def run_flow_tsv(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Store flow records as 13-field tab-separated text."""
     write_tsv(load_flows(spark, input_path), output_path, [n for n, _ in FLOW_SCHEMA])
@@ -297,6 +326,28 @@ def flow_dedup(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out).select("seq", "copies")
 
 
+def clean_traffic_load(spark: SparkSession, base: str) -> DataFrame:
+    """Trusted hourly, daily and weekly traffic per address, read back from the loaded tables."""
+    paths = run_clean_traffic_load(spark, table_path(base, "flow_records"), scratch_path(spark, "clean_traffic_load"))
+    stored = spark.read.schema(TRAFFIC_TABLE_SCHEMA).parquet(paths["traffic"])
+    return stored.select("grain", "ip", "period", "upload", "download", "total")
+
+
+def sustained_bandwidth(spark: SparkSession, base: str) -> DataFrame:
+    """The 95th-percentile bandwidth of each address per week over trusted records."""
+    return ops.sustained_bandwidth(ops.trusted_flows(ops.flow_validation(_flows(spark, base))))
+
+
+def capture_flow_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Bytes each address sent per day by the capture and by the flow exports, to find what one of them missed."""
+    return ops.capture_flow_reconciliation(_packets(spark, base), _flows(spark, base))
+
+
+def flow_bytes_by_port_pair(spark: SparkSession, base: str) -> DataFrame:
+    """Flows and bytes per source and destination port per epoch day."""
+    return ops.flow_bytes_by_port_pair(_flows(spark, base, ["ts", "sport", "dport", "netbyte"]))
+
+
 def late_flow_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per export date: records, late records, records without a time and the largest delay."""
     return ops.late_flow_summary(_flows(spark, base, ["exported_at", "ts"]))
@@ -538,3 +589,41 @@ SELECT p.date, TRY_CAST(regexp_extract(l.line, '^\\d+-\\d+-\\d+ (\\d{{2}}):', 1)
 FROM parsed p JOIN packet_lines l USING (line_id)
 WHERE p.src IS NOT NULL GROUP BY 1, 2, 3
 """
+
+FLOW_BYTES_BY_PORT_PAIR_SQL = """
+SELECT floor(floor(ts / 3600) / 24)::BIGINT AS day, sport, dport, count(*)::BIGINT AS flows, sum(netbyte)::BIGINT AS bytes
+FROM flow_records GROUP BY ALL
+"""
+
+_TRUSTED_CTE = f"""
+checked AS ({FLOW_VALIDATION_SQL}),
+kept AS (
+  SELECT DISTINCT ts, sport, dport, sip, dip, l3proto, l4proto, flags, phypkt, netpkt, overhead, phybyte, netbyte
+  FROM flow_records WHERE seq IN (SELECT seq FROM checked WHERE valid)),
+sides AS (SELECT sip AS ip, ts, netbyte AS up, 0 AS down FROM kept UNION ALL SELECT dip, ts, 0, netbyte FROM kept)
+"""
+
+CLEAN_TRAFFIC_LOAD_SQL = f"""
+WITH {_TRUSTED_CTE},
+grains AS (SELECT * FROM (VALUES ('hourly', 3600), ('daily', 86400), ('weekly', 604800)) AS g(grain, seconds))
+SELECT grain, ip, floor(ts / seconds)::BIGINT AS period, sum(up)::BIGINT AS upload, sum(down)::BIGINT AS download, (sum(up) + sum(down))::BIGINT AS total
+FROM sides, grains GROUP BY ALL
+"""
+
+SUSTAINED_BANDWIDTH_SQL = f"""
+WITH {_TRUSTED_CTE},
+samples AS (SELECT ip, floor(ts / 300)::BIGINT AS sample, sum(up) AS up, sum(down) AS down FROM sides GROUP BY ALL),
+weeks AS (
+  SELECT ip, floor(sample / 2016)::BIGINT AS week, coalesce(list(up ORDER BY up DESC)[101], 0)::BIGINT AS upload_p95,
+         coalesce(list(down ORDER BY down DESC)[101], 0)::BIGINT AS download_p95
+  FROM samples GROUP BY ALL)
+SELECT *, greatest(upload_p95, download_p95) * 8 / 300 AS bits_per_second FROM weeks
+"""
+
+CAPTURE_FLOW_RECONCILIATION_SQL = f"""
+WITH {_PACKETS_CTE},
+c AS (SELECT date AS day, regexp_extract(src, '^(.*)\\.[0-9]+$', 1) AS ip, sum(coalesce(bytes, 0))::BIGINT AS capture_bytes FROM parsed WHERE src IS NOT NULL GROUP BY ALL),
+d AS (SELECT DISTINCT ts, sport, dport, sip, dip, l3proto, l4proto, flags, phypkt, netpkt, overhead, phybyte, netbyte FROM flow_records),
+f AS (SELECT strftime(make_timestamp(ts * 1000000), '%Y-%m-%d') AS day, sip AS ip, sum(coalesce(netbyte, 0))::BIGINT AS flow_bytes FROM d WHERE ts IS NOT NULL AND sip IS NOT NULL GROUP BY ALL)
+SELECT day, ip, capture_bytes, flow_bytes, coalesce(flow_bytes, 0) - coalesce(capture_bytes, 0) AS diff FROM c FULL JOIN f USING (day, ip)
+"""

@@ -7,9 +7,8 @@ an existing folder fails.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,43 +42,27 @@ def write_tsv(df: DataFrame, path: str, fields: Sequence[Column | str] | None =
 
 
 def write_partitioned_sorted(
-    df: DataFrame,
-    path: str,
-    num_files: int | None,
-    keys: Sequence[str],
-    sort_by: Sequence[Column | str],
-    fields: Sequence[Column | str] | None = None,
-    partitioned: bool = False,
+    df: DataFrame, path: str, num_files: int | None, keys: Sequence[str], sort_by: Sequence[Column | str], fields: Sequence[Column | str] | None = None
 ) -> None:
-    """Write at most ``num_files`` files; all rows of one key share a file and each file is sorted.
+    """Write at most ``num_files`` files (as many as suit the data if None); all rows of one key share a file and each file is sorted.
 
     There is no global order: rows are hash-partitioned on ``keys`` and each
-    partition is sorted on ``sort_by`` before it is rendered. Pass
-    ``partitioned=True`` when ``df`` already comes from
-    ``repartition(num_files, *keys)`` with only partition-preserving steps
-    after it, so no second shuffle is added.
+    partition is sorted on ``sort_by`` before it is rendered.
     """
-    arranged = (df if partitioned else df.repartition(num_files, *keys)).sortWithinPartitions(*sort_by)
-    write_text(to_lines(arranged, fields), path)
+    dealt = df.repartition(*keys) if num_files is None else df.repartition(num_files, *keys)
+    write_text(to_lines(dealt.sortWithinPartitions(*sort_by), fields), path)
 
 
-def write_many(outputs: Mapping[str, tuple[DataFrame, Sequence[Column | str] | None]], root: str, shared: Sequence[DataFrame] = ()) -> dict[str, str]:
-    """Store several results that share inputs, each in its own new folder under ``root``.
+def with_file_index(lines: DataFrame) -> DataFrame:
+    """Add ``file_index``, which numbers the files that lines were read from 0, 1, ... in the order of their names.
 
-    The shared parents are persisted for the duration of the writes so that
-    the common input is read and computed once, then released.
+    One row per file is ranked, then broadcast: the list is as long as the
+    number of files written.
     """
-    for df in shared:
-        df.persist(StorageLevel.MEMORY_AND_DISK)
-    paths = {}
-    try:
-        for name, (df, fields) in outputs.items():
-            paths[name] = f"{root.rstrip('/')}/{name}"
-            write_tsv(df, paths[name], fields)
-    finally:
-        for df in shared:
-            df.unpersist()
-    return paths
+    named = lines.select(*lines.columns, F.col("_metadata.file_path").alias("_file"))
+    files = named.select("_file").distinct()
+    indexed = files.select("_file", (F.row_number().over(Window.orderBy("_file")) - 1).cast("int").alias("file_index"))
+    return named.join(F.broadcast(indexed), "_file").select("file_index", *lines.columns)
 
 
 def with_file_positions(lines: DataFrame) -> DataFrame:

@@ -35,8 +35,8 @@ def test_two_hop_and_report_commands(spark, tmp_path):
     main(["two-hop-paths", "2", str(src), str(tmp_path / "paths")])
     assert sorted(read_lines(tmp_path / "paths")) == ["1\t4", "1\t4", "2\t3", "2\t5"]
     main(["follower-report", str(src), str(tmp_path / "report")])
-    assert sorted(read_lines(tmp_path / "report" / "outliers")) == ["2\t2", "3\t1", "6\t1"]
-    assert sorted(read_lines(tmp_path / "report" / "quarantine")) == ["\t8", "7\t"]
+    assert sorted(read_lines(tmp_path / "report" / "report=outliers")) == ["2\t2", "3\t1", "6\t1"]
+    assert sorted(read_lines(tmp_path / "report" / "report=quarantine")) == ["\t8\t1", "7\t\t1"]
 
 
 def test_bytes_by_source_command(spark, tmp_path):

@@ -3,10 +3,10 @@
 import pytest
 
 import oracle
-from sluice.plans import graph_jobs, text_jobs, traffic_jobs
+from sluice.plans import cohesion_jobs, graph_jobs, text_jobs, timeline_jobs, traffic_jobs
 from sluice.streaming import jobs as streaming_jobs
 
-MODULES = [text_jobs, graph_jobs, traffic_jobs, streaming_jobs]
+MODULES = [text_jobs, graph_jobs, cohesion_jobs, traffic_jobs, timeline_jobs, streaming_jobs]
 
 
 def cases():
