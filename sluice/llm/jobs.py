@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import byte_bpe, chat, html_text, near_duplicates, packing, quality_classifier, quality_rules, secrets, vectors
+from sluice.llm import byte_bpe, chat, even_packing, html_text, near_duplicates, packing, quality_classifier, quality_rules, secrets, vectors
 from sluice.sources.tables import read_table
 
 
@@ -76,3 +76,9 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
 def chat_conversations(spark: SparkSession, base: str) -> DataFrame:
     """Chat text of every logged conversation that no other one continues."""
     return chat.format_conversations(read_table(spark, base, "conversations"))
+
+
+def pack_evenly(spark: SparkSession, base: str, vocabulary: str | None = None, capacity: int = 4096) -> DataFrame:
+    """Every document's token pieces in sequences of even size that need no padding."""
+    docs = read_table(spark, base, "documents", ["doc_id", "text"])
+    return even_packing.pack_evenly(docs, _vocabulary(vocabulary, "word_bpe_49k.json"), capacity)
