@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import byte_bpe, chat, even_packing, html_text, near_duplicates, packing, quality_classifier, quality_rules, secrets, vectors
+from sluice.llm import byte_bpe, chat, even_packing, html_text, near_duplicates, packing, quality_classifier, quality_rules, secrets, token_alignment, vectors
 from sluice.sources.tables import read_table
 
 
@@ -82,3 +82,9 @@ def pack_evenly(spark: SparkSession, base: str, vocabulary: str | None = None, c
     """Every document's token pieces in sequences of even size that need no padding."""
     docs = read_table(spark, base, "documents", ["doc_id", "text"])
     return even_packing.pack_evenly(docs, _vocabulary(vocabulary, "word_bpe_49k.json"), capacity)
+
+
+def align_tokenizers(spark: SparkSession, base: str, ranks: str | None = None, pieces: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary line up in every document."""
+    docs = read_table(spark, base, "documents", ["doc_id", "text"])
+    return token_alignment.aligned(docs, _vocabulary(ranks, "byte_bpe_50k.tiktoken"), _vocabulary(pieces, "piece_bpe_32k.model"))
