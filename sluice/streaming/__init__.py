@@ -1 +1 @@
-"""Streaming jobs and stored tables that batches are merged into exactly once."""
+"""Streaming jobs and repeatable batch merges."""

@@ -1,15 +1,21 @@
 """Continuously maintained results over tables that arrive as streams of files.
 
-Each job reads its input with Structured Streaming, processes every
-micro-batch with ``foreachBatch`` and merges the batch into a stored
-:class:`~sluice.streaming.tables.SnapshotTable`. The streaming checkpoint
-records which files form which batch before the batch runs; the snapshot
-table ignores a batch it has already committed. A stopped job restarted on
-the same folders therefore neither loses nor repeats input.
-
-Layout under a job's ``root`` folder: ``checkpoint/`` (stream progress),
-``table/`` (the maintained result) and, where a job sets records aside,
-``quarantine/`` or ``late/`` (one folder per batch).
+Running totals live in Structured Streaming's own state, which its checkpoint
+restores after a stop. Each micro-batch writes the totals it changed to its
+own partition ``totals/batch=<id>``. A batch that is run again after a failure
+has the same id and the same files, so it replaces that partition by the same
+rows: nothing is lost or counted twice. The current value of a key is the one
+of the latest batch that changed it, so a batch costs what it changes, not
+what the table holds. Records that are set aside go to a second query's file
+sink over the same source.
+
+Layout under a job's ``root`` folder: ``checkpoint/`` (progress and state),
+``totals/`` and, where a job sets records aside, ``quarantine/`` or ``late/``
+with ``checkpoint-aside/``. For state larger than memory set
+``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
+
+Batch merges store each batch's own sums in the partition of that batch and
+add them up when read, so they too can be repeated and come in any order.
 
 The ``(spark, base)`` query functions at the end run a job over a whole
 table with an available-now trigger and return the stored result.
@@ -18,9 +24,8 @@ table with an available-now trigger and return the stored result.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,27 +34,19 @@ from sluice.functions.time import epoch_hour, epoch_seconds, utc_date
 from sluice.operators import graph as graph_ops
 from sluice.operators import text as text_ops
 from sluice.operators import traffic as traffic_ops
-from sluice.session import ensure_checkpoint_dir, scratch_path
+from sluice.session import scratch_path
 from sluice.sources.tables import table_path
-from sluice.streaming.tables import BatchLog, SnapshotTable, add_measures
 
-WORD_COUNT_SCHEMA = "word string, n bigint"
-FOLLOWER_COUNT_SCHEMA = "id bigint, followers bigint"
-SOURCE_BYTES_SCHEMA = "src string, bytes bigint"
-HOURLY_SCHEMA = "ip string, hour bigint, upload bigint, download bigint"
-FRONTIER_SCHEMA = "frontier double"
+WORD_TOTALS = "word string, n bigint"
+FOLLOWER_TOTALS = "id bigint, followers bigint"
+SOURCE_TOTALS = "src string, bytes bigint"
+HOURLY_TOTALS = "ip string, hour bigint, closes timestamp, upload bigint, download bigint, exported double"
 
 # A record is kept by the streaming hourly summary only if it was exported
 # no later than this many seconds after the end of its hour.
 HOUR_GRACE_S = 7200
-
-
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
-
+# How far behind the latest export a file may be and still be counted.
+LATE_FILES_S = 86_400
 
 # Schemas of the inputs, for landing folders that are still empty when a stream starts.
 SOURCE_SCHEMAS = {
@@ -64,6 +61,13 @@ SOURCE_SCHEMAS = {
 }
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None, schema: str | None = None) -> DataFrame:
     """A streaming DataFrame over the Parquet files at ``path`` (a folder or a single file).
 
@@ -77,239 +81,219 @@ def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(source)
 
 
-def _start(stream: DataFrame, root: str, handle: Callable[[DataFrame, int], None], available_now: bool, name: str) -> StreamingQuery:
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            handle(batch, batch_id)
-        finally:
-            batch.unpersist()
+class Job:
+    """The streaming queries of one job: its totals and, where it sets records aside, those."""
 
-    writer = stream.writeStream.queryName(f"{name}-{os.path.basename(root.rstrip('/'))}").foreachBatch(run)
-    writer = writer.option("checkpointLocation", f"{root}/checkpoint")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    def __init__(self, *queries: StreamingQuery) -> None:
+        self.queries = queries
 
+    def awaitTermination(self) -> None:
+        """Wait until every query has ended; the first failure is raised."""
+        for query in self.queries:
+            query.awaitTermination()
 
-# ---------------------------------------------------------------- word count
 
+def _write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
-def start_word_count(spark: SparkSession, source: str, root: str, available_now: bool = True, max_files_per_trigger: int | None = None, schema: str | None = None) -> StreamingQuery:
-    """Keep ``word, n`` over whitespace tokens of the lines arriving under ``source``."""
-    table = SnapshotTable(spark, f"{root}/table", WORD_COUNT_SCHEMA)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = text_ops.word_count(batch.select("line"))
-        table.apply(batch_id, lambda prev: add_measures(prev, counts, ["word"], ["n"]))
+def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    schema = f"{schema}, batch bigint"
+    return spark.read.schema(schema).parquet(path) if _is_dir(spark, path) else spark.createDataFrame([], schema)
 
-    return _start(read_stream(spark, source, max_files_per_trigger, schema), root, handle, available_now, "word_count")
 
+def _trigger(available_now: bool) -> dict:
+    return {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
 
-def word_count_table(spark: SparkSession, root: str) -> DataFrame:
-    """The stored word counts of a word-count stream."""
-    return SnapshotTable(spark, f"{root}/table", WORD_COUNT_SCHEMA).read()
 
+def _keep_totals(totals: DataFrame, root: str, available_now: bool) -> StreamingQuery:
+    """Run an aggregation of a stream and store what each batch changes."""
+    writer = totals.writeStream.outputMode("update").foreachBatch(lambda rows, batch_id: _write_batch(rows, f"{root}/totals", batch_id))
+    return writer.option("checkpointLocation", f"{root}/checkpoint").trigger(**_trigger(available_now)).start()
 
-# ---------------------------------------------------------------- follower counts
 
+def _set_aside(rows: DataFrame, root: str, name: str, available_now: bool) -> StreamingQuery:
+    writer = rows.writeStream.outputMode("append").format("parquet").option("path", f"{root}/{name}")
+    return writer.option("checkpointLocation", f"{root}/checkpoint-aside").trigger(**_trigger(available_now)).start()
 
-def merge_follower_batch(spark: SparkSession, root: str, lines: DataFrame, batch_id: int) -> bool:
-    """Merge one batch of raw follower records into the stored follower counts.
 
-    Bad records (either id missing) go to ``quarantine/``; good ones are
-    counted per account and added to ``table/``. Applying a batch id twice
-    has no further effect.
-    """
-    parsed = graph_ops.parse_follow_lines(lines, keep=("line",))
-    good, bad = graph_ops.split_edges(parsed)
-    BatchLog(spark, f"{root}/quarantine", "line string, id bigint, fr bigint").write(batch_id, bad.select("line", "id", "fr"))
-    counts = graph_ops.follower_counts(good)
-    return SnapshotTable(spark, f"{root}/table", FOLLOWER_COUNT_SCHEMA).apply(
-        batch_id, lambda prev: add_measures(prev, counts, ["id"], ["followers"])
-    )
+def current_totals(spark: SparkSession, root: str, schema: str, keys: Sequence[str]) -> DataFrame:
+    """The latest totals of each key that a stream has stored under ``root``."""
+    rows = _read_batches(spark, f"{root}/totals", schema)
+    values = [c for c in rows.columns if c not in (*keys, "batch")]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("v")).select(*keys, "v.*")
 
 
-def start_follower_counts(spark: SparkSession, source: str, root: str, available_now: bool = True, max_files_per_trigger: int | None = None, schema: str | None = None) -> StreamingQuery:
-    """Keep follower counts over follower records arriving under ``source``, quarantining bad ones."""
+# ---------------------------------------------------------------- word count
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_follower_batch(spark, root, batch.select("line"), batch_id)
 
-    return _start(read_stream(spark, source, max_files_per_trigger, schema), root, handle, available_now, "follower_counts")
+def start_word_count(spark: SparkSession, source: str, root: str, available_now: bool = True, max_files_per_trigger: int | None = None, schema: str | None = None) -> Job:
+    """Keep ``word, n`` over whitespace tokens of the lines arriving under ``source``."""
+    lines = read_stream(spark, source, max_files_per_trigger, schema)
+    return Job(_keep_totals(text_ops.word_count(lines), root, available_now))
 
 
-def follower_counts_table(spark: SparkSession, root: str) -> DataFrame:
-    """The stored follower counts of a follower-count stream or of batch merges."""
-    return SnapshotTable(spark, f"{root}/table", FOLLOWER_COUNT_SCHEMA).read()
+def word_count_table(spark: SparkSession, root: str) -> DataFrame:
+    """The current word counts of a word-count stream."""
+    return current_totals(spark, root, WORD_TOTALS, ["word"])
 
 
-# ---------------------------------------------------------------- bytes by source
+# ---------------------------------------------------------------- follower counts
+
+
+def start_follower_counts(spark: SparkSession, source: str, root: str, available_now: bool = True, max_files_per_trigger: int | None = None, schema: str | None = None) -> Job:
+    """Keep follower counts over follower records arriving under ``source``; bad ones go to ``quarantine/``."""
+    parsed = graph_ops.parse_follow_lines(read_stream(spark, source, max_files_per_trigger, schema), keep=("line",))
+    good, bad = graph_ops.split_edges(parsed)
+    return Job(_keep_totals(graph_ops.follower_counts(good), root, available_now), _set_aside(bad, root, "quarantine", available_now))
+
+
+def follower_counts_table(spark: SparkSession, root: str) -> DataFrame:
+    """The current follower counts of a follower-count stream."""
+    return current_totals(spark, root, FOLLOWER_TOTALS, ["id"])
 
 
-def start_bytes_by_source(spark: SparkSession, source: str, root: str, available_now: bool = True, max_files_per_trigger: int | None = None, schema: str | None = None) -> StreamingQuery:
-    """Keep bytes per source endpoint over capture lines arriving under ``source``.
+def merge_follower_batch(root: str, lines: DataFrame, batch_id: int) -> None:
+    """Merge one batch of raw follower records into the follower counts stored under ``root``.
 
-    Lines that do not match the capture pattern go to ``quarantine/`` and
-    never enter the totals.
+    Good records are counted per account into the batch's own partition of
+    ``counts/``, bad ones go to that of ``quarantine/``. Applying a batch
+    again replaces both, so it never counts twice, whatever came in between.
     """
-    table = SnapshotTable(spark, f"{root}/table", SOURCE_BYTES_SCHEMA)
-    quarantine = BatchLog(spark, f"{root}/quarantine", "line_id bigint, line string")
+    good, bad = graph_ops.split_edges(graph_ops.parse_follow_lines(lines, keep=("line",)))
+    _write_batch(bad, f"{root}/quarantine", batch_id)
+    _write_batch(graph_ops.follower_counts(good), f"{root}/counts", batch_id)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = traffic_ops.parse_packet_log(batch.select("line_id", "line"), keep=("line",))
-        quarantine.write(batch_id, parsed.where(F.col("src").isNull()).select("line_id", "line"))
-        totals = traffic_ops.bytes_by_source(traffic_ops.matched(parsed))
-        table.apply(batch_id, lambda prev: add_measures(prev, totals, ["src"], ["bytes"]))
 
-    return _start(read_stream(spark, source, max_files_per_trigger, schema), root, handle, available_now, "bytes_by_source")
+def merged_follower_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Follower counts over all merged batches."""
+    return _read_batches(spark, f"{root}/counts", FOLLOWER_TOTALS).groupBy("id").agg(F.sum("followers").alias("followers"))
+
+
+# ---------------------------------------------------------------- bytes by source
+
+
+def start_bytes_by_source(spark: SparkSession, source: str, root: str, available_now: bool = True, max_files_per_trigger: int | None = None, schema: str | None = None) -> Job:
+    """Keep bytes per source endpoint over capture lines arriving under ``source``; unmatched lines go to ``quarantine/``."""
+    parsed = traffic_ops.parse_packet_log(read_stream(spark, source, max_files_per_trigger, schema), keep=("line",))
+    totals = traffic_ops.bytes_by_source(traffic_ops.matched(parsed))
+    unmatched = parsed.where(F.col("src").isNull()).select("line_id", "line")
+    return Job(_keep_totals(totals, root, available_now), _set_aside(unmatched, root, "quarantine", available_now))
 
 
 def bytes_by_source_table(spark: SparkSession, root: str) -> DataFrame:
-    """The stored bytes per source endpoint of a capture stream."""
-    return SnapshotTable(spark, f"{root}/table", SOURCE_BYTES_SCHEMA).read()
+    """The current bytes per source endpoint of a capture stream."""
+    return current_totals(spark, root, SOURCE_TOTALS, ["src"])
 
 
 # ---------------------------------------------------------------- hourly traffic
 
 
-def directed_hourly(flows: DataFrame, by: tuple[Column | str, ...] = ()) -> DataFrame:
-    """``(*by, ip, hour, upload, download)`` per address and hour; null netbyte counts as 0, null ip is skipped."""
-    hour = epoch_hour("ts")
-    nb = F.coalesce(F.col("netbyte"), F.lit(0))
+def _directed(flows: DataFrame, *keep: Column | str) -> DataFrame:
+    """Each flow as upload of its source and as download of its destination; null netbyte counts as 0, null ip is skipped."""
+    nb, none = F.coalesce(F.col("netbyte"), F.lit(0)), F.lit(0).cast("bigint")
     sides = F.array(
-        F.struct(F.col("sip").alias("ip"), nb.alias("up"), F.lit(0).cast("bigint").alias("down")),
-        F.struct(F.col("dip").alias("ip"), F.lit(0).cast("bigint").alias("up"), nb.alias("down")),
+        F.struct(F.col("sip").alias("ip"), nb.alias("up"), none.alias("down")),
+        F.struct(F.col("dip").alias("ip"), none.alias("up"), nb.alias("down")),
     )
-    rows = flows.select(*by, hour.alias("hour"), F.inline(sides)).where(F.col("ip").isNotNull())
-    keys = [F.col(b) if isinstance(b, str) else b for b in by]
-    return rows.groupBy(*keys, "ip", "hour").agg(F.sum("up").alias("upload"), F.sum("down").alias("download"))
+    return flows.select(*keep, epoch_hour("ts").alias("hour"), F.inline(sides)).where(F.col("ip").isNotNull())
 
 
-def _hour_close(hour: Column) -> Column:
+def _closes(hour: Column) -> Column:
+    """Epoch seconds after whose export an hour can no longer change."""
     return (hour + 1) * 3600 + HOUR_GRACE_S
 
 
-def start_hourly_traffic(spark: SparkSession, source: str, root: str, available_now: bool = True, max_files_per_trigger: int | None = None, schema: str | None = None) -> StreamingQuery:
+def start_hourly_traffic(spark: SparkSession, source: str, root: str, available_now: bool = True, max_files_per_trigger: int | None = None, schema: str | None = None) -> Job:
     """Hourly upload and download per address over flow records arriving in export order.
 
     A record is dropped to ``late/`` when its ``ts`` is null or it was
-    exported more than two hours after the end of its hour. Open hours live
-    in ``open/``. The export frontier (largest ``exported_at`` seen) is kept
-    in ``frontier/``; since records arrive in export order, an hour whose
-    deadline is before the frontier can no longer change, and it is emitted
-    once to ``final/``.
+    exported more than two hours after the end of its hour. An hour leaves
+    the state when it can no longer change, even if files are up to a day out
+    of order. That follows from a watermark on the hours' closing times; the
+    few records from the future must not move it, so their hours never close.
     """
-    open_hours = SnapshotTable(spark, f"{root}/open", HOURLY_SCHEMA)
-    frontier = SnapshotTable(spark, f"{root}/frontier", FRONTIER_SCHEMA)
-    final = BatchLog(spark, f"{root}/final", HOURLY_SCHEMA)
-    late = BatchLog(spark, f"{root}/late", "seq bigint, ts bigint, exported_at timestamp")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        hour = epoch_hour("ts")
-        exported = epoch_seconds("exported_at")
-        dropped = F.col("ts").isNull() | (exported > _hour_close(hour))
-        late.write(batch_id, batch.where(dropped).select("seq", "ts", "exported_at"))
-        kept = directed_hourly(batch.where(~dropped))
-        batch_front = batch.select(F.max(exported).alias("f"))
-        previous_front = frontier.read(before=batch_id)
-        new_front = previous_front.select(F.col("frontier").alias("f")).unionByName(batch_front).select(F.max("f").alias("frontier"))
-        front_value = new_front.first()["frontier"]
-        merged = add_measures(open_hours.read(before=batch_id), kept, ["ip", "hour"], ["upload", "download"])
-        closed = _hour_close(F.col("hour")) < F.lit(front_value) if front_value is not None else F.lit(False)
-        merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            final.write(batch_id, merged.where(closed))
-            open_hours.apply(batch_id, lambda prev: merged.where(~closed))
-            frontier.apply(batch_id, lambda prev: new_front)
-        finally:
-            merged.unpersist()
-
-    return _start(read_stream(spark, source, max_files_per_trigger, schema), root, handle, available_now, "hourly_traffic")
-
-
-def hourly_traffic_table(spark: SparkSession, root: str) -> DataFrame:
-    """Emitted hours plus the hours still open, with totals."""
-    rows = BatchLog(spark, f"{root}/final", HOURLY_SCHEMA).read().unionByName(SnapshotTable(spark, f"{root}/open", HOURLY_SCHEMA).read())
-    return rows.select("ip", "hour", "upload", "download", (F.col("upload") + F.col("download")).alias("total"))
-
-
-def merge_hourly_traffic_batch(spark: SparkSession, root: str, flows: DataFrame, batch_id: int) -> bool:
-    """Add one batch of flow records into the stored hourly traffic table keyed by ``(ip, hour)``."""
-    return merge_hourly_totals(spark, root, directed_hourly(flows.where(F.col("ts").isNotNull())), batch_id)
-
-
-def merge_hourly_totals(spark: SparkSession, root: str, totals: DataFrame, batch_id: int) -> bool:
-    """Add per-(ip, hour) upload and download totals of one batch into the stored table, once per batch id."""
-    return SnapshotTable(spark, f"{root}/table", HOURLY_SCHEMA).apply(
-        batch_id, lambda prev: add_measures(prev, totals, ["ip", "hour"], ["upload", "download"])
+    flows = read_stream(spark, source, max_files_per_trigger, schema)
+    exported, closes = epoch_seconds("exported_at"), _closes(epoch_hour("ts"))
+    dropped = F.coalesce(exported > closes, F.lit(True))
+    late = flows.where(dropped).select("seq", "ts", "exported_at")
+    timed = flows.where(~dropped).withColumn("closes", F.when(F.col("ts") <= exported, F.timestamp_seconds(closes)))
+    # An hour closes at most three hours after the export of a record in it.
+    timed = timed.withWatermark("closes", f"{3600 + HOUR_GRACE_S + LATE_FILES_S} seconds")
+    totals = _directed(timed, "closes", exported.alias("exported")).groupBy("ip", "hour", "closes").agg(
+        F.sum("up").alias("upload"), F.sum("down").alias("download"), F.max("exported").alias("exported")
     )
+    return Job(_keep_totals(totals, root, available_now), _set_aside(late, root, "late", available_now))
 
 
-def upsert_hourly_by_export_date(spark: SparkSession, flows: DataFrame, root: str) -> DataFrame:
-    """Apply each UTC export date's records as one batch, in date order, and return the stored table.
+def _summed_hours(rows: DataFrame) -> DataFrame:
+    summed = rows.groupBy("ip", "hour").agg(F.sum("upload").alias("upload"), F.sum("download").alias("download"))
+    return summed.withColumn("total", F.col("upload") + F.col("download"))
 
-    The flows are scanned once: per-(export date, ip, hour) totals are
-    computed in one aggregation and materialised, and each date's slice of
-    them is merged in date order. The batch id is the date as ``yyyymmdd``,
-    so a rerun after a failure skips the dates already applied. Only the list
-    of export dates (one row per calendar day) is brought to the driver.
-    """
-    dated = flows.where(F.col("ts").isNotNull()).withColumn("export_date", utc_date("exported_at"))
-    totals = directed_hourly(dated, by=("export_date",))
-    ensure_checkpoint_dir(spark)
-    totals = totals.checkpoint(eager=True)
-    dates = [r[0] for r in totals.select("export_date").distinct().orderBy("export_date").collect()]
-    for d in dates:
-        batch = totals.where(F.col("export_date") == F.lit(d)).drop("export_date")
-        merge_hourly_totals(spark, root, batch, int(d.strftime("%Y%m%d")))
-    return hourly_traffic_summary(spark, root)
 
+def hourly_traffic_table(spark: SparkSession, root: str, final: bool = False) -> DataFrame:
+    """Current totals per address and hour; with ``final`` only of hours that can no longer change."""
+    rows = current_totals(spark, root, HOURLY_TOTALS, ["ip", "hour", "closes"])
+    if final:
+        latest = rows.agg(F.max("exported").alias("latest"))
+        rows = rows.join(F.broadcast(latest), _closes(F.col("hour")) < F.col("latest"))
+    return _summed_hours(rows)
 
-def hourly_traffic_summary(spark: SparkSession, root: str) -> DataFrame:
-    """The stored hourly traffic table of the daily merges, with totals."""
-    rows = SnapshotTable(spark, f"{root}/table", HOURLY_SCHEMA).read()
-    return rows.select("ip", "hour", "upload", "download", (F.col("upload") + F.col("download")).alias("total"))
 
+def merge_hourly_traffic(flows: DataFrame, root: str) -> None:
+    """Merge flow records into the hourly traffic stored under ``root``, by UTC export date.
+
+    ``flows`` holds all records of one or more export dates. Their sums per
+    address and hour replace the partitions of these dates, so a date can be
+    loaded again after a failure, and in any order. Records without ``ts``
+    are left out.
+    """
+    rows = _directed(flows.where(F.col("ts").isNotNull()), utc_date("exported_at").alias("export_date"))
+    sums = rows.groupBy("export_date", "ip", "hour").agg(F.sum("up").alias("upload"), F.sum("down").alias("download"))
+    sums.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("export_date").parquet(root)
 
-# ---------------------------------------------------------------- queries
 
+def merged_hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly traffic per address over all merged export dates."""
+    return _summed_hours(spark.read.schema("ip string, hour bigint, upload bigint, download bigint, export_date date").parquet(root))
 
-def _run(query: StreamingQuery) -> None:
-    query.awaitTermination()
+
+# ---------------------------------------------------------------- queries
 
 
 def streaming_word_count(spark: SparkSession, base: str) -> DataFrame:
-    """Word counts maintained by a stream over the corpus table, read from the stored table."""
+    """Word counts maintained by a stream over the corpus table."""
     root = scratch_path(spark, "streaming_word_count")
-    _run(start_word_count(spark, table_path(base, "corpus_lines"), root))
+    start_word_count(spark, table_path(base, "corpus_lines"), root).awaitTermination()
     return word_count_table(spark, root)
 
 
 def streaming_follower_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Follower counts maintained by a stream over the follower records, read from the stored table."""
+    """Follower counts maintained by a stream over the follower records."""
     root = scratch_path(spark, "streaming_follower_counts")
-    _run(start_follower_counts(spark, table_path(base, "follow_lines"), root))
+    start_follower_counts(spark, table_path(base, "follow_lines"), root).awaitTermination()
     return follower_counts_table(spark, root)
 
 
 def streaming_bytes_by_source(spark: SparkSession, base: str) -> DataFrame:
     """Bytes per source endpoint maintained by a stream over the capture lines."""
     root = scratch_path(spark, "streaming_bytes_by_source")
-    _run(start_bytes_by_source(spark, table_path(base, "packet_lines"), root))
+    start_bytes_by_source(spark, table_path(base, "packet_lines"), root).awaitTermination()
     return bytes_by_source_table(spark, root)
 
 
 def streaming_hourly_traffic(spark: SparkSession, base: str) -> DataFrame:
     """Hourly traffic per address maintained by a stream over the flow records, late records dropped."""
     root = scratch_path(spark, "streaming_hourly_traffic")
-    _run(start_hourly_traffic(spark, table_path(base, "flow_records"), root))
+    start_hourly_traffic(spark, table_path(base, "flow_records"), root).awaitTermination()
     return hourly_traffic_table(spark, root)
 
 
 def traffic_hourly_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Hourly traffic per address built by merging each export date's records into a stored table."""
-    flows = spark.read.parquet(table_path(base, "flow_records")).select("exported_at", "ts", "sip", "dip", "netbyte")
-    return upsert_hourly_by_export_date(spark, flows, scratch_path(spark, "traffic_hourly_upsert"))
+    root = scratch_path(spark, "traffic_hourly_upsert")
+    merge_hourly_traffic(spark.read.parquet(table_path(base, "flow_records")).select("exported_at", "ts", "sip", "dip", "netbyte"), root)
+    return merged_hourly_traffic(spark, root)
 
 
 # ---------------------------------------------------------------- SQL statements of the same results

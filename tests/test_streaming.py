@@ -1,17 +1,15 @@
-"""Streaming jobs: results equal the batch result, across restarts and repeated batches."""
+"""Streaming jobs and batch merges: results equal plain counts over all rows, across restarts, late files and repeated batches."""
 
+import datetime
 import glob
 import os
-import uuid
+from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sluice.operators import graph as graph_ops
-from sluice.operators import text as text_ops
-from sluice.plans import traffic_jobs
 from sluice.streaming import jobs
-from sluice.streaming.tables import SnapshotTable, add_measures
 
 
 def write_parts(df, folder, parts, order):
@@ -25,121 +23,109 @@ def write_parts(df, folder, parts, order):
         os.rename(written, f"{folder}/part{p:03d}.parquet")
 
 
-def same(a, b):
-    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+def in_two_runs(start, spark, df, tmp_path, order, late=(2,)):
+    """Run a stream over four files, stopped half-way; the files numbered in ``late`` come only after the restart."""
+    src, staged, root = tmp_path / "src", tmp_path / "staged", str(tmp_path / "root")
+    write_parts(df, str(src), 4, order)
+    staged.mkdir()
+    for wave in ([p for p in (1, 2, 3) if p not in late], [*late, 4]):
+        for p in wave:
+            (src / f"part{p:03d}.parquet").rename(staged / f"part{p:03d}.parquet")
+        start(spark, str(staged), root, max_files_per_trigger=1).awaitTermination()
+    start(spark, str(staged), root).awaitTermination()  # nothing new
+    return root
 
 
-def test_word_count_survives_restart(spark, small, tmp_path):
+def test_word_count(spark, small, tmp_path):
     lines = spark.read.parquet(f"{small}/corpus_lines.parquet")
-    src = tmp_path / "src"
-    write_parts(lines, str(src), 4, "line_id")
-    staged = tmp_path / "staged"
-    staged.mkdir()
-    root = str(tmp_path / f"wc-{uuid.uuid4().hex}")
-    for p in ("part001.parquet", "part002.parquet"):
-        (src / p).rename(staged / p)
-    jobs.start_word_count(spark, str(staged), root, max_files_per_trigger=1).awaitTermination()
-    partial = jobs.word_count_table(spark, root)
-    assert partial.agg(F.sum("n")).first()[0] < text_ops.tokens(lines).count()
-    for p in ("part003.parquet", "part004.parquet"):
-        (src / p).rename(staged / p)
-    jobs.start_word_count(spark, str(staged), root, max_files_per_trigger=1).awaitTermination()
-    assert same(jobs.word_count_table(spark, root), text_ops.word_count(lines))
-
-
-def test_follower_counts_stream_quarantines_bad_records(spark, odd, tmp_path):
+    root = in_two_runs(jobs.start_word_count, spark, lines, tmp_path, "line_id")
+    expected = Counter(w for r in lines.collect() for w in r.line.replace("\t", " ").replace("\f", " ").split(" ") if w)
+    assert {r.word: r.n for r in jobs.word_count_table(spark, root).collect()} == expected
+
+
+def plain_edge(line):
+    parts = [p.strip(" ") for p in line.split("\t")][:2]
+    ids = [int(p) if p.lstrip("-").isdecimal() and p.isascii() and p.count("-") <= 1 and abs(int(p)) < 2**63 else None for p in parts]
+    return (*ids, None)[:2]
+
+
+def test_follower_counts_set_bad_records_aside(spark, odd, tmp_path):
     lines = spark.read.parquet(f"{odd}/follow_lines.parquet").withColumn("k", F.monotonically_increasing_id())
-    src = str(tmp_path / "src")
-    write_parts(lines, src, 3, "k")
-    root = str(tmp_path / "fc")
-    jobs.start_follower_counts(spark, src, root, max_files_per_trigger=1).awaitTermination()
-    parsed = graph_ops.parse_follow_lines(lines)
-    expected = graph_ops.follower_counts(graph_ops.good_edges(parsed))
-    assert same(jobs.follower_counts_table(spark, root), expected)
-    quarantined = spark.read.parquet(f"{root}/quarantine/*")
-    assert quarantined.count() == parsed.where(F.col("id").isNull() | F.col("fr").isNull()).count()
-
-
-def test_repeated_batch_is_applied_once(spark, tmp_path):
-    root = str(tmp_path / "t")
-    table = SnapshotTable(spark, root, "k string, n bigint")
-    batch = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n bigint")
-    assert table.apply(0, lambda prev: add_measures(prev, batch, ["k"], ["n"]))
-    assert table.apply(1, lambda prev: add_measures(prev, batch, ["k"], ["n"]))
-    assert not table.apply(1, lambda prev: add_measures(prev, batch, ["k"], ["n"]))
-    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 2), ("b", 4)]
-
-
-def test_hourly_stream_emits_closed_hours_and_matches_batch_rule(spark, small, tmp_path):
-    flows = spark.read.parquet(f"{small}/flow_records.parquet")
-    src = str(tmp_path / "src")
-    write_parts(flows, src, 5, "seq")
-    root = str(tmp_path / "ht")
-    jobs.start_hourly_traffic(spark, src, root, max_files_per_trigger=1).awaitTermination()
-    got = jobs.hourly_traffic_table(spark, root)
-    hour = F.floor(F.col("ts") / 3600)
-    kept = flows.where(F.col("ts").isNotNull() & (F.unix_micros("exported_at") / 1e6 <= (hour + 1) * 3600 + jobs.HOUR_GRACE_S))
-    expected = jobs.directed_hourly(kept).withColumn("total", F.col("upload") + F.col("download"))
-    assert same(got, expected)
-    final = spark.read.parquet(f"{root}/final/*")
-    assert final.count() > 0
-    assert final.groupBy("ip", "hour").count().where("count > 1").count() == 0
-
-
-def test_daily_upsert_equals_whole_table(spark, small, tmp_path):
-    flows = spark.read.parquet(f"{small}/flow_records.parquet")
-    got = jobs.upsert_hourly_by_export_date(spark, flows, str(tmp_path / "up"))
-    again = jobs.upsert_hourly_by_export_date(spark, flows, str(tmp_path / "up"))
-    expected = jobs.directed_hourly(flows.where(F.col("ts").isNotNull())).withColumn("total", F.col("upload") + F.col("download"))
-    assert same(got, expected) and same(again, expected)
-    assert traffic_jobs is not None
+    root = in_two_runs(jobs.start_follower_counts, spark, lines, tmp_path, "k")
+    edges = [plain_edge(r.line) for r in lines.collect()]
+    good = [e for e in edges if None not in e]
+    assert {r.id: r.followers for r in jobs.follower_counts_table(spark, root).collect()} == Counter(i for i, _ in good)
+    assert spark.read.parquet(f"{root}/quarantine").count() == len(edges) - len(good)
 
 
-def test_capture_stream_sets_unmatched_lines_aside(spark, odd, tmp_path):
-    from sluice.operators import traffic as traffic_ops
+def test_capture_bytes_set_unmatched_lines_aside(spark, odd, tmp_path):
+    import re
 
     lines = spark.read.parquet(f"{odd}/packet_lines.parquet")
-    src = str(tmp_path / "src")
-    write_parts(lines, src, 3, "line_id")
-    root = str(tmp_path / "bytes")
-    jobs.start_bytes_by_source(spark, src, root, max_files_per_trigger=1).awaitTermination()
-    parsed = traffic_ops.parse_packet_log(lines)
-    expected = traffic_ops.bytes_by_source(traffic_ops.matched(parsed))
-    assert same(jobs.bytes_by_source_table(spark, root), expected)
-    quarantined = spark.read.parquet(f"{root}/quarantine/*")
-    assert same(quarantined.select("line_id"), parsed.where(F.col("src").isNull()).select("line_id"))
-
+    root = in_two_runs(jobs.start_bytes_by_source, spark, lines, tmp_path, "line_id")
+    end = r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,5}"
+    matches = {r.line_id: re.fullmatch(rf"(\d+-\d+-\d+).+\s({end}).+\s({end}).+length\s+(\d+)", r.line, re.ASCII | re.DOTALL) for r in lines.collect()}
+    expected = Counter()
+    for m in matches.values():
+        if m:
+            expected[m[2]] += int(m[4])
+    assert {r.src: r.bytes for r in jobs.bytes_by_source_table(spark, root).collect()} == expected
+    assert {r.line_id for r in spark.read.parquet(f"{root}/quarantine").collect()} == {i for i, m in matches.items() if not m}
+
+
+def plain_hours(rows, kept):
+    sums = {}
+    for r in rows:
+        if kept(r):
+            for ip, side in ((r.sip, 0), (r.dip, 1)):
+                if ip is not None:
+                    sums.setdefault((ip, r.ts // 3600), [0, 0])[side] += r.netbyte or 0
+    return {(ip, hour, up, down, up + down) for (ip, hour), (up, down) in sums.items()}
+
+
+def exported(r):
+    return (r.exported_at.replace(tzinfo=datetime.UTC) - datetime.datetime(1970, 1, 1, tzinfo=datetime.UTC)) / datetime.timedelta(seconds=1)
+
+
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_hourly_traffic(spark, request, scale, tmp_path):
+    flows = spark.read.parquet(f"{request.getfixturevalue(scale)}/flow_records.parquet")
+    root = in_two_runs(jobs.start_hourly_traffic, spark, flows, tmp_path, "exported_at", late=())
+    rows = flows.collect()
+    in_time = [r for r in rows if r.ts is not None and exported(r) <= (r.ts // 3600 + 1) * 3600 + 7200]
+    found = {tuple(r) for r in jobs.hourly_traffic_table(spark, root).collect()}
+    assert found == plain_hours(in_time, lambda r: True)
+    assert spark.read.parquet(f"{root}/late").count() == len(rows) - len(in_time)
+    closed = {tuple(r) for r in jobs.hourly_traffic_table(spark, root, final=True).collect()}
+    last = max(map(exported, in_time))
+    assert closed == {r for r in found if (r[1] + 1) * 3600 + 7200 < last}
+
+
+def test_records_from_the_future_close_no_hours(spark, tmp_path):
+    # Made-up flows; the second one claims to be from a year ahead.
+    at = datetime.datetime(2025, 2, 3, 0, 30)
+    t0 = 1738540800
+    rows = [(i, at + datetime.timedelta(hours=h), t0 + 3600 * h + d, "a", "b", 1) for i, (h, d) in enumerate([(0, 5), (1, 31_536_000), (2, 9), (50, 0), (100, 1), (101, -3600)])]
+    flows = spark.createDataFrame(rows, "seq bigint, exported_at timestamp, ts bigint, sip string, dip string, netbyte bigint")
+    root = in_two_runs(jobs.start_hourly_traffic, spark, flows, tmp_path, "seq", late=())
+    assert jobs.hourly_traffic_table(spark, root).agg(F.sum("total")).first()[0] == 12
+
+
+def test_export_dates_merge_in_any_order_and_repeatedly(spark, small, tmp_path):
+    flows = spark.read.parquet(f"{small}/flow_records.parquet")
+    root, late = str(tmp_path / "hours"), F.col("exported_at") >= "2025-02-15"
+    for batch in (flows.where(late), flows.where(~late), flows.where(late)):
+        jobs.merge_hourly_traffic(batch, root)
+    found = {tuple(r) for r in jobs.merged_hourly_traffic(spark, root).collect()}
+    assert found == plain_hours(flows.collect(), lambda r: r.ts is not None)
 
-def test_batch_interrupted_after_its_side_output_counts_once(spark, tmp_path):
-    from sluice.streaming.tables import BatchLog
 
+def test_follower_batches_merge_in_any_order_and_repeatedly(spark, tmp_path):
     # Made-up follower records, one of them malformed.
-    batch = spark.createDataFrame([("1\t2",), ("1\t3",), ("x\t4",), ("2\t1",)], "line string")
-    root = str(tmp_path / "fc")
-    parsed = graph_ops.parse_follow_lines(batch, keep=("line",))
-    bad = parsed.where(F.col("id").isNull() | F.col("fr").isNull())
-    # The side output of batch 0 was written, then the run stopped before the table.
-    BatchLog(spark, f"{root}/quarantine", "line string, id bigint, fr bigint").write(0, bad.select("line", "id", "fr"))
-    assert jobs.merge_follower_batch(spark, root, batch, 0)
-    assert not jobs.merge_follower_batch(spark, root, batch, 0)
-    assert sorted(tuple(r) for r in jobs.follower_counts_table(spark, root).collect()) == [(1, 2), (2, 1)]
-    assert spark.read.parquet(f"{root}/quarantine/*").count() == 1
-
-
-def test_hourly_stream_survives_restart(spark, small, tmp_path):
-    flows = spark.read.parquet(f"{small}/flow_records.parquet")
-    src = tmp_path / "src"
-    write_parts(flows, str(src), 4, "seq")
-    staged = tmp_path / "staged"
-    staged.mkdir()
-    root = str(tmp_path / "ht")
-    for p in ("part001.parquet", "part002.parquet"):
-        (src / p).rename(staged / p)
-    jobs.start_hourly_traffic(spark, str(staged), root, max_files_per_trigger=1).awaitTermination()
-    for p in ("part003.parquet", "part004.parquet"):
-        (src / p).rename(staged / p)
-    jobs.start_hourly_traffic(spark, str(staged), root, max_files_per_trigger=1).awaitTermination()
-    hour = F.floor(F.col("ts") / 3600)
-    kept = flows.where(F.col("ts").isNotNull() & (F.unix_micros("exported_at") / 1e6 <= (hour + 1) * 3600 + jobs.HOUR_GRACE_S))
-    expected = jobs.directed_hourly(kept).withColumn("total", F.col("upload") + F.col("download"))
-    assert same(jobs.hourly_traffic_table(spark, root), expected)
+    batches = {1: ["1\t2", "x\t4"], 3: ["1\t3"], 2: ["1\t5", "2\t1"]}
+    root = str(tmp_path / "counts")
+    assert jobs.merged_follower_counts(spark, root).count() == 0
+    for batch_id in (1, 3, 2, 3, 1):
+        jobs.merge_follower_batch(root, spark.createDataFrame([(x,) for x in batches[batch_id]], "line string"), batch_id)
+    assert {tuple(r) for r in jobs.merged_follower_counts(spark, root).collect()} == {(1, 3), (2, 1)}
+    assert spark.read.parquet(f"{root}/quarantine").count() == 1
