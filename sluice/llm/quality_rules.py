@@ -1,12 +1,12 @@
 """Quality rules whose cutoffs are certified not to reject good documents.
 
-Each rule compares one statistic with a cutoff. Candidate cutoffs are tried
-on labelled documents, per language, from the loosest to the strictest: a
-cutoff may be used only if an exact binomial test shows that it rejects at
-most a given share of the good ones. The first failure ends a rule's series,
-so only the number of rules, not that of cutoffs, divides the allowed error.
-The strictest certified cutoff is applied; where none is, the rule rejects
-nothing.
+Each rule compares one statistic with a cutoff. The cutoffs of all rules form
+levels, which are tried on labelled documents, per language, from the loosest
+to the strictest: a level may be used only if an exact binomial test shows
+that its rules together reject at most a given share of the good ones. The
+first failure ends the series. Testing in a fixed order needs no division of
+the allowed error, so the bound holds for all rules and levels at once. The
+strictest certified level is applied; where none is, nothing is rejected.
 
 Everything here is a column expression or an aggregation.
 """
@@ -24,17 +24,17 @@ WINDOW = 8
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 
-# Rates that grow as a text gets worse, with the cutoffs to try.
-RULES = {
-    "symbols_per_word": [0.02, 0.05, 0.1, 0.2, 0.3, 0.5, 0.8, 1.2, 2.0],
-    "repeated_lines": [0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.7, 0.9],
-    "repeated_words": [0.02, 0.05, 0.1, 0.15, 0.2, 0.25, 0.3],
-    "characters_per_word": [8.0, 9.0, 10.0, 12.0, 15.0, 20.0, 40.0],
+# Rates that grow as a text gets worse, with their cutoffs from level to level. A level rejects all that a looser one does.
+LEVELS = {
+    "symbols_per_word": [2.0, 1.5, 1.2, 0.8, 0.5, 0.3, 0.2, 0.1, 0.05, 0.02],
+    "repeated_lines": [0.9, 0.8, 0.7, 0.6, 0.5, 0.45, 0.4, 0.3, 0.2, 0.1],
+    "repeated_words": [0.3, 0.29, 0.28, 0.27, 0.26, 0.25, 0.22, 0.18, 0.12, 0.05],
+    "characters_per_word": [40.0, 30.0, 25.0, 20.0, 16.0, 14.0, 12.0, 10.0, 9.0, 8.0],
 }
-# A certified cutoff rejects at most this share of good documents, and all cutoffs of a language do so with this confidence.
-# The first share needs 875 good documents to certify anything; languages with fewer use the second, which needs 217.
-MOST_FALSE_REJECTIONS, MOST_WITH_FEW_LABELS = 0.005, 0.02
 CONFIDENCE = 0.95
+# With few labels a level may reject up to 2% of the good documents, which 149 of them can certify. The limit falls
+# towards 0.5% as labels become more, without a jump.
+MOST_FALSE_REJECTIONS, LEAST_LIMIT, LIMIT_PER_LABEL = 0.02, 0.005, 3.0
 
 
 # Statistics of one text, in the order of the struct that `measured` returns.
@@ -145,25 +145,27 @@ def binomial_tail(k: Column, n: Column, p: Column) -> Column:
 
 
 def certified_cutoffs(rows: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality") -> DataFrame:
-    """One row per stratum: for each rule its strictest certified cutoff, or null.
+    """One row per stratum with a certified level: each rule's cutoff in the strictest such level.
 
-    ``rows`` comes from `statistics_table`. All
-    labelled good documents that pass the base rules are the holdout. Null
-    keys and labels count for nothing.
+    ``rows`` comes from `statistics_table`, of which only labelled documents
+    matter. All labelled good documents that pass the base rules are the
+    holdout. Null keys and labels count for nothing.
     """
     rates = _rates()
     good = labels.where(F.col(label) == 1).select(F.col(key).alias("_key"))
     held = rows.where(~base_failed()).select(F.col("row")[key].alias("_key"), "stratum", *(r.alias(name) for name, r in rates.items())).join(good, "_key")
-    tried = [(name, c) for name, cutoffs in RULES.items() for c in cutoffs]
-    counts = held.groupBy("stratum").agg(F.count(F.lit(1)).alias("n"), *(F.count_if(F.col(name) > c).alias(f"k{i}") for i, (name, c) in enumerate(tried)))
-    each = F.explode(F.array(*(F.struct(F.lit(name).alias("rule"), F.lit(c).alias("cutoff"), F.col(f"k{i}").alias("k")) for i, (name, c) in enumerate(tried))))
-    tests = counts.select("stratum", "n", each.alias("test")).select("stratum", "n", "test.*")
-    error = (1 - CONFIDENCE) / len(RULES)
+    levels = list(zip(*LEVELS.values()))
+
+    def rejected(cutoffs: tuple[float, ...]) -> Column:
+        return F.array_contains(F.array(*(F.col(name) > c for name, c in zip(LEVELS, cutoffs))), True)
+
+    counts = held.groupBy("stratum").agg(F.count(F.lit(1)).alias("n"), F.array(*(F.count_if(rejected(c)) for c in levels)).alias("rejections"))
+    tests = counts.select("stratum", "n", F.posexplode("rejections").alias("level", "k"))
     # Chosen by the number of labels alone, never by what the cutoffs reject, so the tests stay exact.
-    share = F.when(F.pow(F.lit(1 - MOST_FALSE_REJECTIONS), "n") <= error, MOST_FALSE_REJECTIONS).otherwise(MOST_WITH_FEW_LABELS)
-    # A stricter cutoff rejects no fewer documents, so what passes is always the series up to its first failure.
-    certified = tests.where(binomial_tail(F.col("k"), F.col("n"), share) <= error)
-    return certified.groupBy("stratum").agg(*(F.min(F.when(F.col("rule") == name, F.col("cutoff"))).alias(f"{name}_cutoff") for name in RULES))
+    limit = F.least(F.lit(MOST_FALSE_REJECTIONS), LEAST_LIMIT + LIMIT_PER_LABEL / F.col("n"))
+    # A stricter level rejects no fewer documents, so what passes is always the series up to its first failure.
+    certified = tests.where(binomial_tail(F.col("k"), F.col("n"), limit) <= 1 - CONFIDENCE).groupBy("stratum").agg(F.max("level").alias("level"))
+    return certified.select("stratum", *(F.get(F.array(*map(F.lit, cutoffs)), "level").alias(f"{name}_cutoff") for name, cutoffs in LEVELS.items()))
 
 
 def judged(rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
@@ -175,7 +177,7 @@ def judged(rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """
     rates = _rates()
     rejected = F.lit(False)
-    for name in RULES:
+    for name in LEVELS:
         rejected = rejected | F.coalesce(rates[name] > F.col(f"{name}_cutoff"), F.lit(False))
     joined = rows.join(F.broadcast(cutoffs), "stratum", "left")
     return joined.select("row", "stratum", "statistics", base_failed().alias("base_failed"), (base_failed().cast("int") + rejected.cast("int") == 0).alias("kept"))

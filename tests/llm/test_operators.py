@@ -178,7 +178,7 @@ def test_cutoffs_are_certified_only_with_enough_good_documents(spark):
 
 def test_a_few_hundred_good_documents_certify_cutoffs(spark):
     text = " ".join(f"w{i}" for i in range(40))
-    docs = spark.range(700).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"), F.when(F.col("id") < 216, "fr").when(F.col("id") < 433, "de").otherwise("es").alias("lang"))
+    docs = spark.range(700).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"), F.when(F.col("id") < 148, "fr").when(F.col("id") < 433, "de").otherwise("es").alias("lang"))
     # Three of the Spanish documents have symbols: with 267 good ones that is too many for a strict cutoff.
     docs = docs.withColumn("text", F.when(F.col("doc_id") >= 697, F.concat("text", F.lit(" # # # #"))).otherwise(F.col("text")))
     rows = quality_rules.statistics_table(docs)
@@ -302,3 +302,41 @@ def test_empty_tables(spark):
     assert vectors.nearest_neighbours(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.col("vec_id") > 0).count() == 0
     assert chat.format_conversations(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
     assert licenses.file_licenses(docs.withColumn("path", F.lit("a")), ["doc_id"]).count() == 0
+
+
+def test_binomial_bound_equals_exact_sums(spark):
+    from fractions import Fraction
+    from math import comb
+
+    cases = [(k, n, p) for n in (1, 149, 700, 3000) for k in (0, 1, 5, 12) for p in (0.005, 0.0163, 0.02) if k < n * p]
+    rows = spark.createDataFrame(cases, "k long, n long, p double")
+    for r in rows.withColumn("tail", quality_rules.binomial_tail(F.col("k"), F.col("n"), F.col("p"))).collect():
+        p = Fraction(r.p)
+        assert r.tail == pytest.approx(float(sum(comb(r.n, i) * p**i * (1 - p) ** (r.n - i) for i in range(r.k + 1))), rel=1e-9)
+
+
+def test_more_labels_never_loosen_the_rules_by_a_jump(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    sizes = {"aa": 148, "bb": 149, "cc": 874, "dd": 875, "ee": 2000}
+    rows = [(lang, i, text + " # # # # #" * (i < 2)) for lang, n in sizes.items() for i in range(n)]
+    docs = spark.createDataFrame([(j, t, lang) for j, (lang, _, t) in enumerate(rows)], "doc_id long, text string, lang string")
+    labels = docs.select("doc_id", F.lit(1).alias("quality"))
+    cutoffs = {r.stratum: r.symbols_per_word_cutoff for r in quality_rules.certified_cutoffs(quality_rules.statistics_table(docs), labels).collect()}
+    assert cutoffs == {"bb": 0.2, "cc": 0.02, "dd": 0.02, "ee": 0.02}
+
+
+@pytest.mark.parametrize("line", ["Это строка о погоде и о реке", "天気がよいので川へ行く", "word"])
+def test_licence_scan_takes_time_in_proportion_to_the_text(line):
+    import time
+
+    templates, took = licenses.Templates(licenses.TEMPLATES), []
+    for lines in (2_000, 20_000):
+        start = time.perf_counter()
+        licenses.own_license(f"{line}\n" * lines + "Released under the MIT license.", templates)
+        took.append(time.perf_counter() - start)
+    assert took[1] < 30 * max(took[0], 0.05)
+
+
+def test_only_chat_markers_are_escaped(spark):
+    turns = spark.createDataFrame([(1, 0, "user", "a <| b |> <|im_end|> <|im_start|>")], "conv_id long, turn long, role string, text string")
+    assert chat.format_conversations(turns).first().chat == "<|im_start|>user\na <| b |> < |im_end|> < |im_start|><|im_end|>\n"
