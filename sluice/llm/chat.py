@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+START, END = "<|im_start|>", "<|im_end|>"
+
 
 def _prefixes(turns: DataFrame) -> DataFrame:
     """``(conv_id, n, prefix, more)``: the hash of each conversation's first ``n`` turns and whether others follow.
@@ -49,25 +51,26 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
 
 def _escaped(value: Column) -> Column:
-    """Markers written inside a turn must not start or end one."""
-    return F.replace(F.coalesce(value, F.lit("")), F.lit("<|"), F.lit("< |"))
+    """Markers written inside a turn must not start or end one; all other text stays as it is."""
+    value = F.coalesce(value, F.lit(""))
+    for marker in (START, END):
+        value = F.replace(value, F.lit(marker), F.lit(f"< {marker[1:]}"))
+    return value
 
 
-def render(turns: DataFrame) -> DataFrame:
-    """``(conv_id, chat)``: the turns in order, each as ``<|im_start|>role``, its text and ``<|im_end|>``.
+def render(turns: DataFrame, *about: str) -> DataFrame:
+    """``(conv_id, *about, chat)``: the turns in order, each as ``<|im_start|>role``, its text and ``<|im_end|>``.
 
-    A conversation is one row by nature, so its text has to fit one.
+    The columns ``about`` hold the same in all turns of a conversation. A
+    conversation is one row by nature, so its text has to fit one.
     """
-    gathered = turns.groupBy("conv_id").agg(F.array_sort(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
-    written = F.transform(
-        "turns", lambda t: F.concat(F.lit("<|im_start|>"), _escaped(t["role"]), F.lit("\n"), _escaped(t["text"]), F.lit("<|im_end|>\n"))
-    )
-    return gathered.select("conv_id", F.array_join(written, "").alias("chat"))
+    gathered = turns.groupBy("conv_id").agg(F.array_sort(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"), *(F.max(c).alias(c) for c in about))
+    written = F.transform("turns", lambda t: F.concat(F.lit(START), _escaped(t["role"]), F.lit("\n"), _escaped(t["text"]), F.lit(f"{END}\n")))
+    return gathered.select("conv_id", *about, F.array_join(written, "").alias("chat"))
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
     """Chat text of the maximal conversations: ``conv_id``, ``n_turns``, ``n_copies``, ``chat``."""
     turns = turns.select("conv_id", "turn", "role", "text")
     kept = maximal_conversations(turns).withColumnRenamed("conv_id", "_kept")
-    chats = render(turns.join(kept.select("_kept"), F.col("conv_id").eqNullSafe(F.col("_kept")), "left_semi"))
-    return chats.join(kept, F.col("conv_id").eqNullSafe(F.col("_kept"))).select("conv_id", "n_turns", "n_copies", "chat")
+    return render(turns.join(kept, F.col("conv_id").eqNullSafe(F.col("_kept"))), "n_turns", "n_copies")
