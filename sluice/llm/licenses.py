@@ -130,6 +130,8 @@ def _notices(paragraph: str, templates: Templates) -> Iterator[tuple[float, str,
     starts = [0, *(m.end() for m in PASSAGE.finditer(paragraph))]
     passages = [paragraph[a:b] for a, b in zip(starts, [*starts[1:], len(paragraph)])]
     terms = [Counter(TERM.findall(p.lower())) for p in passages]
+    # Passages in other scripts have no terms; their words fill a notice all the same.
+    sizes = [t.total() or max(1, len(p.split())) for t, p in zip(terms, passages)]
     # The passage where the first cue at or after each passage ends.
     cued = [len(passages)] * (len(passages) + 1)
     for m in CUE.finditer(paragraph):
@@ -139,8 +141,8 @@ def _notices(paragraph: str, templates: Templates) -> Iterator[tuple[float, str,
     for i in range(len(passages) - 1, -1, -1):
         cued[i] = min(cued[i], cued[i + 1])
         end, size = i, 0
-        while end < len(passages) and (end == i or size + terms[end].total() <= templates.most_terms):
-            size += terms[end].total()
+        while end < len(passages) and (end == i or size + sizes[end] <= templates.most_terms):
+            size += sizes[end]
             end += 1
         if cued[i] < end:
             found += [(cosine, name, i, j) for j, (cosine, name) in enumerate(templates.growing(terms[i:end]), i) if j >= cued[i] and cosine >= LEAST_COSINE]
