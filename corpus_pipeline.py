@@ -20,31 +20,36 @@ from sluice.sources.tables import read_table
 def drop_rule_failures(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the certified quality rules."""
     labels = read_table(spark, sf_dir, "labels", ["doc_id", "quality"])
-    cutoffs = quality_rules.certified_cutoffs(quality_rules.statistics_table(docs), labels)
-    # Working out the statistics again beside the texts is cheaper than a join that would shuffle the texts.
+    good = labels.where("quality = 1").select("doc_id")
+    # Only the labelled good documents are measured for the cutoffs.
+    cutoffs = quality_rules.certified_cutoffs(quality_rules.statistics_table(docs.join(good, "doc_id", "left_semi")), labels)
     return quality_rules.judged(quality_rules.measured(docs), cutoffs).where("kept").select("row.*")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the quality classifier accepts."""
     model = quality_classifier.train(docs, read_table(spark, sf_dir, "labels", ["doc_id", "quality"]))
-    return quality_classifier.classify(docs, model, docs.columns).where("predicted = 1").select(*docs.columns)
+    # Rows travel as one column, so theirs may be named like those of the classifier.
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), docs["text"])
+    return quality_classifier.classify(rows, model, ["row"]).where("predicted = 1").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
+    """Keep one document of each group of near copies: the one with the smallest id, if any has one.
 
-    Rows that repeat its id are copies too: one of them stays. Documents
-    without an id cannot be told apart, so they all stay.
+    Rows are told apart by id and text, so different texts that share an id,
+    or have none, are judged each on its own.
     """
-    groups = near_duplicates.near_duplicates(docs)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    repeated = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 AND doc_id IS NOT NULL").select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    single = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(single)
+    hashes = F.xxhash64("text"), F.xxhash64(F.lit("second"), "text")
+    rows = docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", hashes[0].alias("a"), hashes[1].alias("b")))
+    groups = near_duplicates.near_duplicates(rows, key="_row")
+    copies = groups.where("_row != component_id").select("_row").distinct()
+    kept = rows.join(copies, "_row", "left_anti")
+    repeated = groups.groupBy("_row").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_row")
+    if not repeated.isEmpty():
+        single = kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+        kept = kept.join(repeated, "_row", "left_anti").unionByName(single)
+    return kept.select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
