@@ -10,6 +10,7 @@ log-odds wins, so no block is kept inside one that is dropped.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable
 from html import unescape
 
@@ -28,6 +29,8 @@ RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe",
 # Pages often leave these open; what follows is then text of the page again.
 OFTEN_OPEN = re.compile(r"""(?is)<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe)\b.*?(?:</\1\s*>|\Z)|<(/?)(svg|object)(?=[\s/>])((?:[^>"']|"[^"]*"|'[^']*')*)>""")
 INLINE = set("a abbr acronym b bdi bdo big button cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+# Annotated characters and pictures stand within a sentence too.
+INLINE |= set("ruby rb rt rtc rp picture map slot nobr blink strike".split())
 # Formulas are part of the sentence around them.
 INLINE |= set("math semantics annotation annotation-xml maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover".split())
 VOID = set("area base col embed hr img input link meta param source track".split())
@@ -54,6 +57,8 @@ LANDMARKS = [{"article", "main"}, {"nav", "menu"}, {"footer"}, {"header"}, {"asi
 LANDMARK_OF = {tag: i for i, tags in enumerate(LANDMARKS) for tag in tags}
 PURPOSE_OF = {word: i for i, words in enumerate(PURPOSES) for word in words}
 TAG_OF = {tag: i for i, tags in enumerate(TAGS) for tag in tags}
+# These start a block as well. Elements of any other name, such as a page's own, belong to the text around them.
+BLOCKS = set(TAG_OF) | set("address audio br canvas caption center col colgroup details dialog dir frameset hgroup hr legend listing option optgroup plaintext search summary tfoot thead title video xmp".split())
 
 
 def _closed(html: str) -> dict[int, int]:
@@ -90,6 +95,7 @@ class Page:
 
     def _parse(self, html: str) -> None:
         open_blocks, run, linked, in_link, at = [0], [], 0, False, 0
+        opened: Counter[str] = Counter()  # names in open_blocks
         closed: dict[int, int] | None = None
 
         def end_run() -> None:
@@ -100,6 +106,10 @@ class Page:
             run.clear()
             linked = 0
 
+        def close(first: int) -> None:
+            opened.subtract(self.tags[b] for b in open_blocks[first:])
+            del open_blocks[first:]
+
         while True:
             found = MARKUP.search(html, at)
             text = html[at : found.start() if found else len(html)]
@@ -112,13 +122,6 @@ class Page:
             if not found[2]:
                 continue
             closing, tag = found[1], found[2].lower()
-            if tag in INLINE:
-                if tag == "a":
-                    in_link = not closing
-                elif tag == "mtd":
-                    run.append(" ")
-                continue
-            end_run()
             if tag in RAW:
                 if closing or found[3].endswith("/"):
                     continue
@@ -129,23 +132,28 @@ class Page:
                     end = re.compile(rf"(?i)</{re.escape(tag)}\s*>").search(html, at)
                     at = end.end() if end else len(html)
                 continue
+            if tag in INLINE or tag not in BLOCKS:
+                if tag == "a":
+                    in_link = not closing
+                elif tag == "mtd":
+                    run.append(" ")
+                continue
+            end_run()
             if tag in VOID or tag == "br":
                 continue
             in_link = False
             if closing:
-                for i in range(len(open_blocks) - 1, 0, -1):
-                    if self.tags[open_blocks[i]] == tag:
-                        del open_blocks[i:]
-                        break
+                if opened[tag] > 0:
+                    close(next(i for i in range(len(open_blocks) - 1, 0, -1) if self.tags[open_blocks[i]] == tag))
                 continue
             # Any block ends an open paragraph.
             ends, scope = ENDS.get(tag, {"p"}) | {"p"}, SCOPES.get(tag, set())
-            for i in range(len(open_blocks) - 1, 0, -1):
+            for i in range(len(open_blocks) - 1, 0, -1) if any(opened[name] > 0 for name in ends) else ():
                 name = self.tags[open_blocks[i]]
                 if name in scope:
                     break
                 if name in ends:
-                    del open_blocks[i:]
+                    close(i)
                     if tag not in SCOPES:
                         break
                 elif tag not in SCOPES:
@@ -162,6 +170,7 @@ class Page:
             if label is not None:
                 self.labels[block] = label
             open_blocks.append(block)
+            opened[tag] += 1
         end_run()
 
     def features(self) -> np.ndarray:
@@ -208,7 +217,9 @@ class Page:
                         inherited.add(p)
             above[i] = tuple(inherited)
             landmark = LANDMARK_OF.get(self.tags[i])
-            within[i] = (within[parent] if i else ()) + (() if landmark is None else (landmark,))
+            within[i] = within[parent] if i else ()
+            if landmark is not None and landmark not in within[i]:
+                within[i] = (*within[i], landmark)
             for k in within[i]:
                 row[-18 - len(LANDMARKS) + k] = 1.0
             row[-18:] = [

@@ -340,3 +340,23 @@ def test_licence_scan_takes_time_in_proportion_to_the_text(line):
 def test_only_chat_markers_are_escaped(spark):
     turns = spark.createDataFrame([(1, 0, "user", "a <| b |> <|im_end|> <|im_start|>")], "conv_id long, turn long, role string, text string")
     assert chat.format_conversations(turns).first().chat == "<|im_start|>user\na <| b |> < |im_end|> < |im_start|><|im_end|>\n"
+
+
+def test_inline_elements_neither_split_words_nor_add_spaces():
+    def texts(html):
+        return [t for t in html_text.Page(html).texts if t]
+
+    assert texts("<p><b>this</b><img src=x>, then</p>") == ["this, then"]
+    assert texts("<p>a<picture><source srcset=x><img src=y></picture>b <ruby>漢<rp>(</rp><rt>kan</rt><rp>)</rp></ruby>字</p>") == ["ab 漢(kan)字"]
+    assert texts("<p>in<x-mark kind=1>ter</x-mark>nal<svg><text>no</text></svg>s<script>x</script>!</p>") == ["internals!"]
+    assert texts("<div>one<br>two<hr>three<table><tr><td>four<td>five</table></div>") == ["one", "two", "three", "four", "five"]
+
+
+@pytest.mark.parametrize("tag", ["nav", "div", "li", "td", "x-card", "b"])
+def test_deeply_nested_pages_take_seconds(tag):
+    import time
+
+    start = time.perf_counter()
+    page = html_text.Page(f"<{tag}>" * 50_000 + LINE + "</p></section>" * 50_000)
+    page.features()
+    assert page.texts[-1] == LINE and time.perf_counter() - start < 20
