@@ -12,11 +12,13 @@ longest token. States and their transitions are made when first met.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Callable, Sequence
 from functools import lru_cache
 from hashlib import sha256
 
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 
 from sluice.llm.rows import map_texts
@@ -211,17 +213,41 @@ class StreamingDecoder:
         return b"", data.decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def stand_ins() -> dict[int, str]:
+    """Characters that `regex` and tiktoken put into different classes, each with one of the class that tiktoken sees.
+
+    The two know different versions of Unicode, which matters to split patterns.
+    """
+    every = "".join(map(chr, [*range(0x80, 0xD800), *range(0xE000, 0x110000)]))
+    single = {bytes([b]): b for b in range(256)}
+    different, seen = set(), {}
+    for like, kind in (("a", r"\p{L}"), ("0", r"\p{N}"), ("\u2003", r"\s")):
+        # Only what the pattern matches is encoded, here byte by byte.
+        theirs = set(bytes(tiktoken.Encoding("class", pat_str=kind, mergeable_ranks=single, special_tokens={}).encode_ordinary(every)).decode())
+        different |= theirs ^ set(regex.findall(kind, every))
+        seen |= dict.fromkeys(theirs, like)
+    return {ord(c): seen.get(c, "!") for c in different}
+
+
 class TextCodec:
     """Encode and decode whole texts, remembering the pieces seen before."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
-        self.split = regex.compile(pattern).findall
+        self.pattern = regex.compile(pattern)
+        self.unlike = re.compile(f"[{''.join(map(chr, stand_ins()))}]") if stand_ins() else None
         self.transducer = Transducer(ranks)
         self.decoder = StreamingDecoder(self.transducer.tokens)
         self.encoded: dict[str, str] = {}
         self.older: dict[str, str] = {}
         self.decoded: dict[str, str] = {}
 
+    def split(self, text: str) -> list[str]:
+        """The matches of the split pattern, as tiktoken finds them."""
+        if self.unlike is None or text.isascii() or not self.unlike.search(text):
+            return self.pattern.findall(text)
+        return [text[m.start() : m.end()] for m in self.pattern.finditer(text.translate(stand_ins()))]
+
     def pieces(self, text: str) -> list[str]:
         """For each match of the split pattern, its ids in decimal, each followed by a comma."""
         if len(self.encoded) > REMEMBERED_PIECES:

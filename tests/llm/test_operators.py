@@ -360,3 +360,45 @@ def test_deeply_nested_pages_take_seconds(tag):
     page = html_text.Page(f"<{tag}>" * 50_000 + LINE + "</p></section>" * 50_000)
     page.features()
     assert page.texts[-1] == LINE and time.perf_counter() - start < 20
+
+
+def test_every_character_is_split_as_the_library_does():
+    ranks = byte_bpe.read_ranks(vocabulary("byte_bpe_multi_50k.tiktoken"))
+    library = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    codec = byte_bpe.TextCodec(ranks)
+    odd = byte_bpe.stand_ins()
+    characters = [*sorted(odd)[::40], *range(0x3000), *(c for c in range(0x3000, 0x110000, 101) if not 0xD800 <= c < 0xE000)]
+    for c in characters:
+        text = f"x{chr(c)}y 1{chr(c)}2 {chr(c)}. {chr(c)}{chr(c)} 's"
+        assert codec.encode(text) == library.encode_ordinary(text), hex(c)
+
+
+def test_names_with_digits_are_no_secrets_and_random_strings_are(spark):
+    docs = spark.createDataFrame([(0, LINE)], "doc_id long, text string")
+    ratios = secrets.train(secrets.labelled_strings(docs))
+    names = [
+        "iPhone14ProMaxCase6-7inch", "ISO-8859-1/ISO-10646-UCS-2", "e3_conv2d_bn_relu_1x1_64", "release-2024-11-05-build-3", "Windows10_x64_Enterprise_22H2", "layer4_block2_conv3x3_bias",
+    ]
+    assert [n for n in names if secrets.looks_random(n, ratios)] == []
+    # Made-up keys of 24 and 32 random characters.
+    rng = np.random.default_rng(3)
+    letters = np.array(list(secrets.ALPHABET[:62]))
+    for size, least in ((24, 0.97), (32, 0.99)):
+        keys = ["".join(rng.choice(letters, size)) for _ in range(1000)]
+        assert np.mean([secrets.looks_random(k, ratios) for k in keys]) >= least
+
+
+def test_secret_formats_equal_plain_matching(spark):
+    rng = np.random.default_rng(4)
+    parts = ["password", "Token", "api_key", "apikey", ":", "=", " ", '"', "'", "abc123", "x=y", "AKIA", "ABCD1234", "deadbeef", "0f" * 6, "\n", "é", "/", "-"]
+    texts = ["".join(rng.choice(parts, 25)) for _ in range(400)]
+    kinds = [
+        ("assign", re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII), 2, 6),
+        ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
+        ("hex", re.compile(r"[0-9a-f]+"), 0, 24),
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.base_spans for r in secrets.scan(docs, np.zeros((len(secrets.ALPHABET),) * 2, np.float32)).collect()}
+    for i, text in enumerate(texts):
+        spans = [(m.start(), k, m.end(), name) for k, (name, p, group, least) in enumerate(kinds) for m in p.finditer(text) if len(m[group]) >= least]
+        assert found[i] == ",".join(f"{name}:{a}:{b}" for a, _, b, name in sorted(spans))
