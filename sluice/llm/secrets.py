@@ -12,7 +12,7 @@ import re
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.rows import map_texts
@@ -50,12 +50,25 @@ format date time start stop begin end first last next previous left right width
 Span = tuple[int, int, str]
 
 
+def _names_with_digits(first: Column, second: Column, i: Column) -> list[Column]:
+    """Names as layers, models, standards, releases, dates and sizes have them."""
+    short, small, year = F.substring(first, 1, 4), (i % 20).cast("string"), (1980 + i % 50).cast("string")
+    month, day = F.lpad((i % 12 + 1).cast("string"), 2, "0"), F.lpad((i % 28 + 1).cast("string"), 2, "0")
+    return [
+        F.concat(short, small, F.lit("_"), second, small, F.lit("d_"), small, F.lit("x"), (2 * (i % 64)).cast("string")),
+        F.concat(F.initcap(first), small, F.initcap(second), F.lit("-"), small, F.lit("-"), (i % 9).cast("string"), F.lit("inch")),
+        F.concat(F.upper(short), F.lit("-"), (i * 37 % 20000).cast("string"), F.lit("-"), small, F.lit("/"), F.upper(F.substring(second, 1, 3)), F.lit("-"), small),
+        F.concat(second, F.lit("-v"), small, F.lit("-"), year, F.lit("-"), month, F.lit("-"), day),
+        F.concat(year, month, day, F.lit("_"), first, F.lit("_"), (i * 7919 % 100000).cast("string"), F.lit("px")),
+    ]
+
+
 def labelled_strings(docs: DataFrame, key: str = "doc_id", text: str = "text", documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """Samples ``(value, random)``: identifiers built from the words of a bounded document sample, and random strings.
 
     The random ones are digests in hexadecimal, base 64 and upper case; the
-    identifiers are words alone and joined in snake, kebab, camel and path
-    style.
+    identifiers are words alone, joined in snake, kebab, camel and path style,
+    and with numbers among them.
     """
     words = F.filter(F.split(F.col(text), r"[^A-Za-z]+"), lambda w: F.length(w).between(2, 30))
     pairs = bounded_sample(docs.select(key, text), key, documents).select(words.alias("w")).where(F.size("w") > 2)
@@ -65,6 +78,7 @@ def labelled_strings(docs: DataFrame, key: str = "doc_id", text: str = "text", d
             *(F.concat_ws(mark, F.get("w", i), F.get("w", i + 1), F.get("w", i + 2)) for mark in "_-/"),
             F.concat(F.get("w", i), F.initcap(F.get("w", i + 1)), F.initcap(F.get("w", i + 2))),
             F.concat(F.upper(F.get("w", i)), F.lit("_"), F.upper(F.get("w", i + 1)), F.lit("_"), (i % 100).cast("string")),
+            *_names_with_digits(F.get("w", i), F.get("w", i + 1), i),
         ),
     )
     code = docs.sparkSession.createDataFrame([(CODE_WORDS[i:] + CODE_WORDS[:i],) for i in range(0, len(CODE_WORDS), 7)], "w array<string>")
