@@ -10,7 +10,7 @@ exact distance.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from math import ceil
+from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +21,11 @@ from sluice.llm.sampling import bounded_sample
 from sluice.session import ensure_checkpoint_dir, ship_package
 
 SAMPLE_VECTORS = 6_000
-PARTS = 16
-PROBES = 12
 GRAPH_NEIGHBOURS = 10
+# Parts grow in number with the table, as long as the sample has enough vectors of each to learn from.
+PART_VECTORS, PART_SAMPLE = 1_500, 50
+# Share of neighbours, in the sample, whose parts a query has to look into.
+SAMPLE_RECALL = 0.96
 # Vectors and queries that meet in one task, at most about this many of each.
 BLOCK = 4_000
 
@@ -104,20 +106,38 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
+def parts_of(vectors: int, sample: int) -> int:
+    """A power of two: about one part for each ``PART_VECTORS``, at least ``PART_SAMPLE`` sampled vectors in each."""
+    return 1 << max(0, min(round(log2(max(vectors, 1) / PART_VECTORS)), int(log2(max(sample, 1) / PART_SAMPLE))))
+
+
 class Router:
-    """Ranks the parts of an index for any vector."""
+    """Ranks the parts of an index for any vector.
+
+    ``probes`` is the number of parts to look into. It is measured on a third
+    of the sample that the ranking is not learned from: few parts suffice
+    where vectors lie in clusters, most are needed where they are noise. In
+    the whole table neighbours are nearer than in the sample, so its recall
+    is higher.
+    """
 
-    def __init__(self, sample: np.ndarray, parts: int = PARTS) -> None:
+    def __init__(self, sample: np.ndarray, parts: int, recall: float = SAMPLE_RECALL) -> None:
         self.scale = float(np.sqrt((sample**2).sum(axis=1).mean())) if len(sample) else 1.0
-        if len(sample) < 2 * parts:  # too few to divide
-            self.weights = None
+        self.weights, self.probes = None, 1
+        if parts < 2:
             return
         scaled = sample / self.scale
         graph = neighbour_graph(scaled)
         part = balanced_parts(scaled, graph, parts)
         near = np.column_stack([part, part[graph]])
         shares = np.stack([np.bincount(row, minlength=parts) for row in near]) / near.shape[1]
-        self.weights, self.bias = train_router(scaled, shares)
+        measured = np.arange(len(sample)) % 3 == 0
+        self.weights, self.bias = train_router(scaled[~measured], shares[~measured])
+        order = self.ranked(sample, parts)
+        places = order.argsort(axis=1)[measured]  # of each part in a vector's ranking
+        homes = order[graph[measured], 0]
+        needed = np.sort(np.take_along_axis(places, homes, axis=1), axis=None)
+        self.probes = int(needed[ceil(recall * len(needed)) - 1]) + 1
 
     def ranked(self, vectors: np.ndarray, most: int) -> np.ndarray:
         """The ``most`` most probable parts of each row, best first."""
@@ -156,13 +176,14 @@ def nearest_in_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarra
 
 
 def nearest_neighbours(
-    table: DataFrame, is_query: Column, k: int = 10, key: str = "vec_id", vector: str = "embedding", parts: int = PARTS, probes: int = PROBES, sample: int = SAMPLE_VECTORS
+    table: DataFrame, is_query: Column, k: int = 10, key: str = "vec_id", vector: str = "embedding", recall: float = SAMPLE_RECALL, sample: int = SAMPLE_VECTORS
 ) -> DataFrame:
     """The ``k`` nearest vectors found for every row of ``table`` where ``is_query``.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the
     Euclidean distance in double precision; ties go to the smaller id. The
     router is fitted on at most ``sample`` vectors; all vectors are indexed.
+    A query looks into as many parts as ``recall`` asks for.
     Rows with a null key or an unusable vector take no part, and rows whose
     vector has another length than most are left out. Repeated rows count once.
     """
@@ -171,12 +192,12 @@ def nearest_neighbours(
     ship_package(spark)
     rows = table.where(F.col(key).isNotNull() & usable(F.col(vector)))
     rows = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
-    width = rows.groupBy(F.size("vector").alias("width")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "width").first()
-    rows = rows.where(F.size("vector") == (width["width"] if width else 0))
+    width = rows.groupBy(F.size("vector").alias("width")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "width").first() or {"width": 0, "n": 0}
+    rows = rows.where(F.size("vector") == width["width"])
     fitted = bounded_sample(rows, "id", sample).select("id", "vector").toPandas().sort_values("id")
-    router = Router(np.array(fitted["vector"].tolist(), float), parts)
+    router = Router(np.array(fitted["vector"].tolist(), float), parts_of(width["n"], len(fitted)), recall)
     index = _routed(rows.select("id", "vector"), router, 1).checkpoint()
-    queries = _routed(rows.where("asks").select("id", "vector"), router, probes).checkpoint()
+    queries = _routed(rows.where("asks").select("id", "vector"), router, router.probes).checkpoint()
     # One row per part: how many blocks its vectors and its queries need.
     sizes = index.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     asked = queries.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("query_blocks"))

@@ -402,3 +402,14 @@ def test_secret_formats_equal_plain_matching(spark):
     for i, text in enumerate(texts):
         spans = [(m.start(), k, m.end(), name) for k, (name, p, group, least) in enumerate(kinds) for m in p.finditer(text) if len(m[group]) >= least]
         assert found[i] == ",".join(f"{name}:{a}:{b}" for a, _, b, name in sorted(spans))
+
+
+def test_a_larger_clustered_table_is_searched_in_a_smaller_share():
+    rng = np.random.default_rng(5)
+    centres, shares = rng.normal(size=(60, 24)) * 3, []
+    for rows in (3_000, 12_000, 96_000):
+        sample = centres[rng.integers(0, 60, min(rows, 6000))] + rng.normal(size=(min(rows, 6000), 24)) * 0.5
+        parts = vectors.parts_of(rows, len(sample))
+        shares.append(vectors.Router(sample, parts).probes / parts)
+    assert shares[0] > shares[1] > shares[2] and shares[2] < 0.15
+    assert vectors.parts_of(0, 0) == 1 and vectors.parts_of(10**9, 6000) == 64
