@@ -235,7 +235,9 @@ class TextCodec:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         self.pattern = regex.compile(pattern)
-        self.unlike = re.compile(f"[{''.join(map(chr, stand_ins()))}]") if stand_ins() else None
+        # Nearly all such characters are beyond U+FFFF. A range is tested fast, a long list of single characters is not.
+        self.perhaps_unlike = re.compile(f"[{''.join(chr(c) for c in stand_ins() if c < 0x10000)}\U00010000-\U0010ffff]")
+        self.unlike = frozenset(map(chr, stand_ins()))
         self.transducer = Transducer(ranks)
         self.decoder = StreamingDecoder(self.transducer.tokens)
         self.encoded: dict[str, str] = {}
@@ -244,7 +246,7 @@ class TextCodec:
 
     def split(self, text: str) -> list[str]:
         """The matches of the split pattern, as tiktoken finds them."""
-        if self.unlike is None or text.isascii() or not self.unlike.search(text):
+        if text.isascii() or not self.perhaps_unlike.search(text) or self.unlike.isdisjoint(text):
             return self.pattern.findall(text)
         return [text[m.start() : m.end()] for m in self.pattern.finditer(text.translate(stand_ins()))]
 
