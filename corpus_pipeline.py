@@ -20,10 +20,11 @@ from sluice.sources.tables import read_table
 def drop_rule_failures(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the certified quality rules."""
     labels = read_table(spark, sf_dir, "labels", ["doc_id", "quality"])
-    good = labels.where("quality = 1").select("doc_id")
-    # Only the labelled good documents are measured for the cutoffs.
-    cutoffs = quality_rules.certified_cutoffs(quality_rules.statistics_table(docs.join(good, "doc_id", "left_semi")), labels)
-    return quality_rules.judged(quality_rules.measured(docs), cutoffs).where("kept").select("row.*")
+    # Stored once with their statistics: the cutoffs then read a few numbers per document, and no text is shuffled or measured twice.
+    path = scratch_path(spark, "measured-documents")
+    quality_rules.measured(docs).write.parquet(path)
+    rows = spark.read.parquet(path)
+    return quality_rules.judged(rows, quality_rules.certified_cutoffs(rows, labels)).where("kept").select("row.*")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
