@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.render import map_text
 from sluice.functions.tokens import PUNCT, SPACE, WHITESPACE, before_first_tab, is_clean_word, ngrams, tokenize
-from sluice.operators.relational import materialize, top_k
+from sluice.operators.relational import materialize, top_k, with_global_position
 
 # Stop-word sets up to this many words are shipped to every task (broadcast);
 # larger ones are joined after counting, when each side has one row per word.
@@ -253,6 +253,49 @@ def top_successors(counts: DataFrame, k: int = 3) -> DataFrame:
     return best.join(totals, "w1").select("w1", F.col("rank").cast("int").alias("rank"), "w2", "n", (F.col("n") / F.col("total")).alias("rel"))
 
 
+def next_word_accuracy(lines: DataFrame) -> DataFrame:
+    """``(file, pairs, guessed, hits, accuracy)``: how well the other files predict the next word in each file.
+
+    The guess for a word is its most frequent successor in all other files
+    together, of equals the first in code-point order; a word without a
+    successor elsewhere has none. ``hits`` are the pairs that end in the
+    guess. Files without pairs have no row.
+
+    All successors are put in one order, per word from the most frequent
+    down. A file's own successors are compared by what the other files add to
+    them. Of the rest, whose counts a file doesn't change, only the first in
+    the order can win: it holds the first place after the word's start that
+    the file leaves free. So no file is ever compared with all successors.
+    """
+    # As a struct, a null file joins like any other.
+    runs = _token_arrays(lines, "file").select(F.struct("file").alias("file"), F.inline(ngrams("t", 2)))
+    own = materialize(runs.groupBy("file", "w1", "w2").agg(F.count(F.lit(1)).alias("n")))
+    totals = own.groupBy("w1", "w2").agg(F.sum("n").alias("total"))
+    placed = materialize(with_global_position(totals, [F.col("w1"), F.desc("total"), F.col("w2")], "place"))
+    starts = placed.groupBy("w1").agg(F.min("place").alias("start"))
+
+    def candidate(n: Column, w2: Column) -> Column:
+        return F.struct((-n).alias("less"), w2.alias("w2"))
+
+    held = materialize(own.join(placed, ["w1", "w2"]))
+    elsewhere = F.col("total") - F.col("n")
+    words = held.groupBy("file", "w1").agg(F.min(F.when(elsewhere > 0, candidate(elsewhere, F.col("w2")))).alias("shared"))
+    places = held.select("file", "w1", F.inline(F.array(*(F.struct((F.col("place") + i).alias("place"), F.lit(i == 0).alias("taken")) for i in (0, 1)))))
+    first = words.join(starts, "w1").select("file", "w1", F.col("start").alias("place"), F.lit(False).alias("taken"))
+    free = places.unionByName(first).groupBy("file", "w1", "place").agg(F.max("taken").alias("taken")).where(~F.col("taken"))
+    free = free.groupBy("file", "w1").agg(F.min("place").alias("place"))
+    # Past a word's last successor the place belongs to another word, or to none.
+    others = free.join(placed, ["w1", "place"]).select("file", "w1", candidate(F.col("total"), F.col("w2")).alias("other"))
+    guesses = words.join(others, ["file", "w1"], "left").select("file", "w1", F.least("shared", "other")["w2"].alias("guess"))
+    judged = own.join(guesses, ["file", "w1"])
+    counted = judged.groupBy("file").agg(
+        F.sum("n").alias("pairs"),
+        F.sum(F.when(F.col("guess").isNotNull(), F.col("n")).otherwise(0)).alias("guessed"),
+        F.sum(F.when(F.col("guess") == F.col("w2"), F.col("n")).otherwise(0)).alias("hits"),
+    )
+    return counted.select("file.file", "pairs", "guessed", "hits", (F.col("hits") / F.col("pairs")).alias("accuracy"))
+
+
 # ---------------------------------------------------------------- reports
 
 

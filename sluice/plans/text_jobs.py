@@ -296,6 +296,11 @@ def bigram_counts_case_folded(spark: SparkSession, base: str) -> DataFrame:
     return ops.bigram_counts_case_folded(_lines(spark, base))
 
 
+def next_word_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """Per file: how often the word that most often follows in all other files is the one that follows."""
+    return ops.next_word_accuracy(_lines(spark, base, ["file", "line"]))
+
+
 # ---------------------------------------------------------------- SQL statements of the same results
 
 _WS = r"'[^ \t\n\r\f]+'"
@@ -469,3 +474,18 @@ s AS (SELECT file, word, n, files, round(n * ln((SELECT count(DISTINCT file) FRO
 r AS (SELECT *, row_number() OVER (PARTITION BY file ORDER BY score DESC, word) AS rank FROM s)
 SELECT file, rank::INTEGER AS rank, word, n::BIGINT AS n, files::BIGINT AS files, score FROM r WHERE rank <= 10
 """
+
+NEXT_WORD_ACCURACY_SQL = f"""
+WITH p AS (SELECT file, t[i] AS w1, t[i + 1] AS w2
+           FROM (SELECT file, t, unnest(range(1, len(t))) AS i FROM (SELECT file, {_TOKENS} AS t FROM corpus_lines))),
+own AS (SELECT file, w1, w2, count(*) AS n FROM p GROUP BY ALL),
+totals AS (SELECT w1, w2, sum(n) AS total FROM own GROUP BY ALL),
+words AS (SELECT DISTINCT file, w1 FROM own),
+others AS (SELECT words.file, w1, totals.w2, total - coalesce(own.n, 0) AS n
+           FROM words JOIN totals USING (w1) LEFT JOIN own ON own.file = words.file AND own.w1 = totals.w1 AND own.w2 = totals.w2),
+guesses AS (SELECT file, w1, w2 AS guess FROM others WHERE n > 0
+            QUALIFY row_number() OVER (PARTITION BY file, w1 ORDER BY n DESC, w2) = 1)
+SELECT file, sum(n)::BIGINT AS pairs, coalesce(sum(n) FILTER (WHERE guess IS NOT NULL), 0)::BIGINT AS guessed,
+       coalesce(sum(n) FILTER (WHERE guess = w2), 0)::BIGINT AS hits, hits / pairs AS accuracy
+FROM own LEFT JOIN guesses USING (file, w1) GROUP BY file
+"""

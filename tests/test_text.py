@@ -1,6 +1,8 @@
 """Text operators on a two-line quote with known counts, plus invariants on the sample corpus."""
 
 import math
+import random
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -196,3 +198,26 @@ def test_approximate_vocabulary_per_file_within_five_percent(spark, odd):
     assert set(est) == set(exact)
     for f, n in exact.items():
         assert abs(est[f] - n) <= 0.05 * n
+
+
+def test_next_word_accuracy_matches_plain_counts(spark):
+    rng = random.Random(3)
+    corpus = [(f"f{min(rng.randrange(9), 4)}", " ".join(rng.choices("abcdeé", [9, 5, 3, 2, 1, 1], k=rng.randrange(9)))) for _ in range(60)]
+    corpus += [("alone", "only here"), ("short", "a"), ("f0", None), (None, "a b a c")]
+    own = defaultdict(Counter)
+    for file, line in corpus:
+        t = (line or "").split()
+        own[file].update(zip(t, t[1:]))
+    want = set()
+    for file, pairs in own.items():
+        rest = sum((c for f, c in own.items() if f != file), Counter())
+        guess = {w1: min((-n, b) for (a, b), n in rest.items() if a == w1)[1] for w1, _ in rest}
+        if pairs:
+            guessed = sum(n for (a, _), n in pairs.items() if a in guess)
+            hits = sum(n for (a, b), n in pairs.items() if guess.get(a) == b)
+            want.add((file, pairs.total(), guessed, hits, hits / pairs.total()))
+    lines = spark.createDataFrame(corpus, "file string, line string")
+    got = {tuple(r) for r in ops.next_word_accuracy(lines).collect()}
+    assert got == want and ("alone", 1, 0, 0, 0.0) in got and 0 < sum(r[3] for r in got)
+    assert {tuple(r)[2:4] for r in ops.next_word_accuracy(lines.where("file = 'f0'")).collect()} == {(0, 0)}
+    assert ops.next_word_accuracy(lines.where("false")).count() == 0
