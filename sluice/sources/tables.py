@@ -21,14 +21,17 @@ def read_table(spark: SparkSession, base: str, name: str, columns: list[str] | N
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least as many partitions as the cluster has cores.
-
-    A large table is read in many splits and passes through unchanged. A
-    small table stored as one row group would otherwise be tokenized or
-    parsed by a single task; its rows are dealt round-robin instead.
+    """Give the scan of a small table as many partitions as the cluster has cores.
+
+    A small table stored as one row group would otherwise be tokenized or
+    parsed by a single task; its rows are dealt round-robin instead. Spark
+    aims at one split per core and packs at most two splits' worth into a
+    partition, unless there are less than ``spark.sql.files.openCostInBytes``
+    (4 MB) per core. Only such tables have partitions for half of the cores
+    or fewer, so nothing larger is ever shuffled here.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if 2 * df.rdd.getNumPartitions() <= cores:
         return df.repartition(cores)
     return df
 
