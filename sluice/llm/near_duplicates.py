@@ -26,7 +26,7 @@ from sluice.session import ensure_checkpoint_dir
 SHINGLE_SEED = 42
 # Shingle hashes counted at a time.
 HASH_BLOCK = 100_000
-# Cells with more different fingerprints than this are linked without pairs.
+# Cells with more different fingerprints than this are split by a finer grid, or else linked without pairs.
 CELL_PAIRS = 32
 
 
@@ -66,23 +66,38 @@ def _bit_counts(fingerprint: Column) -> Column:
     return either.bitwiseOR(both)
 
 
-def _grid_masks(max_bits: int) -> list[int]:
+def _grid_masks(max_bits: int, bands: int) -> list[int]:
     """Masks of the coordinates that name a grid cell.
 
-    The segments form ``max_bits + 3`` bands. Points within a distance of
-    ``max_bits`` agree in three whole bands at least, so they share the cell
-    of one such choice of bands.
+    The segments form ``bands`` bands. Points within a distance of
+    ``max_bits`` agree in all but ``max_bits`` whole bands at least, so they
+    share the cell of one such choice of bands. More bands make finer cells,
+    and more of them per point.
     """
-    bands = max_bits + 3
     edges = [2 * round(32 * b / bands) for b in range(bands + 1)]
     masks = [(1 << edges[b + 1]) - (1 << edges[b]) for b in range(bands)]
-    unsigned = [sum(chosen) for chosen in combinations(masks, 3)]
+    unsigned = [sum(chosen) for chosen in combinations(masks, bands - max_bits)]
     return [m - (1 << 64) if m >> 63 else m for m in unsigned]
 
 
-def _in_cells(points: DataFrame, max_bits: int) -> DataFrame:
-    cells = [F.struct(F.lit(i).alias("grid"), F.col("point").bitwiseAND(F.lit(m)).alias("place")) for i, m in enumerate(_grid_masks(max_bits))]
-    return points.select("fingerprint", "point", F.explode(F.array(*cells)).alias("cell")).select("fingerprint", "point", "cell.grid", "cell.place")
+def _join_in_cells(points: DataFrame, max_bits: int, bands: int) -> tuple[DataFrame, DataFrame]:
+    """Links ``(a, b)`` within the cells of a grid, and the points of its crowded cells, whose links are left out."""
+    cells = [F.struct(F.lit(i).alias("grid"), F.col("point").bitwiseAND(F.lit(m)).alias("place")) for i, m in enumerate(_grid_masks(max_bits, bands))]
+    placed = points.select("fingerprint", "point", F.explode(F.array(*cells)).alias("cell")).select("fingerprint", "point", "cell.grid", "cell.place")
+    sizes = placed.groupBy("grid", "place").agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
+    shared = placed.join(sizes, ["grid", "place"])
+    few = shared.where(F.col("n") <= CELL_PAIRS).groupBy("grid", "place").agg(F.collect_list(F.struct("fingerprint", "point")).alias("members"))
+    ones = few.select("members", F.explode("members").alias("one"))
+    near = F.filter(
+        "members",
+        lambda b: (b["fingerprint"] > F.col("one.fingerprint"))
+        & (F.bit_count(b["point"].bitwiseXOR(F.col("one.point"))) <= max_bits)  # the lower bound
+        & (F.bit_count(b["fingerprint"].bitwiseXOR(F.col("one.fingerprint"))) <= max_bits),
+    )
+    pairs = ones.select(F.col("one.fingerprint").alias("a"), F.explode(near).alias("other")).select("a", F.col("other.fingerprint").alias("b"))
+    # Only the crowded cells, usually few, are looked up again.
+    crowded = placed.join(sizes.where(F.col("n") > CELL_PAIRS), ["grid", "place"], "left_semi").select("fingerprint", "point").distinct()
+    return pairs, crowded.checkpoint()
 
 
 def _variants(fingerprint: Column, flips: int) -> Column:
@@ -99,36 +114,27 @@ def _variants(fingerprint: Column, flips: int) -> Column:
 def link_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     """Links ``(a, b)`` between different values of ``fingerprint`` that differ in at most ``max_bits`` bits.
 
-    Cells of few fingerprints give every link. A crowded cell would give a
-    square number of them, so its members are tied by the values halfway
-    between them instead: two fingerprints differ in at most ``max_bits``
-    bits exactly when some value is within half of that from both. The
-    members around each such value are linked to the smallest one, which
-    joins the same documents with a number of links in proportion to the
-    members. ``max_bits`` has to be even.
+    Cells of few fingerprints give every link. The fingerprints of crowded
+    cells go on to a finer grid, whose cells fill up only at a far larger
+    corpus. What is crowded there too is a cluster of fingerprints that are
+    all alike, which would give a square number of links. Its members are
+    tied by the values halfway between them instead: two fingerprints differ
+    in at most ``max_bits`` bits exactly when some value is within half of
+    that from both. The members around each such value are linked to the
+    smallest one, which joins the same documents with a number of links in
+    proportion to the members. ``max_bits`` has to be even.
     """
     if max_bits % 2 or max_bits < 0:
         raise ValueError("max_bits must be even")
     ensure_checkpoint_dir(prints.sparkSession)
     points = prints.select("fingerprint").distinct().withColumn("point", _bit_counts(F.col("fingerprint"))).checkpoint()
-    cells = _in_cells(points, max_bits)
-    sizes = cells.groupBy("grid", "place").agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
-    shared = cells.join(sizes, ["grid", "place"])
-    few = shared.where(F.col("n") <= CELL_PAIRS).groupBy("grid", "place").agg(F.collect_list(F.struct("fingerprint", "point")).alias("members"))
-    ones = few.select("members", F.explode("members").alias("one"))
-    near = F.filter(
-        "members",
-        lambda b: (b["fingerprint"] > F.col("one.fingerprint"))
-        & (F.bit_count(b["point"].bitwiseXOR(F.col("one.point"))) <= max_bits)  # the lower bound
-        & (F.bit_count(b["fingerprint"].bitwiseXOR(F.col("one.fingerprint"))) <= max_bits),
-    )
-    pairs = ones.select(F.col("one.fingerprint").alias("a"), F.explode(near).alias("other")).select("a", F.col("other.fingerprint").alias("b"))
-    crowded = shared.where(F.col("n") > CELL_PAIRS).select("fingerprint").distinct()
+    pairs, crowded = _join_in_cells(points, max_bits, max_bits + 3)
+    finer, crowded = _join_in_cells(crowded, max_bits, max_bits + 5)
     around = crowded.select("fingerprint", F.explode(_variants(F.col("fingerprint"), max_bits // 2)).alias("middle"))
     # The smallest and largest member say whether there is more than one; each member then needs the smallest.
     centres = around.groupBy("middle").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("_last")).where("a < _last").checkpoint()
     ties = around.join(centres, "middle").where(F.col("fingerprint") != F.col("a")).select("a", F.col("fingerprint").alias("b"))
-    return pairs.unionByName(ties).distinct()
+    return pairs.unionByName(finer).unionByName(ties).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -102,7 +102,7 @@ def test_simhash_components(spark):
     assert {r.component_id for r in rows if r.doc_id in (4, 5)} == {4}
 
 
-@pytest.mark.parametrize("cell_pairs", [0, 32])
+@pytest.mark.parametrize("cell_pairs", [0, 4, 8, 32])
 def test_links_join_all_fingerprints_within_two_bits(spark, monkeypatch, cell_pairs):
     monkeypatch.setattr(near_duplicates, "CELL_PAIRS", cell_pairs)
     rng = np.random.default_rng(1)
