@@ -26,8 +26,6 @@ from sluice.session import ensure_checkpoint_dir
 
 # Words remembered per Python worker, about 150 MB; the memory starts afresh beyond.
 REMEMBERED_WORDS = 1_000_000
-# Pieces of one length are ranked in groups of about this many rows.
-RANK_GROUP_ROWS = 1_000
 
 # Python's `split` takes these four for white space, but they are no Unicode white space and have token ids.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -176,14 +174,16 @@ def plan_best_fit(histogram: dict[int, int], capacity: int) -> list[tuple[int, i
     return runs
 
 
-def _ranked(pieces: DataFrame, key: str) -> DataFrame:
+def _ranked(pieces: DataFrame, lengths: DataFrame, key: str) -> DataFrame:
     """``pieces`` with ``rank`` (from 0) among those of the same length.
 
-    A length may hold a third of all pieces, so it is ranked in hashed groups
-    and each group starts where the ones before it end.
+    ``lengths`` has one row per length with its number of pieces. A length may
+    hold a third of all pieces, so it is ranked in hashed groups, and each
+    group starts where the ones before it end. A length of ``n`` pieces has
+    ``sqrt(n)`` groups, so neither the groups nor the list of them get large.
     """
-    groups = max(1, pieces.count() // RANK_GROUP_ROWS)
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(key, "piece", "ids_crc32"), F.lit(groups)))
+    groups = lengths.select("length", F.ceil(F.sqrt("n")).alias("_groups"))
+    dealt = pieces.join(F.broadcast(groups), "length").withColumn("_group", F.pmod(F.xxhash64(key, "piece", "ids_crc32"), "_groups")).drop("_groups")
     counts = dealt.groupBy("length", "_group").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("length", "_group", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
@@ -211,7 +211,7 @@ def pack(pieces: DataFrame, capacity: int = 4096, key: str = "doc_id") -> DataFr
     plan = spark.createDataFrame(
         plan_best_fit(histogram, capacity), "_length long, _from long, _to long, _sequence long, _each long, _offset long"
     )
-    ranked = _ranked(pieces, key)
+    ranked = _ranked(pieces, spark.createDataFrame(list(histogram.items()), "length long, n long"), key)
     slot = F.col("rank") - F.col("_from")
     return (
         ranked.join(F.broadcast(plan), (F.col("length") == F.col("_length")) & F.col("rank").between(F.col("_from"), F.col("_to")))
