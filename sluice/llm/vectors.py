@@ -5,10 +5,14 @@ neighbours together, and a small classifier learns which part a vector
 belongs to. Every vector is indexed under its most probable part; a query
 looks into its several most probable ones and ranks what it finds there by
 exact distance.
+
+One sample can teach only so many parts. In larger tables each part is split
+again, by a classifier learned from its own vectors, until parts are small.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator
 from math import ceil, log2
 
@@ -22,12 +26,14 @@ from sluice.session import ensure_checkpoint_dir, ship_package
 
 SAMPLE_VECTORS = 6_000
 GRAPH_NEIGHBOURS = 10
-# Parts grow in number with the table, as long as the sample has enough vectors of each to learn from.
+# Parts grow in number with the table. A classifier tells as many apart as its sample has enough vectors of.
 PART_VECTORS, PART_SAMPLE = 1_500, 50
 # Share of neighbours, in the sample, whose parts a query has to look into.
 SAMPLE_RECALL = 0.96
 # Vectors and queries that meet in one task, at most about this many of each.
 BLOCK = 4_000
+# Tables with one short row per part are broadcast up to this many parts.
+BROADCAST_PARTS = 1 << 18
 
 
 def usable(vector: Column) -> Column:
@@ -106,9 +112,20 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
+def _halvings(vectors: int, sample: int) -> tuple[int, int]:
+    """How often to halve so many vectors for parts of ``PART_VECTORS``, and how often a sample allows it at once."""
+    return max(0, round(log2(max(vectors, 1) / PART_VECTORS))), max(0, int(log2(max(sample, 1) / PART_SAMPLE)))
+
+
 def parts_of(vectors: int, sample: int) -> int:
     """A power of two: about one part for each ``PART_VECTORS``, at least ``PART_SAMPLE`` sampled vectors in each."""
-    return 1 << max(0, min(round(log2(max(vectors, 1) / PART_VECTORS)), int(log2(max(sample, 1) / PART_SAMPLE))))
+    return 1 << min(_halvings(vectors, sample))
+
+
+def levels_of(vectors: int, sample: int) -> int:
+    """How many times parts are split in turn until they hold about ``PART_VECTORS``."""
+    wanted, at_once = _halvings(vectors, sample)
+    return max(1, ceil(wanted / at_once)) if at_once else 1
 
 
 class Router:
@@ -159,6 +176,67 @@ def _routed(vectors: DataFrame, router: Router, most: int) -> DataFrame:
     return vectors.mapInArrow(run, "id long, vector array<double>, part long")
 
 
+def _split_parts(placed: DataFrame, most_parts: int, sample: int, recall: float, few: bool) -> DataFrame:
+    """Split each part of ``(id, vector, part, asks)`` by a router learned from at most about ``sample`` of its vectors.
+
+    Rows of a part are routed in blocks, each with a copy of the part's
+    router, so a crowded part is spread over many tasks. ``few`` says that
+    the parts are few enough to broadcast a row of each.
+    """
+    rows_of_parts = F.count(F.lit(1))
+    sizes = placed.groupBy("part").agg(F.count_if(~F.col("asks")).alias("n"), F.ceil(rows_of_parts / BLOCK).cast("int").alias("blocks")).where("n > 0").checkpoint()
+    rows = placed.join(F.broadcast(sizes) if few else sizes, "part")
+    drawn = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) * F.col("n") < 1_000_000 * sample
+    learned = rows.where(~F.col("asks") & drawn).dropDuplicates(["part", "id"]).select("part", "n", "id", "vector")
+
+    def fit(part: pa.Table) -> pa.Table:
+        vectors = _matrix(part.sort_by("id")["vector"])
+        router = Router(vectors, min(most_parts, parts_of(part["n"][0].as_py(), len(vectors))), recall)
+        return pa.table({"part": pa.array([part["part"][0].as_py()], pa.int64()), "router": pa.array([pickle.dumps(router)], pa.binary())})
+
+    routers = learned.groupBy("part").applyInArrow(fit, "part long, router binary").checkpoint()
+    copies = routers.join(sizes, "part").select("part", "router", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    dealt = rows.select("id", "vector", "part", "asks", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"))
+
+    def route(block: pa.Table, router: pa.Table) -> pa.Table:
+        names = ["id", "vector", "part", "asks"]
+        if not block.num_rows or not router.num_rows:
+            return block.select(names).slice(0, 0)
+        known: Router = pickle.loads(router["router"][0].as_py())
+        ranked = known.ranked(_matrix(block["vector"]), known.probes)
+        # A query goes on to several parts, an indexed vector to the first one.
+        row, place = np.nonzero(np.asarray(block["asks"])[:, None] | (np.arange(ranked.shape[1]) == 0))
+        again = block.select(names).take(pa.array(row))
+        return again.set_column(2, "part", pa.array(np.asarray(again["part"]) * most_parts + ranked[row, place]))
+
+    return dealt.groupBy("part", "block").cogroup(copies.groupBy("part", "block")).applyInArrow(route, "id long, vector array<double>, part long, asks boolean").checkpoint()
+
+
+def place_vectors(rows: DataFrame, count: int, recall: float = SAMPLE_RECALL, sample: int = SAMPLE_VECTORS) -> tuple[DataFrame, DataFrame, bool]:
+    """The parts of ``count`` rows of ``(id, vector, asks)``: where each is indexed, and where those that ask look.
+
+    Both tables have ``id``, ``vector`` and ``part``. The last value says
+    whether the parts are few enough to broadcast a row of each.
+    """
+    fitted = bounded_sample(rows, "id", sample).select("id", "vector").toPandas().sort_values("id")
+    levels = levels_of(count, len(fitted))
+    most_parts = 1 << _halvings(count, len(fitted))[1]
+    few = most_parts**levels <= BROADCAST_PARTS
+    # What each level finds of the neighbours multiplies.
+    recall **= 1 / levels
+    router = Router(np.array(fitted["vector"].tolist(), float), parts_of(count, len(fitted)), recall)
+    index = _routed(rows.select("id", "vector"), router, 1).checkpoint()
+    queries = _routed(rows.where("asks").select("id", "vector"), router, router.probes).checkpoint()
+    if levels > 1:
+        placed = index.withColumn("asks", F.lit(False)).unionByName(queries.withColumn("asks", F.lit(True)))
+        for _ in range(levels - 1):
+            placed = _split_parts(placed, most_parts, sample, recall, few)
+        # Columns under new aliases, since both tables are joined later.
+        columns = [F.col(c).alias(c) for c in ("id", "vector", "part")]
+        index, queries = placed.where("NOT asks").select(*columns), placed.where("asks").select(*columns)
+    return index, queries, few
+
+
 def nearest_in_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> tuple[list, list, list]:
     """The ``k`` nearest rows of each query, with other ids than its own; ties go to the smaller id."""
     squares, found = (rows**2).sum(axis=1), ([], [], [])
@@ -182,8 +260,8 @@ def nearest_neighbours(
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the
     Euclidean distance in double precision; ties go to the smaller id. The
-    router is fitted on at most ``sample`` vectors; all vectors are indexed.
-    A query looks into as many parts as ``recall`` asks for.
+    routers are fitted on about ``sample`` vectors each; all vectors are
+    indexed. A query looks into as many parts as ``recall`` asks for.
     Rows with a null key or an unusable vector take no part, and rows whose
     vector has another length than most are left out. Repeated rows count once.
     """
@@ -194,14 +272,12 @@ def nearest_neighbours(
     rows = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
     width = rows.groupBy(F.size("vector").alias("width")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "width").first() or {"width": 0, "n": 0}
     rows = rows.where(F.size("vector") == width["width"])
-    fitted = bounded_sample(rows, "id", sample).select("id", "vector").toPandas().sort_values("id")
-    router = Router(np.array(fitted["vector"].tolist(), float), parts_of(width["n"], len(fitted)), recall)
-    index = _routed(rows.select("id", "vector"), router, 1).checkpoint()
-    queries = _routed(rows.where("asks").select("id", "vector"), router, router.probes).checkpoint()
+    index, queries, few = place_vectors(rows, width["n"], recall, sample)
     # One row per part: how many blocks its vectors and its queries need.
     sizes = index.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     asked = queries.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("query_blocks"))
-    grid = F.broadcast(sizes.join(asked, "part"))
+    grid = sizes.join(asked, "part")
+    grid = F.broadcast(grid) if few else grid
 
     def dealt(blocks: str) -> Column:
         return F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int")

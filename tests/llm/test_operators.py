@@ -413,3 +413,22 @@ def test_a_larger_clustered_table_is_searched_in_a_smaller_share():
         shares.append(vectors.Router(sample, parts).probes / parts)
     assert shares[0] > shares[1] > shares[2] and shares[2] < 0.15
     assert vectors.parts_of(0, 0) == 1 and vectors.parts_of(10**9, 6000) == 64
+
+
+def test_parts_that_are_split_again_keep_neighbours_and_equal_vectors(spark):
+    rng = np.random.default_rng(7)
+    points = rng.normal(size=(200, 8))[rng.integers(0, 200, 18_000)] * 3 + rng.normal(size=(18_000, 8)) * 0.5
+    points[:6000] = points[0]  # a third of all rows
+    assert vectors.levels_of(len(points), 200) == 2 and vectors.levels_of(10**9, 6000) == 4
+    rows = spark.createDataFrame(enumerate(points.tolist()), "vec_id long, embedding array<double>")
+    found = {}
+    for r in vectors.nearest_neighbours(rows, F.col("vec_id") % 500 == 0, sample=200).collect():
+        found.setdefault(r.query_id, []).append((r["rank"], r.vec_id))
+    hits = 0
+    for q, near in found.items():
+        exact = ((points - points[q]) ** 2).sum(axis=1)
+        best = [i for i in np.lexsort((np.arange(len(points)), exact))[:11] if i != q][:10]
+        hits += len(set(best) & {v for _, v in near})
+        assert sorted(rank for rank, _ in near) == list(range(1, 11))
+    assert len(found) == 36 and hits >= 0.9 * 360
+    assert sorted(found[500]) == [(i + 1, i) for i in range(10)]
