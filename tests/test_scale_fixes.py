@@ -1,6 +1,7 @@
 """Results that must not depend on graph shape, counts or file borders."""
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,3 +63,9 @@ def test_two_hop_jobs_write_the_number_of_files_asked_for(spark, tmp_path, files
 def test_peer_estimates_of_hosts_without_known_peers(spark):
     flows = spark.createDataFrame([("a", None), ("b", "x"), ("b", "y"), ("b", "x"), (None, "x")], "sip string, dip string")
     assert {r.sip: round(r.est_peers) for r in traffic.approx_distinct_peers(flows).collect()} == {"a": 0, "b": 2}
+
+
+def test_stored_paths_take_less_room_than_their_lines(spark, small):
+    paths = graph_jobs.two_hop_paths(spark, small)
+    lines = paths.select(F.sum(F.length(F.concat_ws("\t", "src", "dst")) + 1)).first()[0]
+    assert 3 * sum(os.path.getsize(f.removeprefix("file://")) for f in paths.inputFiles()) < lines
