@@ -12,15 +12,23 @@ their lineage with reliable checkpoints in the shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.parsing import lenient_long
 from sluice.functions.tokens import WHITESPACE, tokenize
 from sluice.operators.components import smallest_reachable
-from sluice.operators.relational import Bucketed, group_to_bags, hot_keys, join_prepared, prepare_salted, release, salted_join, split_by, top_k
+from sluice.operators.relational import Bucketed, bucketed, group_to_bags, hot_keys, join_prepared, prepare_salted, release, salted_join, split_by, stored, top_k
 from sluice.session import ensure_checkpoint_dir
 
+# PageRank keeps the ranks of about so many accounts in one array, and so many links per account with them.
+ACCOUNTS_PER_BLOCK = 1 << 17
+LINKS_PER_ACCOUNT = 16
+
 
 # ---------------------------------------------------------------- edges
 
@@ -226,56 +234,75 @@ def pagerank(good: DataFrame, damping: float = 0.85, tol: float = 1e-5) -> DataF
     most ``damping`` the remaining error per rank is then below
     ``tol * damping / (1 - damping)`` of it.
 
-    The links are salted (senders with more of them than a task's share are
-    split) and stored once bucketed on ``(sender, salt)``. Each step then
-    shuffles only one share per sender and the contributions, partially summed per destination, never the links; the
-    ranks are checkpointed every step, partitioned by account, so lineage
-    stays one step long.
+    Accounts are dealt into blocks and numbered within them, so that the ranks
+    of a block are one array. The links are stored once, as arrays too, by the
+    block of their senders. A step sends, from each block to each other one,
+    the summed shares of the accounts that its links lead to; neither links nor
+    ids are shuffled again, and the ranks are stored.
     """
-    links = distinct_edges(good).where(F.col("id") != F.col("fr")).select(F.col("fr").alias("src"), F.col("id").alias("dst"))
-    links = _checkpoint(links)
-    hot = hot_keys(links, "src")
-    links_s = prepare_salted(links, "src", hot, ["dst"])
-    try:
-        return _pagerank_rounds(links, links_s, hot, damping, tol)
-    finally:
-        release(links_s)
-
-
-def _pagerank_rounds(links: DataFrame, links_s: Bucketed, hot: DataFrame, damping: float, tol: float) -> DataFrame:
-    nodes = links.select(F.col("src").alias("node")).union(links.select(F.col("dst").alias("node"))).distinct()
-    out_deg = links.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    n = nodes.count()
+    links = stored(distinct_edges(good).where(F.col("id") != F.col("fr")).select(F.col("fr").alias("src"), F.col("id").alias("dst")))
+    ends = F.inline(F.array(F.struct(F.col("src").alias("node"), F.lit(1).alias("sent")), F.struct(F.col("dst").alias("node"), F.lit(0).alias("sent"))))
+    nodes = stored(links.select(ends).groupBy("node").agg(F.sum("sent").alias("out")))
+    n, n_links = nodes.agg(F.count(F.lit(1)), F.coalesce(F.sum("out"), F.lit(0))).first()
     if n == 0:
         return nodes.select(F.col("node").alias("user_id"), F.lit(0.0).alias("rank"))
-    state = _checkpoint(
-        nodes.join(out_deg, nodes["node"] == out_deg["src"], "left").select(
-            "node", F.coalesce("out", F.lit(0)).alias("out"), F.lit(1.0 / n).alias("rank")
-        )
-    )
-    base = (1.0 - damping) / n
-    dangling = state.where(F.col("out") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+    block = F.pmod(F.xxhash64("node"), F.lit(n // ACCOUNTS_PER_BLOCK + 1))
+    numbered = F.row_number().over(Window.partitionBy("block").orderBy("node")) - 1
+    nodes = stored(nodes.withColumn("block", block).withColumn("at", numbered))
+    senders = nodes.select(F.col("node").alias("sender"), F.col("block").alias("from"), F.col("at").alias("from_at"))
+    receivers = nodes.select(F.col("node").alias("receiver"), F.col("block").alias("to"), F.col("at").alias("to_at"))
+    placed = salted_join(links, senders, "src", "sender", ["dst"], ["from_at"]).select("dst", "from", "from_at")
+    placed = salted_join(placed, receivers, "dst", "receiver", ["from", "from_at"], ["to_at"])
+    # The more links an account has on average, the more parts a block's links are stored in.
+    part = F.pmod(F.xxhash64("to", "to_at"), F.lit(n_links // (LINKS_PER_ACCOUNT * n) + 1))
+    grouped = placed.groupBy("from", part.alias("part")).agg(F.array_sort(F.collect_list(F.struct("to", "to_at", "from_at"))).alias("links"))
+    stripes = bucketed(grouped.select("from", "links.to", "links.to_at", "links.from_at"), ["from"])
+    members = F.array_sort(F.collect_list(F.struct("at", "out")))
+    start = nodes.groupBy("block").agg(members.alias("members")).select("block", "members.out", F.transform("members", lambda _: F.lit(1.0 / n)).alias("rank"))
+    try:
+        ranks = _pagerank_rounds(stripes.df, start, n, damping, tol)
+    finally:
+        release(stripes)
+    return nodes.join(ranks.select("block", F.posexplode("rank").alias("at", "rank")), ["block", "at"]).select(F.col("node").alias("user_id"), "rank")
+
+
+def _pagerank_rounds(stripes: DataFrame, start: DataFrame, n: int, damping: float, tol: float) -> DataFrame:
+    """``(block, rank)`` after as many steps as ``tol`` asks for."""
+
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The summed shares that the links of each row bring, one row per receiving block."""
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                shares = (row.rank / np.maximum(row.out, 1))[row.from_at]
+                # Links are sorted by receiver.
+                firsts = np.flatnonzero(np.r_[True, (np.diff(row.to) != 0) | (np.diff(row.to_at) != 0)])
+                sums, to, at = np.add.reduceat(shares, firsts), row.to[firsts], row.to_at[firsts]
+                cuts = np.flatnonzero(np.diff(to)) + 1
+                yield pd.DataFrame({"to": to[np.r_[0, cuts]], "at": np.split(at, cuts), "inflow": np.split(sums, cuts)})
+
+    def receive(inflows: pd.DataFrame, blocks: pd.DataFrame) -> pd.DataFrame:
+        """The new ranks of a block, their largest relative change, and the mass of its accounts without links."""
+        block, out, rank = blocks.loc[0, ["block", "out", "rank"]]
+        inflow = np.zeros(len(rank))
+        for at, sums in zip(inflows["at"], inflows["inflow"]):
+            inflow[at] += sums
+        new = (1.0 - damping) / n + damping * (inflow + blocks.loc[0, "spread"])
+        change = np.max(np.abs(new - rank) / new)
+        return pd.DataFrame({"block": [block], "out": [out], "rank": [new], "change": [change], "dangling": [new[out == 0].sum()]})
+
+    state = stored(start.withColumn("dangling", F.aggregate("out", F.lit(0.0), lambda s, o: s + F.when(o == 0, 1.0 / n).otherwise(0.0))))
+    dangling = state.agg(F.sum("dangling")).first()[0]
     while True:  # each round shrinks the error by the damping factor
-        senders = state.where(F.col("out") > 0).select(F.col("node").alias("sender"), (F.col("rank") / F.col("out")).alias("share"))
-        joined = join_prepared(links_s, senders, "src", "sender", hot)
-        contrib = joined.groupBy("dst").agg(F.sum("share").alias("inflow"))
-        updated = state.join(contrib, state["node"] == contrib["dst"], "left").select(
-            "node",
-            "out",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
-            F.col("rank").alias("previous"),
+        sent = stripes.join(state.select("block", "out", "rank"), F.col("from") == F.col("block")).select("to", "to_at", "from_at", "out", "rank")
+        inflows = sent.mapInPandas(send, "to long, at array<int>, inflow array<double>")
+        blocks = state.select("block", "out", "rank", F.lit(dangling / n).alias("spread"))
+        updated = inflows.groupBy("to").cogroup(blocks.groupBy("block")).applyInPandas(
+            receive, "block long, out array<long>, rank array<double>, change double, dangling double"
         )
-        updated = _checkpoint(updated)
-        # One pass over the materialised ranks gives the convergence test and
-        # the mass of dangling accounts for the next step.
-        delta, dangling = updated.agg(
-            F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank")),
-            F.coalesce(F.sum(F.when(F.col("out") == 0, F.col("rank"))), F.lit(0.0)),
-        ).first()
-        state = updated.drop("previous")
-        if delta is None or delta < tol:
-            break
-    return state.select(F.col("node").alias("user_id"), "rank")
+        state = stored(updated)
+        change, dangling = state.agg(F.max("change"), F.sum("dangling")).first()
+        if change < tol:
+            return state.select("block", "rank")
 
 
 def connected_components(good: DataFrame) -> DataFrame:

@@ -69,3 +69,12 @@ def test_stored_paths_take_less_room_than_their_lines(spark, small):
     paths = graph_jobs.two_hop_paths(spark, small)
     lines = paths.select(F.sum(F.length(F.concat_ws("\t", "src", "dst")) + 1)).first()[0]
     assert 3 * sum(os.path.getsize(f.removeprefix("file://")) for f in paths.inputFiles()) < lines
+
+
+def test_pagerank_is_the_same_in_many_blocks(spark, monkeypatch):
+    edges = skewed_edges(spark).unionByName(spark.createDataFrame([(0, 900), (901, 5), (902, 901)], "id long, fr long"))
+    whole = {r.user_id: r.rank for r in graph.pagerank(edges).collect()}
+    monkeypatch.setattr(graph, "ACCOUNTS_PER_BLOCK", 40)
+    monkeypatch.setattr(graph, "LINKS_PER_ACCOUNT", 1)
+    blocks = {r.user_id: r.rank for r in graph.pagerank(edges).collect()}
+    assert blocks == pytest.approx(whole, rel=1e-9) and sum(blocks.values()) == pytest.approx(1.0)
