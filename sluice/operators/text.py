@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.render import map_text
 from sluice.functions.tokens import PUNCT, SPACE, WHITESPACE, before_first_tab, is_clean_word, ngrams, tokenize
-from sluice.operators.relational import materialize, top_k, with_global_position
+from sluice.operators.relational import materialize, stored, top_k, with_global_position
 
 # Stop-word sets up to this many words are shipped to every task (broadcast);
 # larger ones are joined after counting, when each side has one row per word.
@@ -261,23 +261,62 @@ def next_word_accuracy(lines: DataFrame) -> DataFrame:
     successor elsewhere has none. ``hits`` are the pairs that end in the
     guess. Files without pairs have no row.
 
-    All successors are put in one order, per word from the most frequent
-    down. A file's own successors are compared by what the other files add to
-    them. Of the rest, whose counts a file doesn't change, only the first in
-    the order can win: it holds the first place after the word's start that
-    the file leaves free. So no file is ever compared with all successors.
+    Nearly always the guess is the word's most frequent successor overall: a
+    file only changes that if it holds as much of it as its lead over the
+    second. Only the words of a file for which that is so are looked at again,
+    with all their successors.
     """
     # As a struct, a null file joins like any other.
     runs = _token_arrays(lines, "file").select(F.struct("file").alias("file"), F.inline(ngrams("t", 2)))
-    own = materialize(runs.groupBy("file", "w1", "w2").agg(F.count(F.lit(1)).alias("n")))
-    totals = own.groupBy("w1", "w2").agg(F.sum("n").alias("total"))
-    placed = materialize(with_global_position(totals, [F.col("w1"), F.desc("total"), F.col("w2")], "place"))
+    own = stored(runs.groupBy("file", "w1", "w2").agg(F.count(F.lit(1)).alias("n")))
+    totals = stored(own.groupBy("w1", "w2").agg(F.sum("n").alias("total")))
+    # Spark cuts to two rows per word before the shuffle.
+    ranked = totals.withColumn("rank", F.row_number().over(Window.partitionBy("w1").orderBy(F.desc("total"), F.asc("w2")))).where("rank <= 2")
+    first, second = F.col("rank") == 1, F.col("rank") == 2
+    leads = ranked.groupBy("w1").agg(
+        F.max(F.when(first, F.col("w2"))).alias("leader"),
+        F.max(F.when(first, F.col("total"))).alias("most"),
+        F.max(F.when(second, F.col("w2"))).alias("next"),
+        F.coalesce(F.max(F.when(second, F.col("total"))), F.lit(0)).alias("less"),
+    )
+    # Each file's occurrences of the leaders alone: no join brings all pairs of a frequent word together.
+    led = stored(own.join(leads.withColumn("w2", F.col("leader")), ["w1", "w2"]))
+    elsewhere = F.col("most") - F.col("n")
+    stays = (elsewhere > F.col("less")) | ((elsewhere == F.col("less")) & F.coalesce(F.col("leader") < F.col("next"), F.lit(False)))
+    doubtful = led.where(~stays).select("file", "w1", "leader")
+    again = stored(own.join(doubtful, ["file", "w1"]))
+    judged = again.join(_guesses(again, totals.join(doubtful.select("w1").distinct(), "w1", "left_semi")), ["file", "w1"])
+
+    def hit(guess: str) -> Column:
+        return F.when(F.col(guess) == F.col("w2"), F.col("n")).otherwise(0)
+
+    none = F.lit(0).cast("bigint")
+    pairs_of = own.select("file", F.col("n").alias("pairs"), F.col("n").alias("guessed"), none.alias("hits"))
+    hits = led.select("file", none.alias("pairs"), none.alias("guessed"), F.col("n").alias("hits"))
+    unguessed = F.when(F.col("guess").isNull(), -F.col("n")).otherwise(0)
+    changes = judged.select("file", none.alias("pairs"), unguessed.alias("guessed"), (hit("guess") - hit("leader")).alias("hits"))
+    counted = pairs_of.unionByName(hits).unionByName(changes).groupBy("file").agg(*(F.sum(c).alias(c) for c in ("pairs", "guessed", "hits")))
+    return counted.select("file.file", "pairs", "guessed", "hits", (F.col("hits") / F.col("pairs")).alias("accuracy"))
+
+
+def _guesses(own: DataFrame, totals: DataFrame) -> DataFrame:
+    """``(file, w1, guess)``: the most frequent successor in all other files, null if there is none.
+
+    ``own`` holds all successors of each of its words in a file, ``totals``
+    those of the same words in all files. All successors are put in one order,
+    per word from the most frequent down. A file's own successors are compared
+    by what the other files add to them. Of the rest, whose counts a file
+    doesn't change, only the first in the order can win: it holds the first
+    place after the word's start that the file leaves free. So no file is ever
+    compared with all successors.
+    """
+    placed = stored(with_global_position(totals, [F.col("w1"), F.desc("total"), F.col("w2")], "place"))
     starts = placed.groupBy("w1").agg(F.min("place").alias("start"))
 
     def candidate(n: Column, w2: Column) -> Column:
         return F.struct((-n).alias("less"), w2.alias("w2"))
 
-    held = materialize(own.join(placed, ["w1", "w2"]))
+    held = stored(own.join(placed, ["w1", "w2"]))
     elsewhere = F.col("total") - F.col("n")
     words = held.groupBy("file", "w1").agg(F.min(F.when(elsewhere > 0, candidate(elsewhere, F.col("w2")))).alias("shared"))
     places = held.select("file", "w1", F.inline(F.array(*(F.struct((F.col("place") + i).alias("place"), F.lit(i == 0).alias("taken")) for i in (0, 1)))))
@@ -286,14 +325,7 @@ def next_word_accuracy(lines: DataFrame) -> DataFrame:
     free = free.groupBy("file", "w1").agg(F.min("place").alias("place"))
     # Past a word's last successor the place belongs to another word, or to none.
     others = free.join(placed, ["w1", "place"]).select("file", "w1", candidate(F.col("total"), F.col("w2")).alias("other"))
-    guesses = words.join(others, ["file", "w1"], "left").select("file", "w1", F.least("shared", "other")["w2"].alias("guess"))
-    judged = own.join(guesses, ["file", "w1"])
-    counted = judged.groupBy("file").agg(
-        F.sum("n").alias("pairs"),
-        F.sum(F.when(F.col("guess").isNotNull(), F.col("n")).otherwise(0)).alias("guessed"),
-        F.sum(F.when(F.col("guess") == F.col("w2"), F.col("n")).otherwise(0)).alias("hits"),
-    )
-    return counted.select("file.file", "pairs", "guessed", "hits", (F.col("hits") / F.col("pairs")).alias("accuracy"))
+    return words.join(others, ["file", "w1"], "left").select("file", "w1", F.least("shared", "other")["w2"].alias("guess"))
 
 
 # ---------------------------------------------------------------- reports

@@ -78,3 +78,12 @@ def test_pagerank_is_the_same_in_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(graph, "LINKS_PER_ACCOUNT", 1)
     blocks = {r.user_id: r.rank for r in graph.pagerank(edges).collect()}
     assert blocks == pytest.approx(whole, rel=1e-9) and sum(blocks.values()) == pytest.approx(1.0)
+
+
+def test_only_doubtful_guesses_are_compared_with_all_successors(spark, monkeypatch):
+    seen, plain = [], text._guesses
+    monkeypatch.setattr(text, "_guesses", lambda own, totals: seen.extend(own.select("file.file", "w1").distinct().collect()) or plain(own, totals))
+    rows = [(f"f{i}", "a b") for i in range(5)] + [("f0", "a c"), ("f1", "x y"), ("f2", "x z")]
+    found = {tuple(r)[:4] for r in text.next_word_accuracy(spark.createDataFrame(rows, "file string, line string")).collect()}
+    assert {tuple(r) for r in seen} == {("f1", "x")}
+    assert found == {("f0", 2, 2, 1), ("f1", 2, 2, 1), ("f2", 2, 2, 1), ("f3", 1, 1, 1), ("f4", 1, 1, 1)}
