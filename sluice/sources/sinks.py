@@ -13,6 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.render import delimited
+from sluice.operators.relational import stored
+
+# A power of two, so that no run reaches from one partition's row ids into the next one's.
+ROWS_PER_RUN = 8192
 
 
 def to_lines(df: DataFrame, fields: Sequence[Column | str] | None = None, sep: str = "\t") -> DataFrame:
@@ -49,11 +53,23 @@ def write_partitioned_sorted(
 ) -> None:
     """Write at most ``num_files`` files (as many as suit the data if None); all rows of one key share a file and each file is sorted.
 
-    There is no global order: rows are hash-partitioned on ``keys`` and each
-    partition is sorted on ``sort_by`` before it is rendered.
+    Rows are dealt to the files by a hash of ``keys``. A given number of files
+    may be far too few tasks to sort all rows, so these are sorted in as many
+    tasks as suit the data. The rows that a file gets of each run of
+    ``ROWS_PER_RUN`` sorted rows are joined into one text, and the task that
+    writes the file only puts these texts in order.
     """
-    dealt = df.repartition(*keys) if num_files is None else df.repartition(num_files, *keys)
-    write_text(to_lines(dealt.sortWithinPartitions(*sort_by), fields), path)
+    if num_files is None:
+        write_text(to_lines(df.repartition(*keys).sortWithinPartitions(*sort_by), fields), path)
+        return
+    fields = list(fields) if fields is not None else df.columns
+    # The ids rise in the order of the sort, across its partitions too.
+    rows = df.orderBy(*sort_by).select(
+        F.pmod(F.hash(*keys), F.lit(num_files)).alias("file"), F.monotonically_increasing_id().alias("place"), delimited(*fields).alias("line")
+    )
+    runs = rows.groupBy("file", F.floor(F.col("place") / ROWS_PER_RUN).alias("run")).agg(F.array_sort(F.collect_list(F.struct("place", "line"))).alias("rows"))
+    texts = runs.select("file", "run", F.array_join("rows.line", "\n").alias("line"))
+    write_text(texts.repartitionById(num_files, F.col("file")).sortWithinPartitions("run").select("line"), path)
 
 
 def with_file_index(lines: DataFrame) -> DataFrame:
@@ -71,23 +87,30 @@ def with_file_index(lines: DataFrame) -> DataFrame:
 def with_file_positions(lines: DataFrame) -> DataFrame:
     """Add ``file_index`` and the 1-based ``row_in_file`` to lines read back from text files.
 
-    ``file_index`` numbers the files 0, 1, ... in the order of their names
-    (one row per file is ranked, then broadcast: the list is as long as the
-    number of files written). Line order is recovered from the byte offset of
-    the split a line was read from and the order of reading within that
-    split, so it holds however files are split and packed into read tasks.
+    ``file_index`` numbers the files 0, 1, ... in the order of their names.
+    A line's position is its place in the split it was read from, plus the
+    lines of the file's earlier splits. Only the list of splits is ranked and
+    broadcast, so no task sorts or holds the lines of a whole file. The lines
+    are stored once, for both passes to see the same splits.
     """
-    named = lines.select(
-        *lines.columns,
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"),
+    named = stored(
+        lines.select(
+            *lines.columns,
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_seq"),
+        )
     )
-    files = named.select("_file").distinct()
-    indexed = files.select("_file", (F.row_number().over(Window.orderBy("_file")) - 1).cast("int").alias("file_index"))
-    w = Window.partitionBy("_file").orderBy("_block", "_seq")
-    return named.join(F.broadcast(indexed), "_file").select(
+    splits = named.groupBy("_file", "_block").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    placed = splits.select(
+        "_file",
+        "_block",
+        (F.dense_rank().over(Window.orderBy("_file")) - 1).cast("int").alias("file_index"),
+        (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"),
+    )
+    return named.join(F.broadcast(placed), ["_file", "_block"]).select(
         "file_index",
-        F.row_number().over(w).cast("bigint").alias("row_in_file"),
+        (F.col("_seq") + F.col("_shift")).alias("row_in_file"),
         *lines.columns,
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sluice.operators import graph, text, traffic
 from sluice.operators.components import smallest_reachable
 from sluice.plans import graph_jobs
+from sluice.sources import sinks
 from sluice.sources.sinks import write_text
 
 
@@ -87,3 +88,20 @@ def test_only_doubtful_guesses_are_compared_with_all_successors(spark, monkeypat
     found = {tuple(r)[:4] for r in text.next_word_accuracy(spark.createDataFrame(rows, "file string, line string")).collect()}
     assert {tuple(r) for r in seen} == {("f1", "x")}
     assert found == {("f0", 2, 2, 1), ("f1", 2, 2, 1), ("f2", 2, 2, 1), ("f3", 1, 1, 1), ("f4", 1, 1, 1)}
+
+
+def test_sorted_files_without_a_task_that_sorts_a_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "ROWS_PER_RUN", 8)
+    words = [(f"w{i % 7}", f"{i:03}") for i in range(300)]
+    out = str(tmp_path / "out")
+    sinks.write_partitioned_sorted(spark.createDataFrame(words, "a string, b string").repartition(5), out, 3, ["a"], ["a", "b"])
+    placed = sinks.with_file_positions(spark.read.text(out))
+    # Positions come from the splits' sizes, not from numbering the sorted lines of each file.
+    assert "row_number" not in placed._jdf.queryExecution().optimizedPlan().toString()
+    files = {}
+    for r in sorted(placed.collect()):
+        files.setdefault(r.file_index, []).append((r.row_in_file, *r.value.split("\t")))
+    assert len(files) <= 3 and sorted(r[1:] for rows in files.values() for r in rows) == sorted(words)
+    for rows in files.values():
+        assert [r[0] for r in rows] == list(range(1, len(rows) + 1)) and [r[1:] for r in rows] == sorted(r[1:] for r in rows)
+    assert sum(len({r[1] for r in rows}) for rows in files.values()) == 7
