@@ -3,17 +3,17 @@
 Merging pairs needs the whole piece; the transducer reads it byte by byte.
 It relies on two facts about BPE: the encoding of a prefix ends in exactly
 one token, and a token sequence is an encoding if and only if each adjacent
-pair of it is the encoding of its own bytes. A state keeps the last token of
-every prefix that a longer token could still start from; tokens on which all
-of these agree are emitted, which happens after a lookahead bounded by the
-longest token. States and their transitions are made when first met.
+pair of it is the encoding of its own bytes. A state holds the encoding of
+every prefix that a longer token could still start from; tokens with which
+all of these begin are emitted, which happens after a lookahead bounded by
+the longest token. States and their transitions are made when first met.
 """
 
 from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Hashable, Sequence
 from functools import lru_cache
 from hashlib import sha256
 
@@ -25,12 +25,17 @@ from sluice.llm.rows import map_texts
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Entries kept per Python worker. A full memory is set aside and a new one
-# takes over what is still in use from it.
+# No match of SPLIT_PATTERN goes on from other characters to white space, so
+# texts can be cut there first. `\s` would also match U+001C to U+001F.
+WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+SPACED_WORDS = re.compile(f"[{WHITE_SPACE}]*+[^{WHITE_SPACE}]++|[{WHITE_SPACE}]++")
+
+# Entries kept per Python worker, and the longest text that is kept.
 REMEMBERED_PIECES = 400_000
 REMEMBERED_STEPS = 400_000
+REMEMBERED_LENGTH = 100
 
-START = ((-1,), b"")
+NEVER = 1 << 62
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -42,81 +47,86 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class Transducer:
     """Encode pieces of bytes with the merges that ``ranks`` implies.
 
-    A state is ``(last, pending)``: the bytes read since the last emitted
-    token and, for each prefix of them (the empty one first), the last token
-    of its encoding; -1 stands for the start of the piece and None for a
-    prefix that no later token can follow.
+    A state has an entry for each prefix that a token may still start from,
+    the longest possible token first: the place in the token tree that the
+    bytes after the prefix lead to, the last token before them (-1 at the
+    start of the piece), and the tokens not yet emitted up to there. The last
+    entry is for all bytes read.
     """
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.widths = {rank: len(token) for token, rank in ranks.items()}
-        # For each beginning of a token: its own rank if it is one, and whether a longer token begins so.
-        self.prefixes = {token: (rank, False) for token, rank in ranks.items()}
-        for token in ranks:
-            for n in range(1, len(token)):
-                self.prefixes[token[:n]] = (ranks.get(token[:n]), True)
-        self.steps: dict[tuple, tuple] = {}
-        self.older_steps: dict[tuple, tuple] = {}
+        # The tree of all beginnings of tokens: places are numbered from the root, 0.
+        self.tree: dict[int, int] = {}
+        self.rank_at, self.goes_on = [-1], [True]
+        for token, rank in ranks.items():
+            place = 0
+            for byte in token:
+                self.goes_on[place] = True
+                step = place << 8 | byte
+                place = self.tree.get(step, 0)
+                if not place:
+                    place = self.tree[step] = len(self.rank_at)
+                    self.rank_at.append(-1)
+                    self.goes_on.append(False)
+            self.rank_at[place] = rank
         self.pairs: dict[tuple[int, int], bool] = {}
-        self.halves: dict[int, tuple[int, ...] | None] = {}
+        self.edges: dict[int, tuple[list, list] | None] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        # States are multiples of 256, so that a state and a byte make one number. Numbers and tuples of them cost the garbage collector no time.
+        start = ((0, -1, ()),)
+        self.states: dict[tuple, int] = {start: 0}
+        self.open: list[tuple] = [start]
+        self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
 
     def encode(self, piece: bytes) -> list[int]:
         """The token ids of ``piece``. A piece that is a token itself is that token."""
         if piece in self.ranks:
             return [self.ranks[piece]]
         if len(self.steps) > REMEMBERED_STEPS:
-            self.older_steps, self.steps = self.steps, {}
+            self._forget()
         if len(self.pairs) > REMEMBERED_STEPS:
             self.pairs.clear()
-        steps, state, out = self.steps, START, []
+        steps, state, out = self.steps, 0, []
         for byte in piece:
-            step = steps.get((state, byte))
+            step = steps.get(state | byte)
             if step is None:
-                step = steps[state, byte] = self.older_steps.get((state, byte)) or self._step(state, byte)
+                step = steps[state | byte] = self._step(self.open[state >> 8], byte)
             state, emitted = step
             if emitted:
                 out += emitted
-        return out + self._path(state, len(state[1]), 0)
-
-    def _path(self, state: tuple, end: int, start: int) -> list[int]:
-        """Tokens that lead from prefix ``start`` of the pending bytes to prefix ``end``."""
-        last, path = state[0], []
-        while end > start:
-            path.append(last[end])
-            end -= self.widths[last[end]]
-        return path[::-1]
-
-    def _step(self, state: tuple, byte: int) -> tuple[tuple, list[int]]:
-        last, pending = state
-        pending += bytes([byte])
-        end = len(pending)
-        token, ends = None, {end}
-        for start in range(end):
-            if last[start] is None:
-                continue
-            suffix = pending[start:]
-            rank = self.prefixes.get(suffix)
-            if rank is None:
+        out += self.open[state >> 8][-1][2]
+        return out
+
+    def _step(self, entries: tuple, byte: int) -> tuple[int, tuple[int, ...]]:
+        """The next state and the tokens emitted."""
+        tree, still_open, whole = self.tree, [], None
+        for place, last, path in entries:
+            place = tree.get(place << 8 | byte)
+            if place is None:
                 continue
-            if token is None and rank[0] is not None and self._adjacent(last[start], rank[0]):
-                token = rank[0]
-            if rank[1]:  # a longer token may start here
-                ends.add(start)
-        last = (*last, token)
-        # The longest prefix that all encodings still possible pass through.
-        passed, widths = set(ends), self.widths
-        while len(ends) > 1:
-            longest = max(ends)
-            ends.remove(longest)
-            longest -= widths[last[longest]]
-            ends.add(longest)
-            passed.add(longest)
-        agreed = ends.pop()
-        emitted = self._path((last, pending), agreed, 0) if agreed else ()
-        # Prefixes that no encoding passes any more are forgotten, so that fewer states differ.
-        return (tuple([last[p] if p in passed else None for p in range(agreed, end + 1)]), pending[agreed:]), emitted
+            rank = self.rank_at[place]
+            if whole is None and rank >= 0 and self._adjacent(last, rank):
+                whole = (0, rank, (*path, rank))
+            if self.goes_on[place]:
+                still_open.append((place, last, path))
+        still_open.append(whole)
+        # Emit the tokens with which all encodings still possible begin.
+        agreed = still_open[0][2]
+        for _, _, path in still_open[1:]:
+            while agreed and path[: len(agreed)] != agreed:
+                agreed = agreed[:-1]
+        if agreed:
+            still_open = [(place, last, path[len(agreed) :]) for place, last, path in still_open]
+        key = tuple(still_open)
+        state = self.states.get(key)
+        if state is None:
+            state = self.states[key] = len(self.open) << 8
+            self.open.append(key)
+        return state, agreed
 
     def _adjacent(self, left: int, right: int) -> bool:
         """Whether the bytes of the two tokens encode to just these tokens."""
@@ -126,34 +136,44 @@ class Transducer:
         return known
 
     def _stays_apart(self, left: int, right: int) -> bool:
-        """Undo the merges of both tokens, latest first: none of the steps may have had an earlier merge across the border."""
-        if left < 0:
-            return self._halves(right) is not None
-        if self._halves(left) is None or self._halves(right) is None:
+        """Let both tokens grow from the bytes at their border, merges of lower rank first: none may come first across the border."""
+        after = self._edges(right)
+        if left < 0 or after is None:
+            return after is not None
+        before = self._edges(left)
+        if before is None:
             return False
-        undone = len(self.ranks)
+        lefts, rights = iter(before[1]), iter(after[0])
+        (a, grows_left), (b, grows_right) = next(lefts), next(rights)
         while True:
-            across = self.ranks.get(self.tokens[left] + self.tokens[right])
-            # Of equal merges the leftmost goes first, so a right token of the same rank comes later.
-            if across is not None and across < undone:
+            # Of equal merges the leftmost goes first.
+            across = self.ranks.get(a + b, NEVER)
+            if across < grows_left and across <= grows_right:
                 return False
-            before, after = self._halves(left), self._halves(right)
-            if before and (left > right or not after):
-                undone, left = left, before[1]
-            elif after:
-                undone, right = right + 1, after[0]
+            if grows_left <= grows_right:
+                if grows_left == NEVER:
+                    return True
+                a, grows_left = next(lefts)
             else:
-                return True
+                b, grows_right = next(rights)
 
-    def _halves(self, token: int) -> tuple[int, ...] | None:
-        """The two tokens merged last into ``token``; () for a byte, None if its bytes encode otherwise."""
-        known = self.halves.get(token, False)
-        if known is False:
+    def _edges(self, token: int) -> tuple[list, list] | None:
+        """What stands at the left and at the right edge of a token while it is merged, from a byte to all of it.
+
+        Each entry has the rank of the merge that ends it. None if the
+        token's bytes encode otherwise.
+        """
+        if token not in self.edges:
             text = self.tokens[token]
-            parts = self._merge(text, self.ranks[text])
-            known = None if len(parts) > 2 else tuple(self.ranks[p] for p in parts) if len(parts) == 2 else ()
-            self.halves[token] = known
-        return known
+            parts = self._merge(text, token)
+            edges = None
+            if len(parts) == 1:
+                edges = [(text, NEVER)], [(text, NEVER)]
+            elif len(parts) == 2:
+                first, second = (self._edges(self.ranks[p]) for p in parts)
+                edges = tuple([*side[:-1], (part, token), (text, NEVER)] for side, part in ((first[0], parts[0]), (second[1], parts[1])))
+            self.edges[token] = edges
+        return self.edges[token]
 
     def _merge(self, text: bytes, below: int) -> list[bytes]:
         """Plain pair merging of a token's bytes with the merges of rank under ``below``."""
@@ -173,17 +193,17 @@ class StreamingDecoder:
     continue or start a character become U+FFFD.
     """
 
-    def __init__(self, tokens: dict[int, bytes]) -> None:
+    def __init__(self, tokens: dict[Hashable, bytes]) -> None:
         self.tokens = tokens
-        self.steps: dict[tuple[bytes, int], tuple[bytes, str]] = {}
+        self.steps: dict[tuple[bytes, Hashable], tuple[bytes, str]] = {}
         self.held = b""
         # Tokens of whole characters need no state.
         self.whole = {rank: text for rank, token in tokens.items() if "\ufffd" not in (text := token.decode("utf-8", "replace"))}
 
-    def feed(self, ids: Sequence[int]) -> str:
+    def feed(self, ids: Sequence[Hashable]) -> str:
         if not self.held:
             try:
-                return "".join([self.whole[token] for token in ids])
+                return "".join(map(self.whole.__getitem__, ids))
             except KeyError:
                 pass
         out = []
@@ -230,19 +250,37 @@ def stand_ins() -> dict[int, str]:
     return {ord(c): seen.get(c, "!") for c in different}
 
 
+class Memory(dict):
+    """Results of ``compute`` for short strings. When it is full, what is still in use is taken over."""
+
+    def __init__(self, compute: Callable[[str], str]) -> None:
+        self.compute = compute
+        self.older: dict[str, str] = {}
+
+    def __missing__(self, key: str) -> str:
+        value = self.older.get(key) or self.compute(key)
+        if len(key) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED_PIECES:
+                self.older = dict(self)
+                self.clear()
+            self[key] = value
+        return value
+
+
 class TextCodec:
-    """Encode and decode whole texts, remembering the pieces seen before."""
+    """Encode and decode whole texts, remembering the words seen before."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         self.pattern = regex.compile(pattern)
         # Nearly all such characters are beyond U+FFFF. A range is tested fast, a long list of single characters is not.
         self.perhaps_unlike = re.compile(f"[{''.join(chr(c) for c in stand_ins() if c < 0x10000)}\U00010000-\U0010ffff]")
         self.unlike = frozenset(map(chr, stand_ins()))
+        self.words = SPACED_WORDS.findall if pattern == SPLIT_PATTERN else self.split
         self.transducer = Transducer(ranks)
-        self.decoder = StreamingDecoder(self.transducer.tokens)
-        self.encoded: dict[str, str] = {}
-        self.older: dict[str, str] = {}
-        self.decoded: dict[str, str] = {}
+        self.decimal = {rank: f"{rank}," for rank in ranks.values()}
+        # By decimal ids, as `pieces` gives them.
+        self.decoder = StreamingDecoder({str(rank): token for token, rank in ranks.items()})
+        self.encoded = Memory(self._encode_word)
 
     def split(self, text: str) -> list[str]:
         """The matches of the split pattern, as tiktoken finds them."""
@@ -250,34 +288,22 @@ class TextCodec:
             return self.pattern.findall(text)
         return [text[m.start() : m.end()] for m in self.pattern.finditer(text.translate(stand_ins()))]
 
+    def _encode_word(self, word: str) -> str:
+        pieces = self.split(word)
+        if len(pieces) > 1:
+            return "".join([self.encoded[p] for p in pieces])
+        return "".join([self.decimal[i] for p in pieces for i in self.transducer.encode(p.encode())])
+
     def pieces(self, text: str) -> list[str]:
-        """For each match of the split pattern, its ids in decimal, each followed by a comma."""
-        if len(self.encoded) > REMEMBERED_PIECES:
-            self.older, self.encoded = self.encoded, {}
-        found, encoded, older = self.split(text), self.encoded, self.older
-        try:
-            return [encoded[p] for p in found]
-        except KeyError:
-            for piece in found:
-                if piece not in encoded:
-                    encoded[piece] = older.get(piece) or "".join([f"{i}," for i in self.transducer.encode(piece.encode())])
-            return [encoded[p] for p in found]
+        """For each word of the text, with the white space before it, its ids in decimal, each followed by a comma."""
+        return list(map(self.encoded.__getitem__, self.words(text)))
 
     def encode(self, text: str) -> list[int]:
         return [int(i) for i in "".join(self.pieces(text)).split(",")[:-1]]
 
-    def text(self, pieces: list[str]) -> str:
-        """Decode what ``pieces`` returned; each distinct run of ids is decoded once."""
-        decoded = self.decoded
-        if len(decoded) > REMEMBERED_PIECES:
-            decoded.clear()
-        try:
-            return "".join([decoded[p] for p in pieces])
-        except KeyError:
-            for piece in pieces:
-                if piece not in decoded:
-                    decoded[piece] = self.decoder.feed([int(i) for i in piece.split(",")[:-1]]) + self.decoder.finish()
-            return "".join([decoded[p] for p in pieces])
+    def decode(self, ids: str) -> str:
+        """The text of decimal ids that are each followed by a comma. Common tokens are few, so this is faster than remembering words."""
+        return self.decoder.feed(ids.split(",")[:-1]) + self.decoder.finish()
 
 
 @lru_cache(maxsize=1)
@@ -292,11 +318,10 @@ def _round_trip_worker(ranks: bytes, pattern: str) -> Callable:
         def round_trip(texts: list[str]) -> tuple[None, list[list]]:
             counts, ids_hash, text_hash = [], [], []
             for text in texts:
-                pieces = codec.pieces(text)
-                ids = "".join(pieces)
+                ids = "".join(codec.pieces(text))
                 counts.append(ids.count(","))
                 ids_hash.append(sha256(ids[:-1].encode()).hexdigest())
-                text_hash.append(sha256(codec.text(pieces).encode()).hexdigest())
+                text_hash.append(sha256(codec.decode(ids).encode()).hexdigest())
             return None, [counts, ids_hash, text_hash]
 
         return round_trip

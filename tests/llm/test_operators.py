@@ -373,6 +373,20 @@ def test_every_character_is_split_as_the_library_does():
         assert codec.encode(text) == library.encode_ordinary(text), hex(c)
 
 
+def test_words_seen_before_are_not_split_or_merged_again():
+    ranks = byte_bpe.read_ranks(vocabulary("byte_bpe_multi_50k.tiktoken"))
+    library = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    codec = byte_bpe.TextCodec(ranks)
+    # Made up: white space of all kinds between words, and control characters that only Python takes for white space.
+    words = [" quickish", " (brownlike)", "\n\n  foxen's", "\u3000\u00a0 日本語", " a\x1cb!\x1d", " \t12.5%"]
+    assert codec.encode("".join(words)) == library.encode_ordinary("".join(words))
+    codec.pattern = codec.transducer = None
+    for text in ("".join(words[::-1]), "".join(words * 3)):
+        ids = library.encode_ordinary(text)
+        assert codec.encode(text) == ids
+        assert codec.decode("".join(f"{i}," for i in ids)) == text
+
+
 def test_names_with_digits_are_no_secrets_and_random_strings_are(spark):
     docs = spark.createDataFrame([(0, LINE)], "doc_id long, text string")
     ratios = secrets.train(secrets.labelled_strings(docs))
